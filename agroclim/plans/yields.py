@@ -18,6 +18,9 @@ def current_yields(spark: SparkSession, folder: str) -> DataFrame:
     return _current(spark, folder)
 
 
+CURRENT_YIELDS_BY_SERIES_YEAR_SQL = CURRENT_YIELDS_SQL
+
+
 def yield_change_by_series(spark: SparkSession, folder: str) -> DataFrame:
     """Per country and crop, the change of each current yield from the previous year with a figure."""
     return yields.yield_change_by_series(_current(spark, folder))
@@ -67,3 +70,4 @@ WEATHER_VS_YIELD_BY_YEAR_SQL = with_views(
 def yield_weather_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Per crop, least squares of yearly yield on mean maximum temperature and total precipitation."""
     return yields.yield_weather_regression(weather_vs_yield_by_year(spark, folder))
+
