@@ -22,3 +22,8 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read table ``name`` from ``folder``; Parquet keeps filters and column pruning at the scan."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def table_glob(folder: str, name: str) -> str:
+    """A glob matching exactly table ``name``'s file, for file-stream sources (which need a folder or glob)."""
+    return f"{folder.rstrip('/')}/[{name[0]}]{name[1:]}.parquet"
