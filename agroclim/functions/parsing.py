@@ -14,8 +14,8 @@ MISSING_CODE = -9999
 
 # A number as delivered: optional sign, digits, optional fraction.
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
-# Its integer part, which is what gets stored (truncation toward zero).
-INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)"
+# The same, capturing the integer part, which is what gets stored (truncation toward zero).
+INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(?:\.[0-9]+)?$"
 # A day as delivered in station files.
 DAY_PATTERN = r"^[0-9]{8}$"
 DAY_FORMAT = "yyyyMMdd"
@@ -51,11 +51,8 @@ def parse_measure(text, missing_code: int | None = MISSING_CODE) -> Column:
     ``missing_code`` (the sentinel of station files) also becomes NULL; pass
     ``None`` for files without a sentinel.
     """
-    trimmed = F.trim(_col(text))
-    value = F.when(
-        trimmed.rlike(NUMBER_PATTERN),
-        F.regexp_extract(trimmed, INTEGER_PART_PATTERN, 1).try_cast("int"),
-    )
+    # One regex pass: the integer part of a well-formed number, '' otherwise (which casts to NULL).
+    value = F.regexp_extract(F.trim(_col(text)), INTEGER_PART_PATTERN, 1).try_cast("int")
     if missing_code is not None:
         value = F.nullif(value, F.lit(missing_code))
     return value

@@ -22,11 +22,11 @@ from agroclim.sources.tables import read_table
 
 
 def _station_rows(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    return clean.parse_station_lines(read_table(spark, folder, "station_lines"), keep)
+    return clean.parse_station_lines(read_table(spark, folder, "station_lines", spread=True), keep)
 
 
 def _yield_rows(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    return clean.parse_yield_lines(read_table(spark, folder, "yield_lines"), keep)
+    return clean.parse_yield_lines(read_table(spark, folder, "yield_lines", spread=True), keep)
 
 
 def _stored_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,7 +146,7 @@ STATION_KEY_CONFLICTS_SQL = with_views(
 
 def quarantine_bad_station_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Station-file lines whose date or values cannot be read, with the reason."""
-    return clean.bad_station_lines(read_table(spark, folder, "station_lines"))
+    return clean.bad_station_lines(read_table(spark, folder, "station_lines", spread=True))
 
 
 QUARANTINE_BAD_STATION_LINES_SQL = r"""

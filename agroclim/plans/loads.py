@@ -44,13 +44,14 @@ QUARANTINE = "station_line_quarantine"
 _SEEDED = (OBSERVATIONS, YIELDS, SUMMARY)
 
 
-def open_store(spark: SparkSession, folder: str, store_root: str | None = None) -> TableStore:
+def open_store(spark: SparkSession, folder: str, store_root: str | None = None,
+               tables: tuple[str, ...] = _SEEDED) -> TableStore:
     """A store at ``store_root`` (a fresh folder under the checkpoint root when omitted).
 
-    Stored tables that the store does not hold yet are copied from ``folder``.
+    Of ``tables``, those the store does not hold yet are copied from ``folder``.
     """
     store = TableStore(spark, store_root or scratch_folder(spark, "store"))
-    for name in _SEEDED:
+    for name in tables:
         store.ensure(name, read_table(spark, folder, name))
     return store
 
@@ -123,8 +124,8 @@ STATION_LOAD_SCHEMA = T.StructType(
 
 def load_station_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Load the station lines of ``folder`` into the observations table; one report row."""
-    store = open_store(spark, folder, store_root)
-    r = load_observations(store, read_table(spark, folder, "station_lines"))
+    store = open_store(spark, folder, store_root, (OBSERVATIONS,))
+    r = load_observations(store, read_table(spark, folder, "station_lines", spread=True))
     return spark.createDataFrame([(r.offered, r.new_rows, r.conflicts, r.loaded, r.status)], STATION_LOAD_SCHEMA)
 
 
@@ -160,8 +161,8 @@ YIELD_LOAD_SCHEMA = T.StructType([T.StructField("offered", T.LongType()), T.Stru
 
 def load_yield_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Load the yield lines of ``folder`` into the yield table; one report row."""
-    store = open_store(spark, folder, store_root)
-    r = load_yields(store, read_table(spark, folder, "yield_lines"))
+    store = open_store(spark, folder, store_root, (YIELDS,))
+    r = load_yields(store, read_table(spark, folder, "yield_lines", spread=True))
     return spark.createDataFrame([(r.offered, r.loaded)], YIELD_LOAD_SCHEMA)
 
 
@@ -207,7 +208,7 @@ def refresh_summary(store: TableStore) -> SummaryRefresh:
 
 def refresh_year_summary(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Refresh the yearly summary from the stored observations; returns the summary table after the upsert."""
-    store = open_store(spark, folder, store_root)
+    store = open_store(spark, folder, store_root, (OBSERVATIONS, SUMMARY))
     refresh_summary(store)
     return store.read(SUMMARY).select(*schemas.SUMMARY_COLUMNS)
 
@@ -254,8 +255,10 @@ def load_all(store: TableStore, station_lines: DataFrame, yield_lines: DataFrame
 
 def load_all_sources(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """The load command: station files, then yield files; one report row per dataset."""
-    store = open_store(spark, folder, store_root)
-    station, yl = load_all(store, read_table(spark, folder, "station_lines"), read_table(spark, folder, "yield_lines"))
+    store = open_store(spark, folder, store_root, (OBSERVATIONS, YIELDS))
+    station, yl = load_all(
+        store, read_table(spark, folder, "station_lines", spread=True), read_table(spark, folder, "yield_lines", spread=True)
+    )
     rows = [("observations", station.offered, station.new_rows, station.loaded, station.status)]
     if yl is None:
         rows.append(("yields", None, None, None, "skipped"))
@@ -291,7 +294,9 @@ def run_full_refresh(store: TableStore, station_lines: DataFrame, yield_lines: D
 def full_refresh(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Entry point: load station and yield files, then refresh the yearly summary; one row per step."""
     store = open_store(spark, folder, store_root)
-    rows = run_full_refresh(store, read_table(spark, folder, "station_lines"), read_table(spark, folder, "yield_lines"))
+    rows = run_full_refresh(
+        store, read_table(spark, folder, "station_lines", spread=True), read_table(spark, folder, "yield_lines", spread=True)
+    )
     return spark.createDataFrame(rows, REFRESH_REPORT_SCHEMA)
 
 
@@ -342,8 +347,8 @@ def upsert_observations(store: TableStore, lines: DataFrame) -> None:
 
 def upsert_station_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Apply the station files as corrections and return the observations table after the merge."""
-    store = open_store(spark, folder, store_root)
-    upsert_observations(store, read_table(spark, folder, "station_lines"))
+    store = open_store(spark, folder, store_root, (OBSERVATIONS,))
+    upsert_observations(store, read_table(spark, folder, "station_lines", spread=True))
     return store.read(OBSERVATIONS).select("station_code", "date", *schemas.MEASURES)
 
 
@@ -356,7 +361,7 @@ def delete_empty(store: TableStore) -> None:
 
 def delete_empty_readings(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Delete stored observations that carry no measurement; returns the table after the delete."""
-    store = open_store(spark, folder, store_root)
+    store = open_store(spark, folder, store_root, (OBSERVATIONS,))
     delete_empty(store)
     return store.read(OBSERVATIONS).select(*schemas.STORED_OBSERVATION_COLUMNS)
 
@@ -383,7 +388,7 @@ def blank_inverted(store: TableStore) -> None:
 
 def null_inverted_temperatures(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Blank out both temperatures of readings whose minimum exceeds their maximum; returns the table."""
-    store = open_store(spark, folder, store_root)
+    store = open_store(spark, folder, store_root, (OBSERVATIONS,))
     blank_inverted(store)
     return store.read(OBSERVATIONS).select(*schemas.STORED_OBSERVATION_COLUMNS)
 
@@ -410,7 +415,7 @@ def partition_by_year(store: TableStore) -> None:
 
 def write_observations_by_year(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Write the observations table partitioned by year and read it back, with its year."""
-    store = open_store(spark, folder, store_root)
+    store = open_store(spark, folder, store_root, (OBSERVATIONS,))
     partition_by_year(store)
     schema = T.StructType(list(schemas.STORED_OBSERVATION.fields) + [T.StructField("year", T.IntegerType())])
     return store.read(OBSERVATIONS, schema=schema)
@@ -428,7 +433,7 @@ def dedupe_yields(store: TableStore) -> None:
 
 def dedupe_stored_yields(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Remove exact repeats from the stored yield table; returns the table after the clean-up."""
-    store = open_store(spark, folder, store_root)
+    store = open_store(spark, folder, store_root, (YIELDS,))
     dedupe_yields(store)
     return store.read(YIELDS).select(*schemas.STORED_YIELD_COLUMNS)
 

@@ -19,9 +19,29 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read table ``name`` from ``folder``; Parquet keeps filters and column pruning at the scan."""
-    return spark.read.parquet(table_path(folder, name))
+def read_table(spark: SparkSession, folder: str, name: str, spread: bool = False) -> DataFrame:
+    """Read table ``name`` from ``folder``; Parquet keeps filters and column pruning at the scan.
+
+    ``spread=True`` is for inputs that feed CPU-heavy row work (parsing):
+    see :func:`spread_small_scan`.
+    """
+    df = spark.read.parquet(table_path(folder, name))
+    return spread_small_scan(df) if spread else df
+
+
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the cluster has cores over all cores.
+
+    A table kept as one file with one row group is read by a single task;
+    per-row parsing then runs on one core.  In that case the rows are dealt
+    round-robin to ``defaultParallelism`` partitions (a small shuffle of a
+    small input).  A large table already has at least that many splits and
+    is returned unchanged, so no shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
 
 
 def table_glob(folder: str, name: str) -> str:

@@ -19,6 +19,7 @@ query neither skips nor repeats a file.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,6 +32,7 @@ from agroclim.operators.ids import largest_id, with_dense_ids
 from agroclim.plans.sql_views import PARSED_STATION_LINES_SQL, with_views
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
+from agroclim.sources.tables import spread_small_scan
 from agroclim.streaming.common import BatchFolders, line_stream, run_to_end
 
 OBSERVATIONS = "station_obs"
@@ -86,11 +88,13 @@ class StationIngest:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not self.out.complete(ADDED, batch_id):
             held = self.store.read(OBSERVATIONS)
-            parsed = clean.parse_station_lines(batch, keep=("arrived_at", "file_path", "line_no"))
+            parsed = clean.parse_station_lines(spread_small_scan(batch), keep=("arrived_at", "file_path", "line_no"))
+            parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
             added, quarantined = apply_arrivals(held, parsed)
             numbered = with_dense_ids(added, largest_id(held)).select(*schemas.STORED_OBSERVATION_COLUMNS)
             self.out.write(QUARANTINED, batch_id, quarantined)
             self.out.write(ADDED, batch_id, numbered)
+            parsed.unpersist()
         added = self.out.read(ADDED, batch_id)
         held = self.store.read(OBSERVATIONS)
         fresh = added.join(held.select("id"), "id", "left_anti")
@@ -144,7 +148,7 @@ def _run(spark: SparkSession, folder: str, maintain_summary: bool) -> StationIng
     from agroclim.session import scratch_folder
     from agroclim.sources.tables import table_glob
 
-    store = open_store(spark, folder)
+    store = open_store(spark, folder, tables=(OBSERVATIONS,))
     ingest = StationIngest(store, scratch_folder(spark, "station-stream"), maintain_summary)
     query = start_station_stream(
         spark, table_glob(folder, "station_lines"), ingest, scratch_folder(spark, "station-stream-checkpoint")

@@ -16,6 +16,7 @@ from agroclim.operators.ids import largest_id, with_dense_ids
 from agroclim.plans.ingest import NEW_YIELDS_SQL
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
+from agroclim.sources.tables import spread_small_scan
 from agroclim.streaming.common import BatchFolders, line_stream, run_to_end
 
 YIELDS = "crop_yields"
@@ -34,7 +35,7 @@ class YieldIngest:
         checkpoint_root(self.spark)
         if not self.out.complete(ADDED, batch_id):
             held = self.store.read(YIELDS)
-            rows = clean.parse_yield_lines(batch)
+            rows = clean.parse_yield_lines(spread_small_scan(batch))
             new = diff.rows_not_stored(rows, held, schemas.YIELD_COLUMNS)
             self.out.write(ADDED, batch_id, with_dense_ids(new, largest_id(held)).select(*schemas.STORED_YIELD_COLUMNS))
         added = self.out.read(ADDED, batch_id)
@@ -64,7 +65,7 @@ def stream_yield_files(spark: SparkSession, folder: str) -> DataFrame:
     from agroclim.session import scratch_folder
     from agroclim.sources.tables import table_glob
 
-    store = open_store(spark, folder)
+    store = open_store(spark, folder, tables=(YIELDS,))
     ingest = YieldIngest(store, scratch_folder(spark, "yield-stream"))
     query = start_yield_stream(spark, table_glob(folder, "yield_lines"), ingest, scratch_folder(spark, "yield-stream-checkpoint"))
     run_to_end(query)
