@@ -8,7 +8,6 @@ other re-deliveries of the same station) and yield files
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from agroclim import schemas
 from agroclim.operators import clean, diff

@@ -16,7 +16,6 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,6 +24,8 @@ from agroclim import schemas
 from agroclim.functions.calendar import year_of
 from agroclim.operators import clean, diff, summaries, yields
 from agroclim.operators.ids import largest_id, with_dense_ids
+from agroclim.plans.pipeline import STATIONS, LoadReport, load_dataset
+from agroclim.plans.pipeline import YIELDS as YIELDS_DATASET
 from agroclim.plans.sql_views import (
     PARSED_STATION_LINES_SQL,
     PARSED_YIELD_LINES_SQL,
@@ -59,56 +60,14 @@ def open_store(spark: SparkSession, folder: str, store_root: str | None = None,
 # --------------------------------------------------------------------------- observations
 
 
-@dataclass
-class StationLoad:
-    offered: int
-    new_rows: int
-    conflicts: int
-    loaded: int
-    status: str
-
-
-def load_observations(store: TableStore, lines: DataFrame) -> StationLoad:
+def load_observations(store: TableStore, lines: DataFrame) -> LoadReport:
     """Load station lines into ``station_obs``, refusing the whole batch on any conflicting station-day.
 
-    1. Clean and de-duplicate the batch; checkpoint it (it is used several times).
-    2. Take only the stored rows whose station-day occurs in the batch -- the
-       batch's keys are broadcast when measured small, so the stored table is
-       filtered at the scan rather than shuffled.
-    3. One aggregation over batch + those rows flags each distinct row as
-       stored or new; a second one per station-day finds conflicts.
-    4. On conflicts, write them to ``station_load_conflicts`` and stop;
-       otherwise number the new rows after the largest stored id and append them.
-    Lines that cannot be read are written to ``station_line_quarantine``; their
-    rows are still loaded with NULLs.
+    Conflicting keys go to ``station_load_conflicts``; lines that cannot be
+    read go to ``station_line_quarantine`` (their rows are still loaded with
+    NULLs).  See :mod:`agroclim.plans.pipeline` for the steps.
     """
-    spark = store.spark
-    checkpoint_root(spark)
-    stored = store.read(OBSERVATIONS)
-    batch = diff.distinct_rows(clean.parse_station_lines(lines), schemas.OBSERVATION_COLUMNS).checkpoint(eager=True)
-    offered = batch.count()
-
-    touched = diff.stored_rows_touching(stored, batch, diff.OBSERVATION_KEY)
-    compared = diff.compare_with_store(batch, touched, schemas.OBSERVATION_COLUMNS).persist(StorageLevel.MEMORY_AND_DISK)
-    versions = diff.observation_key_versions(compared)
-    conflict_keys = versions.where((F.col("n_new") >= 1) & (F.col("n_versions") >= 2)).select(
-        *diff.OBSERVATION_KEY, "n_versions", "in_store"
-    )
-    store.replace(CONFLICTS, conflict_keys)
-    conflicts = store.read(CONFLICTS).count()
-    new = compared.where(F.col("in_batch") & ~F.col("in_store")).select(*schemas.OBSERVATION_COLUMNS)
-    new_rows = new.count()
-    store.replace(QUARANTINE, clean.bad_station_lines(lines))
-
-    loaded, status = 0, "refused"
-    if conflicts == 0:
-        status = "loaded"
-        if new_rows:
-            numbered = with_dense_ids(new, largest_id(stored)).select(*schemas.STORED_OBSERVATION_COLUMNS)
-            store.append(OBSERVATIONS, numbered)
-            loaded = new_rows
-    compared.unpersist()
-    return StationLoad(offered, new_rows, conflicts, loaded, status)
+    return load_dataset(store, STATIONS, lines)
 
 
 STATION_LOAD_SCHEMA = T.StructType(
@@ -132,28 +91,12 @@ def load_station_files(spark: SparkSession, folder: str, store_root: str | None
 # --------------------------------------------------------------------------- yields
 
 
-@dataclass
-class YieldLoad:
-    offered: int
-    loaded: int
-
-
-def load_yields(store: TableStore, lines: DataFrame) -> YieldLoad:
+def load_yields(store: TableStore, lines: DataFrame) -> LoadReport:
     """Append the yield rows not stored yet (all four columns, NULL equal to NULL) with fresh ids.
 
     The yield table has no key: a revised figure is a new row beside the old one.
     """
-    spark = store.spark
-    checkpoint_root(spark)
-    stored = store.read(YIELDS)
-    batch = diff.distinct_rows(clean.parse_yield_lines(lines), schemas.YIELD_COLUMNS).checkpoint(eager=True)
-    offered = batch.count()
-    new = diff.rows_not_stored(batch, stored, schemas.YIELD_COLUMNS)
-    numbered = with_dense_ids(new, largest_id(stored)).select(*schemas.STORED_YIELD_COLUMNS)
-    loaded = numbered.count()
-    if loaded:
-        store.append(YIELDS, numbered)
-    return YieldLoad(offered, loaded)
+    return load_dataset(store, YIELDS_DATASET, lines)
 
 
 YIELD_LOAD_SCHEMA = T.StructType([T.StructField("offered", T.LongType()), T.StructField("loaded", T.LongType())])
@@ -245,7 +188,7 @@ LOAD_REPORT_SCHEMA = T.StructType(
 )
 
 
-def load_all(store: TableStore, station_lines: DataFrame, yield_lines: DataFrame) -> tuple[StationLoad, YieldLoad | None]:
+def load_all(store: TableStore, station_lines: DataFrame, yield_lines: DataFrame) -> tuple[LoadReport, LoadReport | None]:
     """Station load, then yield load; a refused station load skips the yield load."""
     station = load_observations(store, station_lines)
     if station.status != "loaded":

@@ -22,7 +22,6 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from agroclim import schemas
 from agroclim.functions.calendar import year_of

@@ -187,3 +187,23 @@ def test_dedupe_keeps_smallest_id(spark, scratch):
     store = new_store(spark, scratch, yield_rows=rows)
     loads.dedupe_yields(store)
     assert sorted(r.id for r in store.read("crop_yields").collect()) == [3, 4, 7]
+
+
+def test_custom_dataset_through_the_generic_pipeline(spark, scratch):
+    """A team-defined delivery: station metadata lines 'code<TAB>elevation' keyed by code."""
+    from agroclim.functions.parsing import base_name, parse_measure, tab_field
+    from agroclim.plans.pipeline import Dataset, load_dataset
+
+    def clean_meta(lines):
+        return lines.where(base_name("file_path").endswith(".tsv") & (F.col("line") != "")).select(
+            tab_field("line", 0).alias("code"), parse_measure(tab_field("line", 1), None).alias("elevation")
+        )
+
+    meta = Dataset("station_meta", "station_meta", ("code", "elevation"), ("id", "code", "elevation"), clean_meta, key=("code",))
+    store = TableStore(spark, scratch)
+    store.replace("station_meta", spark.createDataFrame([(1, "A1", 10)], "id bigint, code string, elevation int"))
+    first = load_dataset(store, meta, lines_df(spark, [("meta/m.tsv", "B2\t20"), ("meta/m.tsv", "B2\t20"), ("meta/m.tsv", "A1\t10"), ("meta/x.txt", "C3\t5")]))
+    assert (first.offered, first.new_rows, first.loaded, first.status) == (2, 1, 1, "loaded")
+    clash = load_dataset(store, meta, lines_df(spark, [("meta/m.tsv", "A1\t11")]))
+    assert (clash.conflicts, clash.status) == (1, "refused")
+    assert sorted(tuple(r) for r in store.read("station_meta").collect()) == [(1, "A1", 10), (2, "B2", 20)]
