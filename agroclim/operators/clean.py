@@ -78,6 +78,35 @@ def parse_yield_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame
     return clean_yield_fields(split_yield_lines(lines), keep)
 
 
+def _bad_line_reason():
+    """'bad_date' when the date does not parse; else 'bad_value' when a present measure field is not a number."""
+    bad_value = F.lit(False)
+    for m in schemas.MEASURES:
+        bad_value = bad_value | (F.col(m).isNotNull() & ~is_number_text(m))
+    return F.when(parse_day("date").isNull(), F.lit("bad_date")).when(bad_value, F.lit("bad_value"))
+
+
+def judge_station_lines(lines: DataFrame) -> DataFrame:
+    """Parse station lines once, keeping each line's own columns and a ``reason`` it is unreadable (or NULL).
+
+    Both the load (typed rows) and the quarantine (bad lines) are taken from
+    this one pass, so the largest table is parsed only once.
+    """
+    raw = split_station_lines(lines)
+    return raw.select(
+        parse_day("date").alias("date"),
+        *[parse_measure(m).alias(m) for m in schemas.MEASURES],
+        station_from_file_name(base_name("file_path")).alias("station_code"),
+        *lines.columns,
+        _bad_line_reason().alias("reason"),
+    )
+
+
+def bad_lines_of(judged: DataFrame) -> DataFrame:
+    """The unreadable lines of a judged line table: file_path, line_no, line, reason."""
+    return judged.where(F.col("reason").isNotNull()).select("file_path", "line_no", "line", "reason")
+
+
 def bad_station_lines(lines: DataFrame) -> DataFrame:
     """Station lines whose date or values cannot be read, with the reason.
 
@@ -87,12 +116,8 @@ def bad_station_lines(lines: DataFrame) -> DataFrame:
     line_no, line, reason.
     """
     raw = split_station_lines(lines)
-    bad_value = F.lit(False)
-    for m in schemas.MEASURES:
-        bad_value = bad_value | (F.col(m).isNotNull() & ~is_number_text(m))
-    reason = F.when(parse_day("date").isNull(), F.lit("bad_date")).when(bad_value, F.lit("bad_value"))
     return (
-        raw.select("file_path", "line_no", "line", reason.alias("reason"))
+        raw.select("file_path", "line_no", "line", _bad_line_reason().alias("reason"))
         .where(F.col("reason").isNotNull())
     )
 

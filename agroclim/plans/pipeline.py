@@ -50,7 +50,7 @@ class Dataset:
     clean: Callable[[DataFrame], DataFrame]
     key: tuple[str, ...] = ()
     conflicts_table: str | None = None
-    bad_lines: Callable[[DataFrame], DataFrame] | None = None
+    judge: Callable[[DataFrame], DataFrame] | None = None
     bad_lines_table: str | None = None
 
 
@@ -71,7 +71,7 @@ STATIONS = Dataset(
     clean=clean.parse_station_lines,
     key=tuple(diff.OBSERVATION_KEY),
     conflicts_table="station_load_conflicts",
-    bad_lines=clean.bad_station_lines,
+    judge=clean.judge_station_lines,
     bad_lines_table="station_line_quarantine",
 )
 
@@ -108,11 +108,18 @@ def load_dataset(store: TableStore, dataset: Dataset, lines: DataFrame) -> LoadR
     checkpoint_root(spark)
     columns = list(dataset.columns)
     stored = store.read(dataset.table)
-    batch = diff.distinct_rows(dataset.clean(lines), columns).checkpoint(eager=True)
+    judged = None
+    if dataset.judge is not None and dataset.bad_lines_table:
+        # One parse serves both the quarantine and the load.
+        judged = dataset.judge(lines).persist(StorageLevel.MEMORY_AND_DISK)
+        store.replace(dataset.bad_lines_table, clean.bad_lines_of(judged))
+        parsed = judged.select(*columns)
+    else:
+        parsed = dataset.clean(lines)
+    batch = diff.distinct_rows(parsed, columns).checkpoint(eager=True)
     offered = batch.count()
-
-    if dataset.bad_lines is not None and dataset.bad_lines_table:
-        store.replace(dataset.bad_lines_table, dataset.bad_lines(lines))
+    if judged is not None:
+        judged.unpersist()
 
     conflicts = 0
     if dataset.key:
