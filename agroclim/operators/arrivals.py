@@ -18,61 +18,86 @@ a stream's result does not depend on how arrivals are batched.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclim import schemas
 from agroclim.operators import diff
+from agroclim.operators.sizing import broadcast_if_small
 
 KEY = diff.OBSERVATION_KEY
 MEASURES = schemas.MEASURES
 
 
-def apply_arrivals(held: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split parsed arriving rows into (added rows, quarantined lines).
+@dataclass
+class Arrivals:
+    """Outcome of applying arrivals: rows to add and lines to quarantine."""
+
+    added: DataFrame
+    quarantined: DataFrame
+    judged: DataFrame | None = None
+
+    def release(self) -> None:
+        """Drop the readings persisted by ``apply_arrivals(..., keep=True)``."""
+        if self.judged is not None:
+            self.judged.unpersist()
+            self.judged = None
+
+
+def apply_arrivals(held: DataFrame, parsed: DataFrame, keep: bool = False) -> Arrivals:
+    """Split parsed arriving rows into the rows to add and the lines to quarantine.
+
+    With ``keep=True`` the judged readings are persisted, so both outputs are
+    computed from one pass; call ``release()`` on the result after use.
 
     ``parsed`` holds parsed station rows with ``arrived_at``, ``file_path`` and
     ``line_no``.  Added rows have the five observation columns; quarantined
     lines keep the five columns plus file_path, line_no and arrived_at.
+
+    Plan: arriving lines are first collapsed to distinct readings per arrival
+    (map-side, so repeated copies cost nothing downstream).  The held rows
+    sharing a station-day with them are fetched with a size-checked broadcast
+    of the batch's keys.  Both are then hash-partitioned once by station-day,
+    and every decision -- key held, row held, readings per arrival, winning
+    arrival -- is a window over that same partitioning, bounded by the
+    number of versions of one station-day.
     """
     dated = parsed.where(F.col("date").isNotNull())
-    touched = diff.stored_rows_touching(held.where(F.col("date").isNotNull()), dated, KEY)
-
-    held_keys = touched.select(*KEY).distinct().withColumn("key_held", F.lit(True))
-    held_rows = touched.select(*KEY, *MEASURES).distinct().withColumn("row_held", F.lit(True))
-
     readings = dated.select(*KEY, "arrived_at", *MEASURES).distinct()
-    per_arrival = readings.groupBy(*KEY, "arrived_at").agg(
-        F.count(F.lit(1)).alias("n_readings"), F.first(F.struct(*MEASURES)).alias("reading")
+    touched = diff.stored_rows_touching(held.where(F.col("date").isNotNull()), readings, KEY)
+
+    both = readings.select(*KEY, "arrived_at", *MEASURES, F.lit(False).alias("is_held")).unionByName(
+        touched.select(*KEY, F.lit(None).cast("timestamp").alias("arrived_at"), *MEASURES, F.lit(True).alias("is_held"))
+    ).repartition(*KEY)
+
+    per_key = Window.partitionBy(*KEY)
+    per_row = Window.partitionBy(*KEY, *MEASURES)
+    per_arrival = Window.partitionBy(*KEY, "arrived_at")
+    flagged = both.select(
+        "*",
+        F.max("is_held").over(per_key).alias("key_held"),
+        F.max("is_held").over(per_row).alias("row_held"),
+        F.count(F.lit(1)).over(per_arrival).alias("n_readings"),
     )
-    winners = (
-        per_arrival.where(F.col("n_readings") == 1)
-        .groupBy(*KEY)
-        .agg(F.min_by(F.struct("arrived_at", "reading"), "arrived_at").alias("_w"))
-        .select(*KEY, F.col("_w.arrived_at").alias("won_at"), F.col("_w.reading").alias("won"))
+    single = ~F.col("is_held") & (F.col("n_readings") == 1)
+    with_winner = flagged.select(
+        "*", F.min(F.when(single, F.col("arrived_at"))).over(per_key).alias("won_at")
     )
+    winner_value = F.first(
+        F.when(F.col("arrived_at") == F.col("won_at"), F.struct(*MEASURES)), ignorenulls=True
+    ).over(per_key)
+    judged = with_winner.select("*", winner_value.alias("won")).where(~F.col("is_held"))
 
     measures_equal = None
     for m in MEASURES:
         c = F.col(m).eqNullSafe(F.col(f"won.{m}"))
         measures_equal = c if measures_equal is None else measures_equal & c
-
-    row_cond = None
-    for m in MEASURES:
-        c = dated[m].eqNullSafe(held_rows[m])
-        row_cond = c if row_cond is None else row_cond & c
-    row_cond = (dated["station_code"] == held_rows["station_code"]) & (dated["date"] == held_rows["date"]) & row_cond
-
-    judged = (
-        dated.join(held_rows, row_cond, "left")
-        .select(dated["*"], F.coalesce(F.col("row_held"), F.lit(False)).alias("row_held"))
-        .join(held_keys, KEY, "left")
-        .join(winners, KEY, "left")
-    )
-    key_held = F.coalesce(F.col("key_held"), F.lit(False))
     verdict = (
         F.when(F.col("row_held"), F.lit("skip"))
-        .when(key_held, F.lit("quarantine"))
+        .when(F.col("key_held"), F.lit("quarantine"))
         .when(F.col("won_at").isNull(), F.lit("quarantine"))
         .when(F.col("arrived_at") < F.col("won_at"), F.lit("quarantine"))
         .when(F.col("arrived_at") == F.col("won_at"), F.lit("add"))
@@ -80,13 +105,21 @@ def apply_arrivals(held: DataFrame, parsed: DataFrame) -> tuple[DataFrame, DataF
         .otherwise(F.lit("quarantine"))
     )
     judged = judged.withColumn("verdict", verdict)
+    if keep:
+        judged = judged.persist(StorageLevel.MEMORY_AND_DISK)
 
-    added_dated = judged.where(F.col("verdict") == "add").select(*schemas.OBSERVATION_COLUMNS).distinct()
+    added_dated = judged.where(F.col("verdict") == "add").select(*schemas.OBSERVATION_COLUMNS)
     added_undated = diff.rows_not_stored(
         parsed.where(F.col("date").isNull()), held.where(F.col("date").isNull()), schemas.OBSERVATION_COLUMNS
     )
     added = added_dated.unionByName(added_undated)
-    quarantined = judged.where(F.col("verdict") == "quarantine").select(
-        *schemas.OBSERVATION_COLUMNS, "file_path", "line_no", "arrived_at"
+
+    bad = broadcast_if_small(judged.where(F.col("verdict") == "quarantine").select(*KEY, "arrived_at", *MEASURES))
+    cond = (dated["station_code"] == bad["station_code"]) & (dated["date"] == bad["date"]) & (
+        dated["arrived_at"] == bad["arrived_at"]
     )
-    return added, quarantined
+    for m in MEASURES:
+        cond = cond & dated[m].eqNullSafe(bad[m])
+    quarantined = dated.join(bad, cond, "left_semi").select(*schemas.OBSERVATION_COLUMNS, "file_path", "line_no", "arrived_at")
+    return Arrivals(added, quarantined, judged if keep else None)
+

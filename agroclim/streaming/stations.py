@@ -89,10 +89,11 @@ class StationIngest:
             held = self.store.read(OBSERVATIONS)
             parsed = clean.parse_station_lines(spread_small_scan(batch), keep=("arrived_at", "file_path", "line_no"))
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
-            added, quarantined = apply_arrivals(held, parsed)
-            numbered = with_dense_ids(added, largest_id(held)).select(*schemas.STORED_OBSERVATION_COLUMNS)
-            self.out.write(QUARANTINED, batch_id, quarantined)
+            outcome = apply_arrivals(held, parsed, keep=True)
+            numbered = with_dense_ids(outcome.added, largest_id(held)).select(*schemas.STORED_OBSERVATION_COLUMNS)
+            self.out.write(QUARANTINED, batch_id, outcome.quarantined)
             self.out.write(ADDED, batch_id, numbered)
+            outcome.release()
             parsed.unpersist()
         added = self.out.read(ADDED, batch_id)
         held = self.store.read(OBSERVATIONS)
