@@ -16,6 +16,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -259,7 +261,10 @@ def upsert_observations(store: TableStore, lines: DataFrame) -> None:
     spark = store.spark
     checkpoint_root(spark)
     stored = store.read(OBSERVATIONS)
-    parsed = clean.parse_station_lines(lines, keep=("arrived_at", "file_path", "line_no"))
+    # Parsed once, read by the winners, the kept ids and the NULL-date branch.
+    parsed = clean.parse_station_lines(lines, keep=("arrived_at", "file_path", "line_no")).persist(
+        StorageLevel.MEMORY_AND_DISK
+    )
     order = F.struct("arrived_at", "file_path", "line_no")
     winners = (
         parsed.where(F.col("date").isNotNull())
@@ -276,7 +281,7 @@ def upsert_observations(store: TableStore, lines: DataFrame) -> None:
     replaced = winners.join(kept_ids, diff.OBSERVATION_KEY, "left")
     untouched = stored.join(winners.select(*diff.OBSERVATION_KEY), diff.OBSERVATION_KEY, "left_anti")
     null_day = diff.rows_not_stored(
-        parsed.where(F.col("date").isNull()), stored, schemas.OBSERVATION_COLUMNS
+        parsed.where(F.col("date").isNull()), stored.where(F.col("date").isNull()), schemas.OBSERVATION_COLUMNS
     ).withColumn("id", F.lit(None).cast("long"))
     candidates = replaced.unionByName(null_day).checkpoint(eager=True)
     numbered = with_dense_ids(candidates.where(F.col("id").isNull()).drop("id"), largest_id(stored))
@@ -286,6 +291,7 @@ def upsert_observations(store: TableStore, lines: DataFrame) -> None:
         .unionByName(numbered.select(*schemas.STORED_OBSERVATION_COLUMNS))
     )
     store.replace(OBSERVATIONS, table)
+    parsed.unpersist()
 
 
 def upsert_station_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -349,10 +355,14 @@ def partition_by_year(store: TableStore) -> None:
     """Rewrite the observations table partitioned by calendar year (NULL dates in the NULL-year part).
 
     Year and day queries then read only their partition.  Rows are
-    clustered by year before the write so that each task writes few files.
+    range-partitioned by (year, station, day) -- a year is spread over many
+    tasks, yet each task covers a narrow range and writes few files -- and
+    sorted within each file, so Parquet statistics let station and day
+    lookups skip row groups.
     """
     obs = store.read(OBSERVATIONS).select(*schemas.STORED_OBSERVATION_COLUMNS)
-    with_year = obs.withColumn("year", year_of("date")).repartition("year", "station_code")
+    order = ["year", "station_code", "date"]
+    with_year = obs.withColumn("year", year_of("date")).repartitionByRange(*order).sortWithinPartitions(*order)
     store.replace(OBSERVATIONS, with_year, partition_by=["year"])
 
 

@@ -8,9 +8,10 @@ declaring one more.
 A load:
 
 1. cleans and de-duplicates the batch (NULL equal to NULL), checkpointing it;
-2. if the dataset has a unique key, takes only the stored rows sharing a key
-   with the batch (the batch's keys are broadcast when measured small, so
-   the stored table is filtered where it is scanned, not shuffled);
+2. takes only the stored rows sharing a key with the batch -- or equal to a
+   batch row, for a dataset without a key (the batch's keys are broadcast
+   when measured small, so the stored table is filtered where it is
+   scanned, not shuffled);
 3. flags every distinct row as stored or new with one aggregation, and
    groups the new rows with the stored ones per key to find conflicts --
    keys that would hold two different rows (keys with a NULL part never
@@ -122,11 +123,9 @@ def load_dataset(store: TableStore, dataset: Dataset, lines: DataFrame) -> LoadR
         judged.unpersist()
 
     conflicts = 0
-    if dataset.key:
-        touched = diff.stored_rows_touching(stored, batch, list(dataset.key))
-        compared = diff.compare_with_store(batch, touched, columns)
-    else:
-        compared = diff.compare_with_store(batch, stored, columns)
+    # Only stored rows sharing a key with the batch (all columns when there is no key) matter.
+    touched = diff.stored_rows_touching(stored, batch, list(dataset.key) or columns)
+    compared = diff.compare_with_store(batch, touched, columns)
     compared = compared.persist(StorageLevel.MEMORY_AND_DISK)
     if dataset.key:
         conflict_keys = key_versions(compared, list(dataset.key)).where(
