@@ -154,3 +154,29 @@ def yield_files(lines: DataFrame) -> DataFrame:
             "arrived_at",
         )
     )
+
+
+def manifest_check(lines: DataFrame) -> DataFrame:
+    """File names listed in ``manifest_*.csv`` files and/or delivered as '*.txt', with line counts.
+
+    Both sides are per-file aggregates, so the outer join is over file names only.
+    """
+    name = base_name("file_path")
+    listed = (
+        lines.where(name.startswith("manifest_") & name.endswith(".csv") & (F.col("line") != ""))
+        .select(F.substring_index("line", ",", 1).alias("file_name"))
+        .distinct()
+        .withColumn("listed", F.lit(True))
+    )
+    delivered = (
+        lines.where(is_txt_file("file_path"))
+        .groupBy(name.alias("file_name"))
+        .agg(F.count(F.lit(1)).alias("lines"))
+        .withColumn("delivered", F.lit(True))
+    )
+    return listed.join(delivered, "file_name", "full_outer").select(
+        "file_name",
+        F.coalesce("listed", F.lit(False)).alias("listed"),
+        F.coalesce("delivered", F.lit(False)).alias("delivered"),
+        "lines",
+    )

@@ -200,3 +200,35 @@ def complete_measure_rows(obs: DataFrame) -> DataFrame:
         ).alias("_m"),
     )
     return stacked.select("_m.measure", "year", "_m.value").where(F.col("value").isNotNull())
+
+
+def stale_summary_years(fresh: DataFrame, stored: DataFrame, tolerance: float = 1e-9) -> DataFrame:
+    """Years whose stored summary disagrees with a fresh one.
+
+    Both sides have one row per year (NULL year matched to NULL year), so the
+    full outer join is small.  status: 'missing' (fresh year not stored),
+    'orphan' (stored year without observations) or 'changed' (a measure
+    differs by more than ``tolerance`` relative, or is NULL on one side only).
+    """
+    measures = ["avg_max_temp", "avg_min_temp", "total_precipitation"]
+    f = fresh.select(F.col("year").alias("f_year"), F.lit(True).alias("has_fresh"), *[F.col(c).alias(f"fresh_{c}") for c in measures])
+    s = stored.select(F.col("year").alias("s_year"), F.lit(True).alias("has_stored"), *[F.col(c).alias(f"stored_{c}") for c in measures])
+    joined = f.join(s, f["f_year"].eqNullSafe(s["s_year"]), "full_outer")
+    changed = F.lit(False)
+    for c in measures:
+        a, b = F.col(f"fresh_{c}"), F.col(f"stored_{c}")
+        close = F.abs(a - b) <= F.lit(tolerance) * F.greatest(F.abs(a), F.abs(b))
+        changed = changed | (a.isNull() != b.isNull()) | (a.isNotNull() & b.isNotNull() & ~close)
+    has_fresh = F.coalesce(F.col("has_fresh"), F.lit(False))
+    has_stored = F.coalesce(F.col("has_stored"), F.lit(False))
+    status = (
+        F.when(has_fresh & ~has_stored, F.lit("missing"))
+        .when(~has_fresh & has_stored, F.lit("orphan"))
+        .when(changed, F.lit("changed"))
+    )
+    return joined.select(
+        F.coalesce("f_year", "s_year").alias("year"),
+        status.alias("status"),
+        *[F.col(f"stored_{c}") for c in measures],
+        *[F.col(f"fresh_{c}") for c in measures],
+    ).where(F.col("status").isNotNull())

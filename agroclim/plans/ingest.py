@@ -233,3 +233,31 @@ YEARLY_SUMMARY_FROM_FILES_SQL = with_views(
        FROM (SELECT DISTINCT date, max_temp, min_temp, precipitation, station_code FROM parsed) GROUP BY 1""",
     parsed=PARSED_STATION_LINES_SQL,
 )
+
+
+def delivery_manifest_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Manifest entries against delivered station files.
+
+    Manifests (``manifest_*.csv`` in the station folder) list expected file
+    names, one ``<file name>,<sequence>`` per line.  One row per file name that
+    a manifest lists or that was delivered as a ``*.txt`` station file:
+    whether it is listed, whether it arrived, and its line count (NULL if not
+    delivered).  Listed-but-missing and delivered-but-unlisted files are the
+    ones to chase.
+    """
+    return clean.manifest_check(read_table(spark, folder, "station_lines"))
+
+
+DELIVERY_MANIFEST_CHECK_SQL = """
+WITH listed AS (
+  SELECT DISTINCT split_part(line, ',', 1) AS file_name FROM station_lines
+  WHERE regexp_full_match(regexp_extract(file_path, '[^/]*$'), 'manifest_.*[.]csv') AND line <> ''
+),
+delivered AS (
+  SELECT regexp_extract(file_path, '[^/]*$') AS file_name, count(*) AS lines FROM station_lines
+  WHERE ends_with(regexp_extract(file_path, '[^/]*$'), '.txt') GROUP BY 1
+)
+SELECT coalesce(l.file_name, d.file_name) AS file_name, l.file_name IS NOT NULL AS listed,
+       d.file_name IS NOT NULL AS delivered, d.lines
+FROM listed l FULL OUTER JOIN delivered d ON l.file_name = d.file_name
+"""

@@ -276,3 +276,41 @@ def observations_for_day(spark: SparkSession, folder: str, day: str = "1998-06-0
 
 
 OBSERVATIONS_FOR_DAY_SQL = "SELECT * FROM station_obs WHERE date = DATE '1998-06-01'"
+
+
+def stale_summary_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Years whose stored yearly summary differs from a fresh recomputation, or exists on one side only.
+
+    A refresh is due when this is not empty; it also shows what a refresh would change.
+    """
+    fresh = summaries.yearly_weather_summary(_obs(spark, folder))
+    return summaries.stale_summary_years(fresh, read_table(spark, folder, "year_summaries"))
+
+
+STALE_SUMMARY_YEARS_SQL = f"""
+WITH f AS ({YEARLY_SUMMARY_OF_STORED_SQL}),
+j AS (
+  SELECT f.year AS f_year, s.year AS s_year, f_row IS NOT NULL AS has_f, s_row IS NOT NULL AS has_s,
+         s.avg_max_temp AS stored_avg_max_temp, s.avg_min_temp AS stored_avg_min_temp,
+         s.total_precipitation AS stored_total_precipitation,
+         f.avg_max_temp AS fresh_avg_max_temp, f.avg_min_temp AS fresh_avg_min_temp,
+         f.total_precipitation AS fresh_total_precipitation
+  FROM (SELECT *, true AS f_row FROM f) f
+  FULL OUTER JOIN (SELECT *, true AS s_row FROM year_summaries) s ON f.year IS NOT DISTINCT FROM s.year
+)
+SELECT coalesce(f_year, s_year) AS year,
+       CASE WHEN f_row_present AND NOT has_s THEN 'missing'
+            WHEN NOT f_row_present AND has_s THEN 'orphan'
+            ELSE 'changed' END AS status,
+       stored_avg_max_temp, stored_avg_min_temp, stored_total_precipitation,
+       fresh_avg_max_temp, fresh_avg_min_temp, fresh_total_precipitation
+FROM (SELECT *, has_f AS f_row_present FROM j)
+WHERE NOT (f_row_present AND has_s)
+   OR (stored_avg_max_temp IS NULL) <> (fresh_avg_max_temp IS NULL)
+   OR (stored_avg_min_temp IS NULL) <> (fresh_avg_min_temp IS NULL)
+   OR (stored_total_precipitation IS NULL) <> (fresh_total_precipitation IS NULL)
+   OR abs(stored_avg_max_temp - fresh_avg_max_temp) > 1e-9 * greatest(abs(stored_avg_max_temp), abs(fresh_avg_max_temp))
+   OR abs(stored_avg_min_temp - fresh_avg_min_temp) > 1e-9 * greatest(abs(stored_avg_min_temp), abs(fresh_avg_min_temp))
+   OR abs(stored_total_precipitation - fresh_total_precipitation)
+        > 1e-9 * greatest(abs(stored_total_precipitation), abs(fresh_total_precipitation))
+"""
