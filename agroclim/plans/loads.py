@@ -396,7 +396,7 @@ SELECT min(id) AS id, year, crop, k_metric_tons, country FROM crop_yields GROUP
 """
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- check SQL
 
 
 _OBS5 = "date, max_temp, min_temp, precipitation, station_code"

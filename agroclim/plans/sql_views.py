@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) shared by several queries' checks.
+"""Check SQL (DuckDB dialect) shared by several queries' tests.
 
 These state the cleaning rules in plain SQL over the raw line tables, so that
 the Spark jobs can be compared with an independent formulation.

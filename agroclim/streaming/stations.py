@@ -169,7 +169,7 @@ def stream_year_summary(spark: SparkSession, folder: str) -> DataFrame:
     return ingest.summary().select(*schemas.SUMMARY_COLUMNS)
 
 
-# Reference SQL: the closed form of the arrival rules over the whole delivery history.
+# Check SQL: the closed form of the arrival rules over the whole delivery history.
 _OBS5 = "station_code, date, max_temp, min_temp, precipitation"
 _ARRIVAL_VIEWS = dict(
     parsed=PARSED_STATION_LINES_SQL,

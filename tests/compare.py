@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark result with a DuckDB query stating the same result over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -68,7 +68,7 @@ def assert_same(df, folder: str, sql: str, rel: float = 1e-9) -> int:
     assert [c.lower() for c in s_cols] == [c.lower() for c in d_cols], (s_cols, d_cols)
     s = sorted((tuple(_norm(v) for v in r) for r in s_rows), key=_sort_key)
     d = sorted((tuple(_norm(v) for v in r) for r in d_rows), key=_sort_key)
-    assert len(s) == len(d), f"row count differs: spark {len(s)} vs reference {len(d)}"
+    assert len(s) == len(d), f"row count differs: spark {len(s)} vs SQL {len(d)}"
     for a, b in zip(s, d):
         assert _close(a, b, rel), f"row differs:\n spark {a}\n ref   {b}"
     return len(s)
