@@ -301,11 +301,26 @@ def upsert_station_files(spark: SparkSession, folder: str, store_root: str | Non
     return store.read(OBSERVATIONS).select("station_code", "date", *schemas.MEASURES)
 
 
+def delete_rows(store: TableStore, table: str, predicate) -> None:
+    """Bulk delete: replace ``table`` by its rows for which ``predicate`` is not true (NULL keeps the row)."""
+    rows = store.read(table)
+    store.replace(table, rows.where(~F.coalesce(predicate, F.lit(False))))
+
+
+def update_rows(store: TableStore, table: str, predicate, assignments: dict) -> None:
+    """Bulk update: where ``predicate`` is true, set the columns in ``assignments``; other rows stay.
+
+    Every assignment sees the row's old values, as in SQL ``UPDATE ... SET``.
+    """
+    rows = store.read(table)
+    hit = F.coalesce(predicate, F.lit(False))
+    store.replace(table, rows.withColumns({c: F.when(hit, value).otherwise(F.col(c)) for c, value in assignments.items()}))
+
+
 def delete_empty(store: TableStore) -> None:
     """Bulk delete: drop stored observations with no measurement at all."""
-    obs = store.read(OBSERVATIONS)
-    any_measure = F.col("max_temp").isNotNull() | F.col("min_temp").isNotNull() | F.col("precipitation").isNotNull()
-    store.replace(OBSERVATIONS, obs.where(any_measure))
+    no_measure = F.col("max_temp").isNull() & F.col("min_temp").isNull() & F.col("precipitation").isNull()
+    delete_rows(store, OBSERVATIONS, no_measure)
 
 
 def delete_empty_readings(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
@@ -322,17 +337,8 @@ SELECT * FROM station_obs WHERE max_temp IS NOT NULL OR min_temp IS NOT NULL OR
 
 def blank_inverted(store: TableStore) -> None:
     """Bulk update: where the minimum exceeds the maximum, set both temperatures to NULL."""
-    obs = store.read(OBSERVATIONS)
-    inverted = F.coalesce(F.col("min_temp") > F.col("max_temp"), F.lit(False))
-    store.replace(
-        OBSERVATIONS,
-        obs.withColumns(
-            {
-                "max_temp": F.when(~inverted, F.col("max_temp")),
-                "min_temp": F.when(~inverted, F.col("min_temp")),
-            }
-        ),
-    )
+    null_int = F.lit(None).cast("int")
+    update_rows(store, OBSERVATIONS, F.col("min_temp") > F.col("max_temp"), {"max_temp": null_int, "min_temp": null_int})
 
 
 def null_inverted_temperatures(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:

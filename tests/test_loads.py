@@ -207,3 +207,12 @@ def test_custom_dataset_through_the_generic_pipeline(spark, scratch):
     clash = load_dataset(store, meta, lines_df(spark, [("meta/m.tsv", "A1\t11")]))
     assert (clash.conflicts, clash.status) == (1, "refused")
     assert sorted(tuple(r) for r in store.read("station_meta").collect()) == [(1, "A1", 10), (2, "B2", 20)]
+
+
+def test_generic_update_and_delete_see_old_values(spark, scratch):
+    store = new_store(spark, scratch, obs_rows=[(1, "A1", D(2000, 1, 1), 5, 7, 0), (2, "A1", D(2000, 1, 2), 9, 1, None)])
+    # Swap the temperatures of inverted readings: both assignments read the old row.
+    loads.update_rows(store, "station_obs", F.col("min_temp") > F.col("max_temp"), {"max_temp": F.col("min_temp"), "min_temp": F.col("max_temp")})
+    assert observations(store) == [(1, "A1", D(2000, 1, 1), 7, 5, 0), (2, "A1", D(2000, 1, 2), 9, 1, None)]
+    loads.delete_rows(store, "station_obs", F.col("precipitation") == 0)
+    assert [r[0] for r in observations(store)] == [2]
