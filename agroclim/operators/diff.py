@@ -105,3 +105,40 @@ def duplicate_key_groups(df: DataFrame, key: list[str]) -> DataFrame:
         .agg(F.count(F.lit(1)).alias("n_versions"))
         .where(F.col("n_versions") >= 2)
     )
+
+
+def station_conflict_details(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every candidate reading of each conflicting station-day, with where it comes from.
+
+    ``parsed`` holds parsed station rows with file_path, line_no and arrived_at.
+    Conflicting keys are those of :func:`station_key_conflicts`.  Each stored
+    row of such a key is listed with source 'stored' and its id; each
+    delivered line of such a key whose reading is not stored is listed with
+    source 'delivered', its file, line and arrival.  All joins are equi-joins
+    on the station-day key.
+    """
+    columns = schemas.OBSERVATION_COLUMNS
+    keys = station_key_conflicts(parsed.select(*columns), stored).select(*OBSERVATION_KEY)
+    stored_side = stored.join(keys, OBSERVATION_KEY, "left_semi").select(
+        *columns,
+        F.lit("stored").alias("source"),
+        F.col("id"),
+        F.lit(None).cast("string").alias("file_path"),
+        F.lit(None).cast("int").alias("line_no"),
+        F.lit(None).cast("timestamp").alias("arrived_at"),
+    )
+    delivered = parsed.join(keys, OBSERVATION_KEY, "left_semi")
+    held = stored.join(keys, OBSERVATION_KEY, "left_semi").select(*columns)
+    cond = None
+    for c in columns:
+        e = delivered[c].eqNullSafe(held[c])
+        cond = e if cond is None else cond & e
+    delivered_side = delivered.join(held, cond, "left_anti").select(
+        *columns,
+        F.lit("delivered").alias("source"),
+        F.lit(None).cast("long").alias("id"),
+        "file_path",
+        "line_no",
+        "arrived_at",
+    )
+    return stored_side.unionByName(delivered_side)

@@ -261,3 +261,31 @@ SELECT coalesce(l.file_name, d.file_name) AS file_name, l.file_name IS NOT NULL
        d.file_name IS NOT NULL AS delivered, d.lines
 FROM listed l FULL OUTER JOIN delivered d ON l.file_name = d.file_name
 """
+
+
+def station_conflict_details(spark: SparkSession, folder: str) -> DataFrame:
+    """For each conflicting station-day, every candidate reading: stored rows with their id, delivered lines with their file."""
+    parsed = _station_rows(spark, folder, keep=("file_path", "line_no", "arrived_at"))
+    return diff.station_conflict_details(parsed, _stored_observations(spark, folder))
+
+
+STATION_CONFLICT_DETAILS_SQL = with_views(
+    """SELECT s.date, s.max_temp, s.min_temp, s.precipitation, s.station_code, 'stored' AS source, s.id,
+              CAST(NULL AS VARCHAR) AS file_path, CAST(NULL AS INTEGER) AS line_no, CAST(NULL AS TIMESTAMPTZ) AS arrived_at
+       FROM station_obs s JOIN conflicts k ON s.station_code = k.station_code AND s.date = k.date
+       UNION ALL
+       SELECT p.date, p.max_temp, p.min_temp, p.precipitation, p.station_code, 'delivered', CAST(NULL AS BIGINT),
+              p.file_path, p.line_no, p.arrived_at
+       FROM parsed p JOIN conflicts k ON p.station_code = k.station_code AND p.date = k.date
+       WHERE NOT EXISTS (SELECT 1 FROM station_obs s WHERE s.station_code = p.station_code AND s.date = p.date
+                           AND s.max_temp IS NOT DISTINCT FROM p.max_temp AND s.min_temp IS NOT DISTINCT FROM p.min_temp
+                           AND s.precipitation IS NOT DISTINCT FROM p.precipitation)""",
+    parsed=PARSED_STATION_LINES_SQL,
+    new_rows="""SELECT date, max_temp, min_temp, precipitation, station_code FROM parsed
+                EXCEPT SELECT date, max_temp, min_temp, precipitation, station_code FROM station_obs""",
+    conflicts="""SELECT station_code, date FROM (
+                   SELECT DISTINCT date, max_temp, min_temp, precipitation, station_code FROM new_rows
+                   UNION
+                   SELECT DISTINCT date, max_temp, min_temp, precipitation, station_code FROM station_obs
+                 ) c WHERE date IS NOT NULL GROUP BY station_code, date HAVING count(*) >= 2""",
+)
