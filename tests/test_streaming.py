@@ -89,3 +89,40 @@ def test_request_counts_every_row_once(spark, odd_dir, tmp_path, per_trigger):
     assert_same(result.select("window_start", "window_end", "endpoint", "requests"), odd_dir, request_stream.STREAM_REQUEST_COUNTS_SQL)
     if per_trigger == 1:
         assert result.where("closed").count() > 0
+
+
+def test_station_stream_over_raw_text_files(spark, tmp_path):
+    """Raw delivered files (made up for the test) streamed as text: the file name gives the station."""
+    import datetime as dt
+
+    from agroclim import schemas
+
+    landing = tmp_path / "wx_data"
+    landing.mkdir()
+    files = [
+        ("A1.txt", "20000101\t100\t-50\t20\n20000102\t200\t-9999\t30\n"),
+        ("B2.txt", "20000101\t300\t-150\t50\n\n"),
+        ("A1.late.txt", "20000101\t101\t-50\t20\n20000103\t1\t2\t3\n"),
+        ("notes.csv", "20000101\t1\t2\t3\n"),
+    ]
+    for n, (name, text) in enumerate(files):
+        path = landing / name
+        path.write_text(text)
+        os.utime(path, (1_600_000_000 + n, 1_600_000_000 + n))
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.replace("station_obs", spark.createDataFrame([], schemas.STORED_OBSERVATION))
+    ingest = station_stream.StationIngest(store, str(tmp_path / "out"))
+    query = station_stream.start_station_stream(
+        spark, str(landing), ingest, str(tmp_path / "ck"), source_format="text", max_files_per_trigger=1
+    )
+    run_to_end(query)
+    added = sorted((r.station_code, r.date, r.max_temp) for r in ingest.added_rows().collect())
+    assert added == [
+        ("A1", dt.date(2000, 1, 1), 100),
+        ("A1", dt.date(2000, 1, 2), 200),
+        ("A1", dt.date(2000, 1, 3), 1),
+        ("B2", dt.date(2000, 1, 1), 300),
+    ]
+    quarantined = [(r.station_code, r.max_temp) for r in spark.read.parquet(str(tmp_path / "out" / station_stream.QUARANTINED)).collect()]
+    assert quarantined == [("A1", 101)]
+    assert sorted(r.id for r in store.read("station_obs").collect()) == [1, 2, 3, 4]
