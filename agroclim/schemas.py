@@ -74,6 +74,15 @@ YIELD = T.StructType(
 
 # Stored yields table (crop_yields).
 STORED_YIELD_COLUMNS = ["id", "year", "crop", "k_metric_tons", "country"]
+STORED_YIELD = T.StructType(
+    [
+        T.StructField("id", T.LongType()),
+        T.StructField("year", T.IntegerType()),
+        T.StructField("crop", T.StringType()),
+        T.StructField("k_metric_tons", T.IntegerType()),
+        T.StructField("country", T.StringType()),
+    ]
+)
 
 # Yearly summary (year_summaries without its id).
 SUMMARY_COLUMNS = ["year", "avg_max_temp", "avg_min_temp", "total_precipitation"]

@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from agroclim import schemas
 from agroclim.functions.calendar import year_of
@@ -111,9 +112,20 @@ class StationIngest:
         self.store.replace(LIVE_SUMMARY, summary_from_sums(self.out.read(SUMS, batch_id)))
 
     def added_rows(self) -> DataFrame:
-        if not self.out.exists(ADDED):
-            return self.spark.createDataFrame([], schemas.STORED_OBSERVATION)
-        return self.out.read_all(ADDED)
+        """Every row the stream has added so far, with its id."""
+        return self.out.read_all(ADDED, schema=schemas.STORED_OBSERVATION)
+
+    def quarantined_lines(self) -> DataFrame:
+        """Every line the stream has set aside, with its reading, file, line number and arrival."""
+        schema = T.StructType(
+            list(schemas.OBSERVATION.fields)
+            + [
+                T.StructField("file_path", T.StringType()),
+                T.StructField("line_no", T.IntegerType()),
+                T.StructField("arrived_at", T.TimestampType()),
+            ]
+        )
+        return self.out.read_all(QUARANTINED, schema=schema)
 
     def summary(self) -> DataFrame:
         return self.store.read(LIVE_SUMMARY) if self.store.exists(LIVE_SUMMARY) else summary_from_sums(

@@ -44,7 +44,8 @@ class YieldIngest:
             self.store.append(YIELDS, fresh)
 
     def added_rows(self) -> DataFrame:
-        return self.out.read_all(ADDED)
+        """Every row the stream has added so far, with its id."""
+        return self.out.read_all(ADDED, schema=schemas.STORED_YIELD)
 
 
 def start_yield_stream(spark: SparkSession, source: str, ingest: YieldIngest, checkpoint_location: str, *,

@@ -55,7 +55,7 @@ def test_station_stream_batches_and_restart(spark, small_dir, tmp_path):
                 small_dir, station_stream.STREAM_YEAR_SUMMARY_SQL)
     ids = [r.id for r in store.read("station_obs").select("id").collect()]
     assert len(ids) == len(set(ids))
-    quarantined = spark.read.parquet(str(tmp_path / "out" / station_stream.QUARANTINED))
+    quarantined = ingest.quarantined_lines()
     assert quarantined.where("file_path IS NULL OR line_no IS NULL").count() == 0
 
 
@@ -123,6 +123,22 @@ def test_station_stream_over_raw_text_files(spark, tmp_path):
         ("A1", dt.date(2000, 1, 3), 1),
         ("B2", dt.date(2000, 1, 1), 300),
     ]
-    quarantined = [(r.station_code, r.max_temp) for r in spark.read.parquet(str(tmp_path / "out" / station_stream.QUARANTINED)).collect()]
+    quarantined = [(r.station_code, r.max_temp) for r in ingest.quarantined_lines().collect()]
     assert quarantined == [("A1", 101)]
     assert sorted(r.id for r in store.read("station_obs").collect()) == [1, 2, 3, 4]
+
+
+def test_half_written_attempt_is_ignored(spark, small_dir, tmp_path):
+    store = open_store(spark, small_dir, str(tmp_path / "store"))
+    ingest = station_stream.StationIngest(store, str(tmp_path / "out"), maintain_summary=False)
+    ingest.prepare()
+    # An attempt that died before its commit: files but no completion marker.
+    broken = tmp_path / "out" / station_stream.ADDED / "batch_id=0" / "attempt-dead"
+    broken.mkdir(parents=True)
+    spark.createDataFrame([(999, "X", None, 1, 1, 1)], "id long, station_code string, date date, max_temp int, min_temp int, precipitation int") \
+        .write.parquet(str(broken / "data"))
+    assert not ingest.out.complete(station_stream.ADDED, 0)
+    lines = spark.read.parquet(os.path.join(small_dir, "station_lines.parquet"))
+    ingest(lines, 0)
+    assert ingest.out.complete(station_stream.ADDED, 0)
+    assert ingest.added_rows().where("id = 999").count() == 0
