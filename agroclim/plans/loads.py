@@ -17,7 +17,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,8 +40,8 @@ from agroclim.sources.tables import read_table
 OBSERVATIONS = "station_obs"
 YIELDS = "crop_yields"
 SUMMARY = "year_summaries"
-CONFLICTS = "station_load_conflicts"
-QUARANTINE = "station_line_quarantine"
+CONFLICTS = STATIONS.conflicts_table
+QUARANTINE = STATIONS.bad_lines_table
 
 _SEEDED = (OBSERVATIONS, YIELDS, SUMMARY)
 
