@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from agroclim import schemas
 from agroclim.functions.calendar import year_of
 from agroclim.operators import clean, diff, summaries, yields
+from agroclim.operators.corrections import correction_preview, latest_deliveries
 from agroclim.operators.ids import largest_id, with_dense_ids
 from agroclim.plans.pipeline import STATIONS, LoadReport, load_dataset
 from agroclim.plans.pipeline import YIELDS as YIELDS_DATASET
@@ -251,8 +252,8 @@ def upsert_observations(store: TableStore, lines: DataFrame) -> None:
     """Apply station lines as corrections: per station-day the latest delivery wins.
 
     The winner of a station-day is the row with the latest arrival, then the
-    greatest file path, then the greatest line number -- an aggregate
-    (``max_by``), so a hot station-day is reduced map-side.  It replaces the
+    greatest file path, then the greatest line number
+    (:func:`~agroclim.operators.corrections.latest_deliveries`).  It replaces the
     stored row of that key (keeping its id), even with NULL measures.
     NULL-date rows are added unless already stored.  The result replaces the
     table in one step; a rerun changes nothing.
@@ -264,13 +265,7 @@ def upsert_observations(store: TableStore, lines: DataFrame) -> None:
     parsed = clean.parse_station_lines(lines, keep=("arrived_at", "file_path", "line_no")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    order = F.struct("arrived_at", "file_path", "line_no")
-    winners = (
-        parsed.where(F.col("date").isNotNull())
-        .groupBy(*diff.OBSERVATION_KEY)
-        .agg(F.max_by(F.struct(*schemas.MEASURES), order).alias("_w"))
-        .select(*diff.OBSERVATION_KEY, *[F.col(f"_w.{m}").alias(m) for m in schemas.MEASURES])
-    )
+    winners = latest_deliveries(parsed).select(*diff.OBSERVATION_KEY, *schemas.MEASURES)
     kept_ids = (
         stored.where(F.col("date").isNotNull())
         .join(winners.select(*diff.OBSERVATION_KEY), diff.OBSERVATION_KEY, "left_semi")
@@ -300,6 +295,32 @@ def upsert_station_files(spark: SparkSession, folder: str, store_root: str | Non
     return store.read(OBSERVATIONS).select("station_code", "date", *schemas.MEASURES)
 
 
+def station_correction_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-days that applying the station files as corrections would change, before it runs."""
+    parsed = clean.parse_station_lines(
+        read_table(spark, folder, "station_lines", spread=True), keep=("arrived_at", "file_path", "line_no")
+    )
+    return correction_preview(parsed, read_table(spark, folder, "station_obs"))
+
+
+STATION_CORRECTION_PREVIEW_SQL = with_views(
+    """SELECT w.station_code, w.date, CASE WHEN s.n IS NULL THEN 'new' ELSE 'corrected' END AS status,
+              s.max_temp AS stored_max_temp, s.min_temp AS stored_min_temp, s.precipitation AS stored_precipitation,
+              w.max_temp AS new_max_temp, w.min_temp AS new_min_temp, w.precipitation AS new_precipitation,
+              w.file_path, w.line_no, w.arrived_at
+       FROM w LEFT JOIN s ON w.station_code = s.station_code AND w.date = s.date
+       WHERE s.n IS NULL OR s.n > 1 OR w.max_temp IS DISTINCT FROM s.max_temp
+          OR w.min_temp IS DISTINCT FROM s.min_temp OR w.precipitation IS DISTINCT FROM s.precipitation""",
+    parsed=PARSED_STATION_LINES_SQL,
+    w="""SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_code, date
+                 ORDER BY arrived_at DESC, file_path DESC, line_no DESC) AS rn FROM parsed WHERE date IS NOT NULL)
+          WHERE rn = 1""",
+    s="""SELECT station_code, date, count(*) AS n, arg_min_null(max_temp, id) AS max_temp, arg_min_null(min_temp, id) AS min_temp,
+                arg_min_null(precipitation, id) AS precipitation
+         FROM station_obs WHERE date IS NOT NULL GROUP BY station_code, date""",
+)
+
+
 def delete_rows(store: TableStore, table: str, predicate) -> None:
     """Bulk delete: replace ``table`` by its rows for which ``predicate`` is not true (NULL keeps the row)."""
     rows = store.read(table)
