@@ -73,8 +73,15 @@ def observation_key_versions(compared: DataFrame) -> DataFrame:
 
 
 def new_observations(incoming: DataFrame, stored: DataFrame) -> DataFrame:
-    """Cleaned incoming observations not yet held by the stored table, each once."""
-    return rows_not_stored(incoming, stored, schemas.OBSERVATION_COLUMNS)
+    """Cleaned incoming observations not yet held by the stored table, each once.
+
+    A stored row can only equal an incoming one if it has the same
+    station-day, so only those stored rows are compared: the batch's keys are
+    broadcast when measured small and the stored table is filtered at its scan.
+    """
+    batch = distinct_rows(incoming, schemas.OBSERVATION_COLUMNS)
+    touched = stored_rows_touching(stored, batch, OBSERVATION_KEY)
+    return rows_not_stored(batch, touched, schemas.OBSERVATION_COLUMNS)
 
 
 def station_key_conflicts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
