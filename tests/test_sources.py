@@ -83,3 +83,12 @@ def test_jdbc_round_trip_with_parallel_read(spark):
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
     assert schemas is not None
+
+
+def test_command_line_runs_a_job(spark, small_dir, tmp_path):
+    from agroclim.__main__ import jobs, main
+
+    assert "full_refresh" in jobs() and "open_store" not in jobs()
+    out = str(tmp_path / "totals")
+    main(["summary_page_totals", small_dir, "--out", out])
+    assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(38, 1)]
