@@ -111,9 +111,8 @@ def file_arrival_lag(parsed: DataFrame) -> DataFrame:
     from agroclim.functions.calendar import utc_day
 
     return (
-        parsed.groupBy("file_path")
+        parsed.groupBy("file_path", "station_code")  # the station is a function of the file name
         .agg(
-            F.first("station_code").alias("station_code"),
             F.count(F.lit(1)).alias("n_rows"),
             F.min("date").alias("oldest_date"),
             F.max("date").alias("newest_date"),
