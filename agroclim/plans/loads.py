@@ -25,7 +25,7 @@ from agroclim import schemas
 from agroclim.functions.calendar import year_of
 from agroclim.operators import clean, diff, summaries, yields
 from agroclim.operators.corrections import correction_preview, latest_deliveries
-from agroclim.operators.ids import largest_id, with_dense_ids
+from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
 from agroclim.plans.pipeline import STATIONS, LoadReport, load_dataset
 from agroclim.plans.pipeline import YIELDS as YIELDS_DATASET
 from agroclim.plans.sql_views import (
@@ -278,7 +278,7 @@ def upsert_observations(store: TableStore, lines: DataFrame) -> None:
         parsed.where(F.col("date").isNull()), stored.where(F.col("date").isNull()), schemas.OBSERVATION_COLUMNS
     ).withColumn("id", F.lit(None).cast("long"))
     candidates = replaced.unionByName(null_day).checkpoint(eager=True)
-    numbered = with_dense_ids(candidates.where(F.col("id").isNull()).drop("id"), largest_id(stored))
+    numbered = with_dense_ids(candidates.where(F.col("id").isNull()).drop("id"), stored_largest_id(store, OBSERVATIONS))
     table = (
         untouched.select(*schemas.STORED_OBSERVATION_COLUMNS)
         .unionByName(candidates.where(F.col("id").isNotNull()).select(*schemas.STORED_OBSERVATION_COLUMNS))

@@ -18,7 +18,8 @@ A load:
    conflict, as in SQL unique constraints);
 4. refuses the whole batch when there is a conflict, writing the keys for
    review; otherwise numbers the new rows after the largest stored id and
-   appends them in one write.
+   appends them in one write, then marks the ids handed out so the next
+   load finds the largest id without scanning the whole id column.
 
 A rerun -- or a restart after a stop -- adds no row twice, because rows already
 stored are never new.
@@ -35,7 +36,7 @@ from pyspark.sql import functions as F
 
 from agroclim import schemas
 from agroclim.operators import clean, diff
-from agroclim.operators.ids import largest_id, with_dense_ids
+from agroclim.operators.ids import stored_largest_id, with_dense_ids
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
 
@@ -143,8 +144,10 @@ def load_dataset(store: TableStore, dataset: Dataset, lines: DataFrame) -> LoadR
     if conflicts == 0:
         status = "loaded"
         if new_rows:
-            numbered = with_dense_ids(new, largest_id(stored)).select(*dataset.stored_columns)
+            after = stored_largest_id(store, dataset.table)
+            numbered = with_dense_ids(new, after).select(*dataset.stored_columns)
             store.append(dataset.table, numbered)
+            store.note_id_mark(dataset.table, after + new_rows)
             loaded = new_rows
     compared.unpersist()
     return LoadReport(offered, new_rows, conflicts, loaded, status)

@@ -16,6 +16,11 @@ Older snapshots are kept as history.
 
 One writer per table at a time; on object stores the listing must be
 consistent for the switch to be seen at once.
+
+A table may also carry id marks: empty files ``<table>/_id_marks/<n>``
+recording that ids up to ``n`` were handed out.  They are only hints for
+finding the largest id quickly (see :func:`agroclim.operators.ids.largest_id`);
+any mark value gives the right answer.
 """
 
 from __future__ import annotations
@@ -106,3 +111,18 @@ class TableStore:
         """Create a table from ``initial`` if it does not exist yet."""
         if not self.exists(name):
             self.replace(name, initial, partition_by)
+
+    def note_id_mark(self, name: str, value: int) -> None:
+        """Record that ids up to ``value`` have been handed out in table ``name`` (a new empty file)."""
+        mark = self._Path(f"{self.table_folder(name)}/_id_marks/{int(value):020d}")
+        if not self._fs.exists(mark):
+            self._fs.create(mark, False).close()
+
+    def id_mark(self, name: str) -> int | None:
+        """The highest id mark of table ``name``, or None."""
+        folder = self._Path(f"{self.table_folder(name)}/_id_marks")
+        if not self._fs.exists(folder):
+            return None
+        values = [int(status.getPath().getName()) for status in self._fs.listStatus(folder)
+                  if status.getPath().getName().isdigit()]
+        return max(values) if values else None

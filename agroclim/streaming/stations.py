@@ -28,7 +28,7 @@ from agroclim import schemas
 from agroclim.functions.calendar import year_of
 from agroclim.operators import clean
 from agroclim.operators.arrivals import apply_arrivals
-from agroclim.operators.ids import largest_id, with_dense_ids
+from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
 from agroclim.plans.sql_views import PARSED_STATION_LINES_SQL, with_views
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
@@ -91,7 +91,8 @@ class StationIngest:
             parsed = clean.parse_station_lines(spread_small_scan(batch), keep=("arrived_at", "file_path", "line_no"))
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
             outcome = apply_arrivals(held, parsed, keep=True)
-            numbered = with_dense_ids(outcome.added, largest_id(held)).select(*schemas.STORED_OBSERVATION_COLUMNS)
+            after = stored_largest_id(self.store, OBSERVATIONS)
+            numbered = with_dense_ids(outcome.added, after).select(*schemas.STORED_OBSERVATION_COLUMNS)
             self.out.write(QUARANTINED, batch_id, outcome.quarantined)
             self.out.write(ADDED, batch_id, numbered)
             outcome.release()
@@ -101,6 +102,7 @@ class StationIngest:
         fresh = added.join(held.select("id"), "id", "left_anti")
         if not fresh.isEmpty():
             self.store.append(OBSERVATIONS, fresh)
+            self.store.note_id_mark(OBSERVATIONS, largest_id(added))
         if self.maintain_summary:
             self._advance_summary(batch_id, added)
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agroclim import schemas
 from agroclim.operators import clean, diff
-from agroclim.operators.ids import largest_id, with_dense_ids
+from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
 from agroclim.plans.ingest import NEW_YIELDS_SQL
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
@@ -37,11 +37,13 @@ class YieldIngest:
             held = self.store.read(YIELDS)
             rows = clean.parse_yield_lines(spread_small_scan(batch))
             new = diff.rows_not_stored(rows, held, schemas.YIELD_COLUMNS)
-            self.out.write(ADDED, batch_id, with_dense_ids(new, largest_id(held)).select(*schemas.STORED_YIELD_COLUMNS))
+            after = stored_largest_id(self.store, YIELDS)
+            self.out.write(ADDED, batch_id, with_dense_ids(new, after).select(*schemas.STORED_YIELD_COLUMNS))
         added = self.out.read(ADDED, batch_id)
         fresh = added.join(self.store.read(YIELDS).select("id"), "id", "left_anti")
         if not fresh.isEmpty():
             self.store.append(YIELDS, fresh)
+            self.store.note_id_mark(YIELDS, largest_id(added))
 
     def added_rows(self) -> DataFrame:
         """Every row the stream has added so far, with its id."""

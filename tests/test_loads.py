@@ -216,3 +216,18 @@ def test_generic_update_and_delete_see_old_values(spark, scratch):
     assert observations(store) == [(1, "A1", D(2000, 1, 1), 7, 5, 0), (2, "A1", D(2000, 1, 2), 9, 1, None)]
     loads.delete_rows(store, "station_obs", F.col("precipitation") == 0)
     assert [r[0] for r in observations(store)] == [2]
+
+
+def test_id_marks_are_hints_only(spark, scratch):
+    store = new_store(spark, scratch, obs_rows=[(1, "A1", D(2000, 1, 1), 1, 1, 1), (9, "A1", D(2000, 1, 2), 1, 1, 1)])
+    from agroclim.operators.ids import stored_largest_id
+
+    assert store.id_mark("station_obs") is None
+    assert stored_largest_id(store, "station_obs") == 9
+    store.note_id_mark("station_obs", 5)  # stale, below the real largest id
+    assert stored_largest_id(store, "station_obs") == 9
+    store.note_id_mark("station_obs", 50)  # above every stored id, as after a delete
+    assert stored_largest_id(store, "station_obs") == 9
+    loads.load_observations(store, lines_df(spark, [("wx_data/B2.txt", "20000101\t1\t2\t3")]))
+    assert store.id_mark("station_obs") == 50
+    assert [r[0] for r in observations(store)] == [1, 9, 10]
