@@ -31,10 +31,11 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agroclim import schemas
+from agroclim.functions.calendar import year_of
 from agroclim.operators import clean, diff
 from agroclim.operators.ids import stored_largest_id, with_dense_ids
 from agroclim.session import checkpoint_root
@@ -54,6 +55,7 @@ class Dataset:
     conflicts_table: str | None = None
     judge: Callable[[DataFrame], DataFrame] | None = None
     bad_lines_table: str | None = None
+    partition_columns: tuple[tuple[str, Callable[[], Column]], ...] = ()
 
 
 @dataclass
@@ -75,6 +77,7 @@ STATIONS = Dataset(
     conflicts_table="station_load_conflicts",
     judge=clean.judge_station_lines,
     bad_lines_table="station_line_quarantine",
+    partition_columns=(("year", lambda: year_of("date")),),
 )
 
 YIELDS = Dataset(
@@ -86,6 +89,21 @@ YIELDS = Dataset(
 )
 
 
+def append_rows(store: TableStore, dataset: Dataset, stored: DataFrame, rows: DataFrame) -> None:
+    """Append stored-layout rows, following the table's partitioning when it has one.
+
+    A table rewritten partitioned (say by year) keeps that layout: the
+    partition columns it carries are derived for the new rows, which are
+    written into their partitions.
+    """
+    derived = [(name, make) for name, make in dataset.partition_columns if name in stored.columns]
+    if not derived:
+        store.append(dataset.table, rows)
+        return
+    rows = rows.withColumns({name: make() for name, make in derived})
+    store.append(dataset.table, rows, partition_by=[name for name, _ in derived])
+
+
 def key_versions(compared: DataFrame, key: list[str]) -> DataFrame:
     """Per key with no NULL part: distinct rows, new rows, and whether it is stored."""
     not_null = None
@@ -146,7 +164,7 @@ def load_dataset(store: TableStore, dataset: Dataset, lines: DataFrame) -> LoadR
         if new_rows:
             after = stored_largest_id(store, dataset.table)
             numbered = with_dense_ids(new, after).select(*dataset.stored_columns)
-            store.append(dataset.table, numbered)
+            append_rows(store, dataset, stored, numbered)
             store.note_id_mark(dataset.table, after + new_rows)
             loaded = new_rows
     compared.unpersist()

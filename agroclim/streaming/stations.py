@@ -29,6 +29,7 @@ from agroclim.functions.calendar import year_of
 from agroclim.operators import clean
 from agroclim.operators.arrivals import apply_arrivals
 from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
+from agroclim.plans.pipeline import STATIONS, append_rows
 from agroclim.plans.sql_views import PARSED_STATION_LINES_SQL, with_views
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
@@ -101,7 +102,7 @@ class StationIngest:
         held = self.store.read(OBSERVATIONS)
         fresh = added.join(held.select("id"), "id", "left_anti")
         if not fresh.isEmpty():
-            self.store.append(OBSERVATIONS, fresh)
+            append_rows(self.store, STATIONS, held, fresh)
             self.store.note_id_mark(OBSERVATIONS, largest_id(added))
         if self.maintain_summary:
             self._advance_summary(batch_id, added)

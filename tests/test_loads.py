@@ -231,3 +231,18 @@ def test_id_marks_are_hints_only(spark, scratch):
     loads.load_observations(store, lines_df(spark, [("wx_data/B2.txt", "20000101\t1\t2\t3")]))
     assert store.id_mark("station_obs") == 50
     assert [r[0] for r in observations(store)] == [1, 9, 10]
+
+
+def test_load_after_partitioning_keeps_the_year_layout(spark, scratch):
+    store = new_store(spark, scratch, obs_rows=[(1, "A1", D(1999, 5, 5), 1, 1, 1)])
+    loads.partition_by_year(store)
+    r = loads.load_observations(store, lines_df(spark, FIRST))
+    assert (r.loaded, r.status) == (6, "loaded")
+    table = store.read("station_obs")
+    assert "year" in table.columns
+    rows = table.collect()
+    assert sorted(x.id for x in rows) == [1, 2, 3, 4, 5, 6, 7]
+    assert sorted((x.year for x in rows), key=lambda y: (y is None, y)) == [1999, 2000, 2000, 2000, 2001, 2002, None]
+    assert all(x.year == (x.date.year if x.date else None) for x in rows)
+    again = loads.load_observations(store, lines_df(spark, FIRST))
+    assert again.loaded == 0
