@@ -11,7 +11,8 @@ A load:
 2. takes only the stored rows sharing a key with the batch -- or equal to a
    batch row, for a dataset without a key (the batch's keys are broadcast
    when measured small, so the stored table is filtered where it is
-   scanned, not shuffled);
+   scanned, not shuffled); a table partitioned by year is first cut down to
+   the years the batch touches;
 3. flags every distinct row as stored or new with one aggregation, and
    groups the new rows with the stored ones per key to find conflicts --
    keys that would hold two different rows (keys with a NULL part never
@@ -104,6 +105,25 @@ def append_rows(store: TableStore, dataset: Dataset, stored: DataFrame, rows: Da
     store.append(dataset.table, rows, partition_by=[name for name, _ in derived])
 
 
+def prune_to_batch_partitions(stored: DataFrame, dataset: Dataset, batch: DataFrame) -> DataFrame:
+    """Keep only the stored partitions that the batch's rows fall into.
+
+    For a table partitioned by a column derived from the rows (year of the
+    day), the batch's distinct partition values -- bounded by the partition
+    domain, not by the data -- are collected and turned into a partition
+    filter, so the scan skips every other partition.
+    """
+    for name, make in dataset.partition_columns:
+        if name not in stored.columns:
+            continue
+        values = [row[0] for row in batch.select(make().alias(name)).distinct().collect()]
+        cond = F.col(name).isin([v for v in values if v is not None])
+        if None in values:
+            cond = cond | F.col(name).isNull()
+        stored = stored.where(cond)
+    return stored
+
+
 def key_versions(compared: DataFrame, key: list[str]) -> DataFrame:
     """Per key with no NULL part: distinct rows, new rows, and whether it is stored."""
     not_null = None
@@ -143,7 +163,7 @@ def load_dataset(store: TableStore, dataset: Dataset, lines: DataFrame) -> LoadR
 
     conflicts = 0
     # Only stored rows sharing a key with the batch (all columns when there is no key) matter.
-    touched = diff.stored_rows_touching(stored, batch, list(dataset.key) or columns)
+    touched = diff.stored_rows_touching(prune_to_batch_partitions(stored, dataset, batch), batch, list(dataset.key) or columns)
     compared = diff.compare_with_store(batch, touched, columns)
     compared = compared.persist(StorageLevel.MEMORY_AND_DISK)
     if dataset.key:

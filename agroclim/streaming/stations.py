@@ -29,7 +29,7 @@ from agroclim.functions.calendar import year_of
 from agroclim.operators import clean
 from agroclim.operators.arrivals import apply_arrivals
 from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
-from agroclim.plans.pipeline import STATIONS, append_rows
+from agroclim.plans.pipeline import STATIONS, append_rows, prune_to_batch_partitions
 from agroclim.plans.sql_views import PARSED_STATION_LINES_SQL, with_views
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
@@ -88,9 +88,9 @@ class StationIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not self.out.complete(ADDED, batch_id):
-            held = self.store.read(OBSERVATIONS)
             parsed = clean.parse_station_lines(spread_small_scan(batch), keep=("arrived_at", "file_path", "line_no"))
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
+            held = prune_to_batch_partitions(self.store.read(OBSERVATIONS), STATIONS, parsed)
             outcome = apply_arrivals(held, parsed, keep=True)
             after = stored_largest_id(self.store, OBSERVATIONS)
             numbered = with_dense_ids(outcome.added, after).select(*schemas.STORED_OBSERVATION_COLUMNS)

@@ -246,3 +246,15 @@ def test_load_after_partitioning_keeps_the_year_layout(spark, scratch):
     assert all(x.year == (x.date.year if x.date else None) for x in rows)
     again = loads.load_observations(store, lines_df(spark, FIRST))
     assert again.loaded == 0
+
+
+def test_partitioned_store_is_pruned_to_the_batch_years(spark, scratch):
+    from agroclim.plans.pipeline import STATIONS, prune_to_batch_partitions
+
+    store = new_store(spark, scratch, obs_rows=[(1, "A1", D(1999, 5, 5), 1, 1, 1), (2, "A1", D(2005, 5, 5), 1, 1, 1)])
+    loads.partition_by_year(store)
+    batch = spark.createDataFrame([(D(2005, 1, 1), 1, 2, 3, "A1"), (None, 1, 2, 3, "A1")], schemas.OBSERVATION)
+    pruned = prune_to_batch_partitions(store.read("station_obs"), STATIONS, batch)
+    assert sorted(r.id for r in pruned.collect()) == [2]
+    plan = pruned._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
