@@ -44,7 +44,11 @@ def main(argv=None) -> None:
     parser.add_argument("--show", type=int, default=40, help="rows to print when --out is not given")
     args = parser.parse_args(argv)
 
-    spark = SparkSession.builder.appName(f"agroclim-{args.job}").getOrCreate()
+    spark = (
+        SparkSession.builder.appName(f"agroclim-{args.job}")
+        .config("spark.ui.enabled", "false")
+        .getOrCreate()
+    )
     job = available[args.job]
     kwargs = {"store_root": args.store} if args.store and "store_root" in inspect.signature(job).parameters else {}
     result = job(spark, args.folder, **kwargs)
