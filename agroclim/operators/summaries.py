@@ -232,3 +232,14 @@ def stale_summary_years(fresh: DataFrame, stored: DataFrame, tolerance: float =
         *[F.col(f"stored_{c}") for c in measures],
         *[F.col(f"fresh_{c}") for c in measures],
     ).where(F.col("status").isNotNull())
+
+
+def year_measure_values(obs: DataFrame) -> DataFrame:
+    """Per year and measure, each distinct value with the number of readings carrying it.
+
+    These are the factors of a full outer join of the per-measure values on
+    year: that join would list every combination (the product of the three
+    distinct counts per year), while this lists each value once, in size
+    bounded by the value domain.
+    """
+    return complete_measure_rows(obs).groupBy("year", "measure", "value").agg(F.count(F.lit(1)).alias("readings"))

@@ -314,3 +314,13 @@ WHERE NOT (f_row_present AND has_s)
    OR abs(stored_total_precipitation - fresh_total_precipitation)
         > 1e-9 * greatest(abs(stored_total_precipitation), abs(fresh_total_precipitation))
 """
+
+
+def year_measure_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Per year and measure, the distinct values with their reading counts (what each year's values combine from)."""
+    return summaries.year_measure_values(_obs(spark, folder))
+
+
+YEAR_MEASURE_VALUES_SQL = f"""
+SELECT year, measure, value, count(*) AS readings FROM ({COMPLETE_MEASURE_ROWS_SQL}) GROUP BY year, measure, value
+"""
