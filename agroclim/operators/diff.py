@@ -79,7 +79,11 @@ def new_observations(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     station-day, so only those stored rows are compared: the batch's keys are
     broadcast when measured small and the stored table is filtered at its scan.
     """
-    batch = distinct_rows(incoming, schemas.OBSERVATION_COLUMNS)
+    from agroclim.session import checkpoint_root
+
+    checkpoint_root(incoming.sparkSession)
+    # Parsed and de-duplicated once: the size check, the broadcast keys and the comparison all read it.
+    batch = distinct_rows(incoming, schemas.OBSERVATION_COLUMNS).checkpoint(eager=True)
     touched = stored_rows_touching(stored, batch, OBSERVATION_KEY)
     return rows_not_stored(batch, touched, schemas.OBSERVATION_COLUMNS)
 
