@@ -84,11 +84,18 @@ def test_request_counts_every_row_once(spark, odd_dir, tmp_path, per_trigger):
     staged = tmp_path / "landing"
     stage_by(os.path.join(odd_dir, "api_requests.parquet"), str(staged), "request_id", chunk=500)
     store = TableStore(spark, str(tmp_path / "store"))
-    run_to_end(request_stream.start_request_counts(spark, str(staged), store, str(tmp_path / "ck"), per_trigger))
+    merge = request_stream.WindowMerge(store)
+    run_to_end(request_stream.start_request_counts(spark, str(staged), store, str(tmp_path / "ck"), per_trigger, merge))
     result = store.read(request_stream.WINDOWS)
     assert_same(result.select("window_start", "window_end", "endpoint", "requests"), odd_dir, request_stream.STREAM_REQUEST_COUNTS_SQL)
+    # Each closed window is emitted exactly once, with its final count.
+    emitted = [tuple(r) for r in merge.closed_windows().collect()]
+    assert len(emitted) == len(set((r[0], r[2]) for r in emitted))
+    final = {(r.window_start, r.endpoint): r.requests for r in result.collect()}
+    assert all(final[(r[0], r[2])] == r[3] for r in emitted)
+    assert len(emitted) == result.where("closed").count()
     if per_trigger == 1:
-        assert result.where("closed").count() > 0
+        assert len(emitted) > 0
 
 
 def test_station_stream_over_raw_text_files(spark, tmp_path):
