@@ -109,7 +109,9 @@ class StationIngest:
 
     def _advance_summary(self, batch_id: int, added: DataFrame) -> None:
         if not self.out.complete(SUMS, batch_id):
-            previous = "initial" if batch_id == 0 or not self.out.complete(SUMS, batch_id - 1) else batch_id - 1
+            # The latest running sums before this batch (the initial sums before the first batch).
+            earlier = [b for b in self.out.complete_batches(SUMS) if b < batch_id]
+            previous = earlier[-1] if earlier else "initial"
             sums = merge_sums(self.out.read(SUMS, previous), yearly_sums(added))
             self.out.write(SUMS, batch_id, sums)
         self.store.replace(LIVE_SUMMARY, summary_from_sums(self.out.read(SUMS, batch_id)))
