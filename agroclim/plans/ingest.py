@@ -17,6 +17,8 @@ from agroclim.operators.timeseries import file_arrival_lag as _file_arrival_lag
 from agroclim.operators.yields import yield_revisions as _yield_revisions
 from agroclim.operators.summaries import yearly_weather_summary
 from agroclim.plans.sql_views import PARSED_STATION_LINES_SQL, PARSED_YIELD_LINES_SQL, with_views
+from agroclim.session import scratch_folder
+from agroclim.sources.store import TableStore
 from agroclim.sources.tables import read_table
 
 
@@ -123,9 +125,17 @@ NEW_YIELDS_SQL = with_views(
 )
 
 
-def station_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Station-days that new and stored rows give more than one reading for: the load's validation."""
-    return diff.station_key_conflicts(_station_rows(spark, folder), _stored_observations(spark, folder))
+def station_key_conflicts(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Station-days that new and stored rows give more than one reading for: the load's validation.
+
+    The keys are kept as the review table ``station_key_conflicts`` of the
+    store at ``store_root`` (a fresh folder under the checkpoint root when
+    omitted); the table is returned.
+    """
+    conflicts = diff.station_key_conflicts(_station_rows(spark, folder), _stored_observations(spark, folder))
+    store = TableStore(spark, store_root or scratch_folder(spark, "store"))
+    store.replace("station_key_conflicts", conflicts)
+    return store.read("station_key_conflicts")
 
 
 STATION_KEY_CONFLICTS_SQL = with_views(
