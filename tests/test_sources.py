@@ -92,3 +92,28 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path):
     out = str(tmp_path / "totals")
     main(["summary_page_totals", small_dir, "--out", out])
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(38, 1)]
+
+
+def test_spread_only_small_scans(spark):
+    from agroclim.sources.tables import spread_small_scan
+
+    cores = spark.sparkContext.defaultParallelism
+    one = spark.range(100).coalesce(1)
+    assert spread_small_scan(one).rdd.getNumPartitions() == cores
+    many = spark.range(0, 100, 1, cores * 2)
+    assert spread_small_scan(many) is many
+
+
+def test_broadcast_only_when_counted_small(spark):
+    from agroclim.operators.sizing import broadcast_if_small
+
+    keys = spark.range(10).withColumnRenamed("id", "k")
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    hinted = big.join(broadcast_if_small(keys, row_limit=100), "k", "left_semi")
+    assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plain = big.join(broadcast_if_small(keys, row_limit=5), "k", "left_semi")
+        assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
