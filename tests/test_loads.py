@@ -258,3 +258,23 @@ def test_partitioned_store_is_pruned_to_the_batch_years(spark, scratch):
     assert sorted(r.id for r in pruned.collect()) == [2]
     plan = pruned._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "year" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_full_refresh_twice(spark, scratch):
+    store = new_store(spark, scratch, yield_rows=[(1, 2000, "wheat", 10, "CA")])
+    stations = lines_df(spark, FIRST)
+    crops = lines_df(spark, [("yld_data/CA_wheat_x.txt", "2000\t10"), ("yld_data/CA_wheat_x.txt", "2001\t12")])
+    first = loads.run_full_refresh(store, stations, crops)
+    assert first == [
+        ("observations", "loaded", 6, 6, None),
+        ("yields", "loaded", 2, 1, None),
+        ("summary", "refreshed", None, 4, 0),
+    ]
+    second = loads.run_full_refresh(store, stations, crops)
+    assert second == [
+        ("observations", "loaded", 6, 0, None),
+        ("yields", "loaded", 2, 0, None),
+        ("summary", "refreshed", None, 0, 4),
+    ]
+    refused = loads.run_full_refresh(store, lines_df(spark, [("wx_data/A1.txt", "20000101\t1\t1\t1")]), crops)
+    assert [r[1] for r in refused] == ["refused", "skipped", "skipped"]
