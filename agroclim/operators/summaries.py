@@ -243,3 +243,21 @@ def year_measure_values(obs: DataFrame) -> DataFrame:
     bounded by the value domain.
     """
     return complete_measure_rows(obs).groupBy("year", "measure", "value").agg(F.count(F.lit(1)).alias("readings"))
+
+
+def growing_season_summary(obs: DataFrame, first_month: int = 4, last_month: int = 9, base_c: float = 10.0) -> DataFrame:
+    """Per station and year, the growing season's weather (April to September by default).
+
+    Mean daily maximum and minimum (degrees C) and total precipitation (cm)
+    over the season's readings, growing degree-days above ``base_c`` from
+    readings with both temperatures, and the number of readings.  One
+    aggregation, map-side combined.
+    """
+    season = obs.where(F.col("date").isNotNull() & month_of("date").between(first_month, last_month))
+    both = F.col("max_temp").isNotNull() & F.col("min_temp").isNotNull()
+    mean_c = (F.col("max_temp").cast("double") + F.col("min_temp").cast("double")) / 20
+    return season.groupBy("station_code", year_of("date").alias("year")).agg(
+        *_weather_measures(),
+        F.sum(F.when(both, F.greatest(mean_c - F.lit(base_c), F.lit(0.0)))).alias("gdd"),
+        F.count(F.lit(1)).alias("readings"),
+    )

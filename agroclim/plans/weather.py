@@ -324,3 +324,18 @@ def year_measure_values(spark: SparkSession, folder: str) -> DataFrame:
 YEAR_MEASURE_VALUES_SQL = f"""
 SELECT year, measure, value, count(*) AS readings FROM ({COMPLETE_MEASURE_ROWS_SQL}) GROUP BY year, measure, value
 """
+
+
+def growing_season_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station and year, April to September: mean max and min, total precipitation, degree-days, readings."""
+    return summaries.growing_season_summary(_obs(spark, folder))
+
+
+GROWING_SEASON_SUMMARY_SQL = """
+SELECT station_code, CAST(year(date) AS INTEGER) AS year, avg(max_temp) / 10 AS avg_max_temp,
+       avg(min_temp) / 10 AS avg_min_temp, CAST(sum(precipitation) AS DOUBLE) / 100 AS total_precipitation,
+       sum(CASE WHEN max_temp IS NOT NULL AND min_temp IS NOT NULL
+                THEN greatest((CAST(max_temp AS DOUBLE) + min_temp) / 20 - 10, 0.0) END) AS gdd,
+       count(*) AS readings
+FROM station_obs WHERE date IS NOT NULL AND month(date) BETWEEN 4 AND 9 GROUP BY 1, 2
+"""
