@@ -16,8 +16,8 @@ MISSING_CODE = -9999
 NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 # The same, capturing the integer part, which is what gets stored (truncation toward zero).
 INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(?:\.[0-9]+)?$"
-# A day as delivered in station files.
-DAY_PATTERN = r"^[0-9]{8}$"
+# A day as delivered in station files (year 0000 is not a calendar year).
+DAY_PATTERN = r"^(?!0000)[0-9]{8}$"
 DAY_FORMAT = "yyyyMMdd"
 
 

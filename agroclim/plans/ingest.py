@@ -166,7 +166,7 @@ WITH raw AS (
 ),
 judged AS (
   SELECT file_path, line_no, line,
-    CASE WHEN NOT coalesce(regexp_full_match(trim(f[1]), '[0-9]{8}'), false)
+    CASE WHEN NOT coalesce(regexp_full_match(trim(f[1]), '[0-9]{8}'), false) OR starts_with(trim(f[1]), '0000')
               OR try_strptime(trim(f[1]), '%Y%m%d') IS NULL THEN 'bad_date'
          WHEN (f[2] IS NOT NULL AND NOT regexp_full_match(trim(f[2]), '[+-]?[0-9]+(\.[0-9]+)?'))
            OR (f[3] IS NOT NULL AND NOT regexp_full_match(trim(f[3]), '[+-]?[0-9]+(\.[0-9]+)?'))

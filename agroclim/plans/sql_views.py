@@ -15,7 +15,7 @@ WITH raw AS (
 ),
 typed AS (
   SELECT file_path, line_no, line, arrived_at, file_name,
-         CASE WHEN regexp_full_match(trim(f[1]), '[0-9]{8}')
+         CASE WHEN regexp_full_match(trim(f[1]), '[0-9]{8}') AND NOT starts_with(trim(f[1]), '0000')
               THEN CAST(try_strptime(trim(f[1]), '%Y%m%d') AS DATE) END AS date,
          CASE WHEN regexp_full_match(trim(f[2]), '[+-]?[0-9]+(\.[0-9]+)?')
               THEN TRY_CAST(regexp_extract(trim(f[2]), '^([+-]?[0-9]+)', 1) AS INTEGER) END AS max_temp,

@@ -30,6 +30,7 @@ def test_station_line_rules(spark):
         ("wx_data/B2.v2.txt", "2019-03-04\t007\t99999999999\t"),
         ("wx_data/B2.v2.txt", "DATE\tTMAX\tTMIN\tPRCP"),
         ("wx_data/B2.v2.txt", " 20030405 \t-9999.0\t5.\t.5"),
+        ("wx_data/B2.v2.txt", "00000101\t1\t1\t1"),
         ("wx_data/C3 (1).txt", "20000101\t1\t2\t3"),
         ("wx_data/notes.csv", "20000101\t1\t2\t3"),
         ("wx_data/D4.txt.bak", "20000101\t1\t2\t3"),
@@ -47,6 +48,7 @@ def test_station_line_rules(spark):
         (None, 7, None, None, "B2"),
         (None, None, None, None, "B2"),
         (D(2003, 4, 5), None, None, None, "B2"),
+        (None, 1, 1, 1, "B2"),
         (D(2000, 1, 1), 1, 2, 3, "C3 (1)"),
     ]
 
