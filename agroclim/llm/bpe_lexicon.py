@@ -23,6 +23,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agroclim.llm.tables import stored
 from agroclim.session import scratch_folder
 from agroclim.sources.tables import read_table
 
@@ -197,7 +198,11 @@ class WordEncoder:
 
 
 def frequent_words(docs: DataFrame, tokenizer_file: str, text_column: str, limit: int) -> list[str]:
-    """The ``limit`` words that occur most in all texts; ties go to the first in code point order."""
+    """The words that occur most in all texts, up to ``limit``.
+
+    Words are taken down to the lowest frequency band that still fits, so what
+    reaches the driver never exceeds the limit.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_file)
@@ -221,8 +226,15 @@ def frequent_words(docs: DataFrame, tokenizer_file: str, text_column: str, limit
         yield flush()
 
     counted = docs.select(F.col(text_column).alias("text")).mapInArrow(count, "word string, n long")
-    top = counted.groupBy("word").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word").limit(limit)
-    return [row["word"] for row in top.collect()]
+    totals = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
+    band = F.floor(8 * F.log2("n")).cast("int")
+    taken, lowest = 0, None
+    for row in sorted(totals.groupBy(band.alias("band")).count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > limit:
+            break
+        lowest = row["band"]
+    return [] if lowest is None else [row["word"] for row in totals.where(band >= lowest).collect()]
 
 
 def share_lexicon(spark: SparkSession, words: list[str], tokenizer_file: str) -> str:
