@@ -53,24 +53,24 @@ def drop_boilerplate(docs: DataFrame, site: str = "source", text_column: str = "
 
     Other lines, blank ones included, stay as they are and in order.  A NULL
     text stays NULL; a text of nothing but boilerplate becomes empty.  Rows
-    without a site form a site of their own.
+    without a site form a site of their own.  A column ``dropped_lines`` that
+    ``docs`` already has is replaced.
     """
     common = stored(boilerplate_lines(docs, site, text_column, **limits), "boilerplate")
-    common = common.select(F.col("site").alias("_site"), F.col("lines").alias("_lines"))
-    all_lines = F.split(F.col(text_column), "\n")
+    all_lines = F.split("content", "\n")
 
     def cleaned(lines: Column) -> Column:
-        kept = F.filter(lines, lambda x: ~F.array_contains("_lines", line_key(x)))
+        kept = F.filter(lines, lambda x: ~F.array_contains("lines", line_key(x)))
         return let(kept, lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(lines) - F.size(k)).alias("dropped")))
 
-    unchanged = F.struct(F.col(text_column).alias("text"), F.lit(0).alias("dropped"))
-    result = F.when(F.col("_lines").isNull() | F.col(text_column).isNull(), unchanged).otherwise(let(all_lines, cleaned))
+    unchanged = F.struct(F.col("content").alias("text"), F.lit(0).alias("dropped"))
+    result = F.when(F.col("lines").isNull() | F.col("content").isNull(), unchanged).otherwise(let(all_lines, cleaned))
+    rows = docs.select(F.struct("*").alias("row"), F.col(site).alias("from"), F.col(text_column).alias("content"))
     # A generator is never merged into what reads it, so each text is cleaned once.
-    rows = docs.join(common, docs[site].eqNullSafe(common["_site"]), "left").select(
-        *[docs[c] for c in docs.columns], F.explode(F.array(result)).alias("_clean")
-    )
-    columns = [F.col("_clean.text").alias(c) if c == text_column else F.col(c) for c in docs.columns]
-    return rows.select(*columns, F.col("_clean.dropped").alias("dropped_lines"))
+    done = rows.join(common, F.col("from").eqNullSafe(F.col("site")), "left").select("row", F.explode(F.array(result)).alias("clean"))
+    kept = [c for c in docs.columns if c != "dropped_lines"]
+    columns = [F.col("clean.text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in kept]
+    return done.select(*columns, F.col("clean.dropped").alias("dropped_lines"))
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:

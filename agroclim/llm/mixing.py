@@ -105,7 +105,7 @@ def mix_sources(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> DataFrame:
-    """``docs`` with a struct column ``mix``: size, source_size, target and times.
+    """``row`` (the row of ``docs`` as a struct), size, source_size, target and times.
 
     ``times`` is how often the mix takes the document, at most ``max_epochs``;
     reruns agree.  ``weights`` holds source and weight, by default
@@ -121,20 +121,21 @@ def mix_sources(
         named = F.col("s.source").eqNullSafe(F.col("w.source"))
         sources = sources.alias("s").join(weights.alias("w"), named, "left").select("s.*", F.col("weight").cast("double"))
     plan = stored(repetition_plan(sized, fill_targets(stored(sources, "mix-sources"), max_epochs)), "mix-plan")
-    times = F.col("whole") + F.coalesce(draw(id_column, seed) <= F.col("cut"), F.lit(False)).cast("int")
-    mix = F.struct(size, "source_size", "target", F.least(times, F.lit(max_epochs)).alias("times")).alias("mix")
-    plan = plan.withColumnRenamed("source", "_source")
-    return docs.join(plan, docs["source"].eqNullSafe(plan["_source"]), "left").select(*[docs[c] for c in docs.columns], mix)
+    rows = docs.select(F.struct("*").alias("row"), F.col("source").alias("from"), size, draw(id_column, seed).alias("draw"))
+    times = F.col("whole") + F.coalesce(F.col("draw") <= F.col("cut"), F.lit(False)).cast("int")
+    return rows.join(plan, F.col("from").eqNullSafe(F.col("source")), "left").select(
+        "row", "size", "source_size", "target", F.least(times, F.lit(max_epochs)).alias("times")
+    )
 
 
 def repeat_documents(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: each row of ``docs`` as often as the mix takes it, columns unchanged."""
-    mixed = mix_sources(docs, **options).where("mix.times > 0")
-    return mixed.withColumn("mix", F.explode(F.sequence(F.lit(1), F.col("mix.times")))).drop("mix")
+    taken = mix_sources(docs, **options).where("times > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), "times"))).select("row.*")
 
 
 def document_mix(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its size, its source's size and target, and the words the mix takes of it."""
     docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    mixed = mix_sources(docs).select("doc_id", "mix.*")
-    return mixed.withColumn("taken", F.col("size") * F.col("times")).drop("times")
+    taken = (F.col("size") * F.col("times")).alias("taken")
+    return mix_sources(docs).select("row.doc_id", "size", "source_size", "target", taken)

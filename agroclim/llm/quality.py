@@ -77,9 +77,12 @@ def repeated_words(found: Column) -> Column:
     return F.when(F.size(found) > WINDOW_WORDS, covered).otherwise(F.lit(0).cast("long"))
 
 
-def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
-    """``docs`` with a struct column ``quality`` of each text's counts and shares (all 0 for NULL)."""
-    text = F.coalesce(F.col(text_column), F.lit(""))
+def statistics_of(text: Column) -> Column:
+    """Generator of one struct with the text's counts and shares (all 0 for NULL).
+
+    As a generator it is never merged into what reads it, so it is computed once.
+    """
+    text = F.coalesce(text, F.lit(""))
 
     def left_of(pattern: str) -> Column:
         """Characters of the text that remain without those matching ``pattern``."""
@@ -110,9 +113,12 @@ def with_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
             share(s["n_repeat_words"], s["n_words"]).alias("repeat_share"),
         )
 
-    # A generator is never merged into what reads it, so the statistics are computed once.
-    rows = F.transform(F.array(words(text)), lambda found: let(statistics(found), named))
-    return docs.select("*", F.explode(rows).alias("quality"))
+    return F.explode(F.transform(F.array(words(text)), lambda found: let(statistics(found), named)))
+
+
+def measured(docs: DataFrame, stratum: str, id_column: str) -> DataFrame:
+    """id, stratum and ``quality``, the statistics of the text."""
+    return docs.select(id_column, stratum, statistics_of(F.col("text")).alias("quality"))
 
 
 def base_failed() -> Column:
@@ -200,9 +206,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_
     labels the lower counts.  Without labels only the base rule decides.
     """
     checkpoint_root(docs.sparkSession)
-    measured = with_statistics(docs.select(id_column, stratum, "text")).drop("text").checkpoint()
-    cutoffs = fit_cutoffs(measured, labels, stratum, id_column)
-    return measured.select(
+    statistics = measured(docs, stratum, id_column).checkpoint()
+    cutoffs = fit_cutoffs(statistics, labels, stratum, id_column)
+    return statistics.select(
         id_column,
         *[F.col("quality")[c].alias(c) for c in STATISTICS],
         base_failed().alias("base_failed"),
@@ -211,10 +217,10 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_column: str = "doc_id") -> DataFrame:
-    """The rows of ``docs`` that the rules accept, columns unchanged."""
-    measured = with_statistics(docs.select(id_column, stratum, "text"))
-    cutoffs = fit_cutoffs(measured, labels, stratum, id_column)
-    return with_statistics(docs).where(accepted(cutoffs, stratum)).select(*docs.columns)
+    """The rows of ``docs`` that the rules accept, columns unchanged; cases as in :func:`judge_quality`."""
+    cutoffs = fit_cutoffs(measured(docs, stratum, id_column), labels, stratum, id_column)
+    rows = docs.select(F.struct("*").alias("row"), F.col(stratum), statistics_of(F.col("text")).alias("quality"))
+    return rows.where(accepted(cutoffs, stratum)).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
