@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,11 +32,11 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Words compiled into the lexicon; others are merged when they occur.
 LEXICON_WORDS = 50_000
 # Entries that a task remembers or counts before it starts afresh.
-CACHE_ENTRIES = 400_000
+CACHE_ENTRIES = 120_000
 # Bytes of text or ids handed back to Spark at a time.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 # Longest piece of a text that is looked at at once, in characters.
-SLICE_CHARS = 1 << 20
+SLICE_CHARS = 1 << 19
 # Characters outside the scripts in which Python and the library surely normalise alike.
 _UNCOMMON = re.compile(r"[^\u0000-\u0557\u2010-\u2069\u20a0-\u20bf\u3000-\u9fff]")
 
@@ -283,7 +284,7 @@ def encode_texts(
 
 def parts_of(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:
     """``batch`` in parts whose ``column`` holds a few MB, or a single row."""
-    sizes = np.cumsum([0 if v.as_py() is None else len(v.as_py()) for v in batch[column]]) // BATCH_BYTES
+    sizes = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64) // BATCH_BYTES
     edges = [0, *(np.nonzero(np.diff(sizes))[0] + 1), len(sizes)]
     for start, end in zip(edges, edges[1:]):
         yield batch.slice(start, end - start)

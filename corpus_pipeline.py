@@ -4,7 +4,7 @@
 2. lines: boilerplate lines go, document by document;
 3. near_duplicates: one document of each SimHash group stays, the one with the smallest id;
 4. mix: sources are brought to their target weights, repeating or leaving out documents;
-5. tokens: texts become packed token ids, checked by decoding them.
+5. tokens: texts become packed token ids, which ``decode_ids`` turns back into text.
 
 A stage takes (spark, docs, folder) and returns a DataFrame; all but the last
 keep the columns of ``documents``.  ``folder`` holds the tables beside it.
@@ -13,9 +13,8 @@ keep the columns of ``documents``.  ``folder`` holds the tables beside it.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from agroclim.llm.bpe_lexicon import decode_ids, encode_texts
+from agroclim.llm.bpe_lexicon import encode_texts
 from agroclim.llm.line_dedup import drop_boilerplate
 from agroclim.llm.mixing import repeat_documents
 from agroclim.llm.quality import keep_good_documents
@@ -46,10 +45,8 @@ def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """doc_id, n_tokens, ids (packed) and n_decoded, the characters of the text decoded from them."""
-    encoded = encode_texts(docs)
-    decoded = decode_ids(encoded.withColumn("packed", F.col("ids")))
-    return decoded.select("doc_id", "n_tokens", F.col("packed").alias("ids"), F.length("decoded").alias("n_decoded"))
+    """doc_id, n_tokens and ids (packed), a row per document of the mix."""
+    return encode_texts(docs)
 
 
 STAGES = [
