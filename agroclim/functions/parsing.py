@@ -13,11 +13,11 @@ from pyspark.sql import functions as F
 MISSING_CODE = -9999
 
 # A number as delivered: optional sign, digits, optional fraction.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 # The same, capturing the integer part, which is what gets stored (truncation toward zero).
-INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(?:\.[0-9]+)?$"
+INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(?:\.[0-9]+)?\z"
 # A day as delivered in station files (year 0000 is not a calendar year).
-DAY_PATTERN = r"^(?!0000)[0-9]{8}$"
+DAY_PATTERN = r"^(?!0000)[0-9]{8}\z"
 DAY_FORMAT = "yyyyMMdd"
 
 
@@ -25,6 +25,11 @@ def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def plain_path(uri) -> Column:
+    """A scanned file's path with its percent-encoding undone (``C3%20(1).txt`` is ``C3 (1).txt``)."""
+    return F.url_decode(F.replace(_col(uri), F.lit("+"), F.lit("%2B")))
+
+
 def base_name(path) -> Column:
     """File name of a path: the text after its last '/'."""
     return F.substring_index(_col(path), "/", -1)

@@ -10,26 +10,22 @@ from agroclim.session import checkpoint_root
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row number in its low 33 bits
 
 
-def largest_id(df: DataFrame, column: str = "id", at_least: int | None = None) -> int:
-    """Largest value of ``column`` (0 for an empty table).
-
-    ``at_least`` is a hint, typically the last id handed out.  Only rows above
-    it are aggregated; the pushed-down filter lets Parquet skip every row group
-    whose statistics lie below it, so a large table is not scanned in full.
-    When no row lies above the hint (say after a delete), the whole column is
-    scanned, so any hint gives the right answer.
-    """
-    if at_least is not None:
-        above = df.where(F.col(column) > F.lit(int(at_least))).agg(F.max(column)).first()[0]
-        if above is not None:
-            return int(above)
-    value = df.agg(F.max(column)).first()[0]
-    return int(value) if value is not None else 0
+def largest_id(df: DataFrame, column: str = "id") -> int:
+    """Largest value of ``column`` (0 for an empty table)."""
+    return int(df.agg(F.max(column)).first()[0] or 0)
 
 
 def stored_largest_id(store, table: str, column: str = "id") -> int:
-    """Largest id of a store table, using the store's id marks as the hint."""
-    return largest_id(store.read(table), column, at_least=store.id_mark(table))
+    """Largest id of a store table that is stored or was reserved; new ids continue after it.
+
+    Only rows above the store's id mark are looked at, as no id up to the mark
+    is ever handed out again.
+    """
+    mark = store.id_mark(table)
+    if mark is None:
+        return largest_id(store.read(table), column)
+    above = store.read(table).where(F.col(column) > F.lit(mark)).agg(F.max(column)).first()[0]
+    return int(above) if above is not None else mark
 
 
 def with_dense_ids(df: DataFrame, after: int, column: str = "id") -> DataFrame:

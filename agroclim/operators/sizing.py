@@ -4,16 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest number of rows shipped to every executor as a broadcast side.
-BROADCAST_ROW_LIMIT = 2_000_000
+# Most bytes shipped to every executor as a broadcast side.
+BROADCAST_BYTE_LIMIT = 64 << 20
+# What a row takes besides its texts: its header and a word per column.
+_ROW_BYTES, _COLUMN_BYTES = 16, 8
 
 
-def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``row_limit`` rows, else ``df`` for a shuffle join.
+def measured_bytes(df: DataFrame) -> int:
+    """Size of ``df`` in memory, summed by each task over its own rows."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in df.schema if isinstance(f.dataType, T.StringType)]
+    row = F.lit(_ROW_BYTES + _COLUMN_BYTES * len(df.columns))
+    for text in texts:
+        row = row + text
+    return int(df.agg(F.sum(row.cast("long"))).first()[0] or 0)
 
-    The count runs one job; pass a checkpointed or cheap frame.
+
+def broadcast_if_small(df: DataFrame, byte_limit: int = BROADCAST_BYTE_LIMIT) -> DataFrame:
+    """``broadcast(df)`` when it takes at most ``byte_limit`` bytes, else ``df`` for a shuffle join.
+
+    Measuring runs one job; pass a checkpointed or cheap frame.
     """
-    if df.limit(row_limit + 1).count() <= row_limit:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if measured_bytes(df) <= byte_limit else df

@@ -19,11 +19,17 @@ def hottest_days_per_year(obs: DataFrame, top: int = 10) -> DataFrame:
     used = obs.where(F.col("date").isNotNull() & F.col("max_temp").isNotNull()).select(
         year_of("date").alias("year"), "id", "station_code", "date", "max_temp"
     )
-    order = Window.partitionBy("year").orderBy(F.desc("max_temp"))
-    return (
-        used.withColumn("rank", F.rank().over(order))
+    # Ranks follow from how many readings each distinct temperature has; ties never meet in one task.
+    hotter = Window.partitionBy("year").orderBy(F.desc("max_temp")).rowsBetween(Window.unboundedPreceding, -1)
+    ranks = (
+        used.groupBy("year", "max_temp")
+        .agg(F.count(F.lit(1)).alias("readings"))
+        .withColumn("rank", (F.coalesce(F.sum("readings").over(hotter), F.lit(0)) + 1).cast("long"))
         .where(F.col("rank") <= top)
-        .select("year", F.col("rank").cast("int").alias("rank"), "id", "station_code", "date", "max_temp")
+    )
+    # At most ``top`` temperatures per calendar year.
+    return used.join(F.broadcast(ranks), ["year", "max_temp"]).select(
+        "year", F.col("rank").cast("int").alias("rank"), "id", "station_code", "date", "max_temp"
     )
 
 

@@ -17,17 +17,18 @@ from agroclim.operators.timeseries import file_arrival_lag as _file_arrival_lag
 from agroclim.operators.yields import yield_revisions as _yield_revisions
 from agroclim.operators.summaries import yearly_weather_summary
 from agroclim.plans.sql_views import PARSED_STATION_LINES_SQL, PARSED_YIELD_LINES_SQL, with_views
+from agroclim.plans.pipeline import STATIONS, set_aside
 from agroclim.session import scratch_folder
 from agroclim.sources.store import TableStore
 from agroclim.sources.tables import read_table
 
 
 def _station_rows(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    return clean.parse_station_lines(read_table(spark, folder, "station_lines", spread=True), keep)
+    return clean.parse_station_lines(read_table(spark, folder, "station_lines"), keep)
 
 
 def _yield_rows(spark: SparkSession, folder: str, keep=()) -> DataFrame:
-    return clean.parse_yield_lines(read_table(spark, folder, "yield_lines", spread=True), keep)
+    return clean.parse_yield_lines(read_table(spark, folder, "yield_lines"), keep)
 
 
 def _stored_observations(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,9 +154,16 @@ STATION_KEY_CONFLICTS_SQL = with_views(
 )
 
 
-def quarantine_bad_station_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Station-file lines whose date or values cannot be read, with the reason."""
-    return clean.bad_station_lines(read_table(spark, folder, "station_lines", spread=True))
+def quarantine_bad_station_lines(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Set aside the station-file lines whose date or values cannot be read, with the reason.
+
+    They are added to the table ``station_line_quarantine`` of the store at
+    ``store_root`` (a fresh folder under the checkpoint root when omitted),
+    which is returned.
+    """
+    store = TableStore(spark, store_root or scratch_folder(spark, "store"))
+    set_aside(store, STATIONS.bad_lines_table, clean.bad_station_lines(read_table(spark, folder, "station_lines")))
+    return store.read(STATIONS.bad_lines_table)
 
 
 QUARANTINE_BAD_STATION_LINES_SQL = r"""

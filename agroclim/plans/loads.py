@@ -26,7 +26,7 @@ from agroclim.functions.calendar import year_of
 from agroclim.operators import clean, diff, summaries, yields
 from agroclim.operators.corrections import correction_preview, latest_deliveries
 from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
-from agroclim.plans.pipeline import STATIONS, LoadReport, load_dataset
+from agroclim.plans.pipeline import STATIONS, LoadReport, load_dataset, with_partition_columns
 from agroclim.plans.pipeline import YIELDS as YIELDS_DATASET
 from agroclim.plans.sql_views import (
     PARSED_STATION_LINES_SQL,
@@ -41,6 +41,7 @@ from agroclim.sources.tables import read_table
 OBSERVATIONS = "station_obs"
 YIELDS = "crop_yields"
 SUMMARY = "year_summaries"
+REFRESHES = "year_summary_refreshes"
 CONFLICTS = STATIONS.conflicts_table
 QUARANTINE = STATIONS.bad_lines_table
 
@@ -86,7 +87,7 @@ STATION_LOAD_SCHEMA = T.StructType(
 def load_station_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Load the station lines of ``folder`` into the observations table; one report row."""
     store = open_store(spark, folder, store_root, (OBSERVATIONS,))
-    r = load_observations(store, read_table(spark, folder, "station_lines", spread=True))
+    r = load_observations(store, read_table(spark, folder, "station_lines"))
     return spark.createDataFrame([(r.offered, r.new_rows, r.conflicts, r.loaded, r.status)], STATION_LOAD_SCHEMA)
 
 
@@ -107,7 +108,7 @@ YIELD_LOAD_SCHEMA = T.StructType([T.StructField("offered", T.LongType()), T.Stru
 def load_yield_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Load the yield lines of ``folder`` into the yield table; one report row."""
     store = open_store(spark, folder, store_root, (YIELDS,))
-    r = load_yields(store, read_table(spark, folder, "yield_lines", spread=True))
+    r = load_yields(store, read_table(spark, folder, "yield_lines"))
     return spark.createDataFrame([(r.offered, r.loaded)], YIELD_LOAD_SCHEMA)
 
 
@@ -123,7 +124,8 @@ class SummaryRefresh:
 
 def upsert_counts(fresh: DataFrame, stored: DataFrame) -> DataFrame:
     """Fresh summary rows flagged ``matched`` when the stored summary has their year (NULL matches NULL)."""
-    stored_years = stored.select(F.col("year").alias("_y"), F.col("id").alias("_id"))
+    # A year stored more than once counts once and keeps its smallest id.
+    stored_years = stored.groupBy(F.col("year").alias("_y")).agg(F.min("id").alias("_id"))
     return fresh.join(stored_years, fresh["year"].eqNullSafe(stored_years["_y"]), "left").select(
         *fresh.columns, F.col("_id").alias("stored_id"), F.col("_id").isNotNull().alias("matched")
     )
@@ -134,7 +136,8 @@ def refresh_summary(store: TableStore) -> SummaryRefresh:
 
     Matched years (NULL year included) take the fresh values -- a fresh NULL
     replaces an old value -- and keep their id; new years get fresh ids; years
-    without fresh rows stay.  With no observations nothing is written.
+    without fresh rows stay.  The years added and updated are recorded in the
+    table ``year_summary_refreshes``.  With no observations nothing is written.
     """
     obs = store.read(OBSERVATIONS)
     if obs.isEmpty():
@@ -142,12 +145,14 @@ def refresh_summary(store: TableStore) -> SummaryRefresh:
     stored = store.read(SUMMARY)
     # One row per calendar year: small by construction, so it is checkpointed and reused.
     fresh = upsert_counts(summaries.yearly_weather_summary(obs), stored).checkpoint(eager=True)
-    counts = fresh.agg(F.count_if(~F.col("matched")).alias("adds"), F.count_if("matched").alias("updates")).first()
+    counts_frame = fresh.agg(F.count_if(~F.col("matched")).alias("adds"), F.count_if("matched").alias("updates"))
+    counts = counts_frame.first()
     kept = stored.join(fresh, stored["year"].eqNullSafe(fresh["year"]), "left_anti").select(*schemas.STORED_SUMMARY_COLUMNS)
     updated = fresh.where("matched").select(F.col("stored_id").alias("id"), *schemas.SUMMARY_COLUMNS)
     added = with_dense_ids(fresh.where(~F.col("matched")).select(*schemas.SUMMARY_COLUMNS), largest_id(stored))
     table = kept.unionByName(updated).unionByName(added.select(*schemas.STORED_SUMMARY_COLUMNS))
     store.replace(SUMMARY, table)
+    store.append(REFRESHES, counts_frame.withColumn("refreshed_at", F.current_timestamp()))
     return SummaryRefresh(int(counts["adds"]), int(counts["updates"]), True)
 
 
@@ -202,7 +207,7 @@ def load_all_sources(spark: SparkSession, folder: str, store_root: str | None =
     """The load command: station files, then yield files; one report row per dataset."""
     store = open_store(spark, folder, store_root, (OBSERVATIONS, YIELDS))
     station, yl = load_all(
-        store, read_table(spark, folder, "station_lines", spread=True), read_table(spark, folder, "yield_lines", spread=True)
+        store, read_table(spark, folder, "station_lines"), read_table(spark, folder, "yield_lines")
     )
     rows = [("observations", station.offered, station.new_rows, station.loaded, station.status)]
     if yl is None:
@@ -240,7 +245,7 @@ def full_refresh(spark: SparkSession, folder: str, store_root: str | None = None
     """Entry point: load station and yield files, then refresh the yearly summary; one row per step."""
     store = open_store(spark, folder, store_root)
     rows = run_full_refresh(
-        store, read_table(spark, folder, "station_lines", spread=True), read_table(spark, folder, "yield_lines", spread=True)
+        store, read_table(spark, folder, "station_lines"), read_table(spark, folder, "yield_lines")
     )
     return spark.createDataFrame(rows, REFRESH_REPORT_SCHEMA)
 
@@ -284,21 +289,21 @@ def upsert_observations(store: TableStore, lines: DataFrame) -> None:
         .unionByName(candidates.where(F.col("id").isNotNull()).select(*schemas.STORED_OBSERVATION_COLUMNS))
         .unionByName(numbered.select(*schemas.STORED_OBSERVATION_COLUMNS))
     )
-    store.replace(OBSERVATIONS, table)
+    store.replace(OBSERVATIONS, with_partition_columns(STATIONS, stored, table))
     parsed.unpersist()
 
 
 def upsert_station_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Apply the station files as corrections and return the observations table after the merge."""
     store = open_store(spark, folder, store_root, (OBSERVATIONS,))
-    upsert_observations(store, read_table(spark, folder, "station_lines", spread=True))
+    upsert_observations(store, read_table(spark, folder, "station_lines"))
     return store.read(OBSERVATIONS).select("station_code", "date", *schemas.MEASURES)
 
 
 def station_correction_preview(spark: SparkSession, folder: str) -> DataFrame:
     """Station-days that applying the station files as corrections would change, before it runs."""
     parsed = clean.parse_station_lines(
-        read_table(spark, folder, "station_lines", spread=True), keep=("arrived_at", "file_path", "line_no")
+        read_table(spark, folder, "station_lines"), keep=("arrived_at", "file_path", "line_no")
     )
     return correction_preview(parsed, read_table(spark, folder, "station_obs"))
 

@@ -90,19 +90,14 @@ YIELDS = Dataset(
 )
 
 
-def append_rows(store: TableStore, dataset: Dataset, stored: DataFrame, rows: DataFrame) -> None:
-    """Append stored-layout rows, following the table's partitioning when it has one.
+def with_partition_columns(dataset: Dataset, stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """``rows`` with the derived partition columns (say the year) that the stored table carries."""
+    return rows.withColumns({name: make() for name, make in dataset.partition_columns if name in stored.columns})
 
-    A table rewritten partitioned (say by year) keeps that layout: the
-    partition columns it carries are derived for the new rows, which are
-    written into their partitions.
-    """
-    derived = [(name, make) for name, make in dataset.partition_columns if name in stored.columns]
-    if not derived:
-        store.append(dataset.table, rows)
-        return
-    rows = rows.withColumns({name: make() for name, make in derived})
-    store.append(dataset.table, rows, partition_by=[name for name, _ in derived])
+
+def append_rows(store: TableStore, dataset: Dataset, stored: DataFrame, rows: DataFrame) -> None:
+    """Append stored-layout rows; in a table partitioned by year they land in their years."""
+    store.append(dataset.table, with_partition_columns(dataset, stored, rows))
 
 
 def prune_to_batch_partitions(stored: DataFrame, dataset: Dataset, batch: DataFrame) -> DataFrame:
@@ -124,6 +119,13 @@ def prune_to_batch_partitions(stored: DataFrame, dataset: Dataset, batch: DataFr
     return stored
 
 
+def set_aside(store: TableStore, table: str, bad_lines: DataFrame) -> None:
+    """Add lines to a review table, each once; lines of earlier deliveries stay in it."""
+    if store.exists(table):
+        bad_lines = diff.rows_not_stored(bad_lines, store.read(table), bad_lines.columns)
+    store.append(table, bad_lines)
+
+
 def key_versions(compared: DataFrame, key: list[str]) -> DataFrame:
     """Per key with no NULL part: distinct rows, new rows, and whether it is stored."""
     not_null = None
@@ -152,7 +154,7 @@ def load_dataset(store: TableStore, dataset: Dataset, lines: DataFrame) -> LoadR
     if dataset.judge is not None and dataset.bad_lines_table:
         # One parse serves both the quarantine and the load.
         judged = dataset.judge(lines).persist(StorageLevel.MEMORY_AND_DISK)
-        store.replace(dataset.bad_lines_table, clean.bad_lines_of(judged))
+        set_aside(store, dataset.bad_lines_table, clean.bad_lines_of(judged))
         parsed = judged.select(*columns)
     else:
         parsed = dataset.clean(lines)

@@ -17,10 +17,12 @@ Older snapshots are kept as history.
 One writer per table at a time; on object stores the listing must be
 consistent for the switch to be seen at once.
 
+A partitioned table stays partitioned: replacements and appends follow the
+folders of the current snapshot unless told otherwise.
+
 A table may also carry id marks: empty files ``<table>/_id_marks/<n>``
-recording that ids up to ``n`` were handed out.  They are only hints for
-finding the largest id quickly (see :func:`agroclim.operators.ids.largest_id`);
-any mark value gives the right answer.
+recording that ids up to ``n`` were handed out.  They are never handed out
+again, so a batch can reserve its ids before it is published.
 """
 
 from __future__ import annotations
@@ -78,8 +80,20 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(path)
 
+    def partition_columns(self, name: str) -> list[str]:
+        """Columns that the current snapshot's folders are named for, outermost first."""
+        columns: list[str] = []
+        path = self.current_path(name)
+        while path:
+            inner = [s.getPath() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory() and "=" in s.getPath().getName()]
+            columns += [p.getName().partition("=")[0] for p in inner[:1]]
+            path = inner[0].toString() if inner else None
+        return columns
+
     def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
         """Write ``df`` as the table's next snapshot; it becomes current once complete."""
+        if partition_by is None:
+            partition_by = self.partition_columns(name)
         versions = self.versions(name)
         # Skip past any incomplete snapshot folder left by a failed attempt.
         folder = self._Path(self.table_folder(name))
@@ -96,11 +110,12 @@ class TableStore:
         writer.parquet(path)
         return path
 
-    def append(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Add rows to the current snapshot (creating the table when it has none)."""
+    def append(self, name: str, df: DataFrame) -> str:
+        """Add rows to the current snapshot, in its layout (creating the table when it has none)."""
         path = self.current_path(name)
         if path is None:
-            return self.replace(name, df, partition_by)
+            return self.replace(name, df)
+        partition_by = self.partition_columns(name)
         writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)

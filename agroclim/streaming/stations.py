@@ -7,8 +7,8 @@ against the observations already held.  Exactly-once across restarts:
    quarantined lines are written to ``batch_id=<n>`` folders, replaced
    whole on a retry, and computed only while that folder is incomplete --
    so a retry never re-judges rows it had already added;
-2. the added rows are then published to the observations table, skipping
-   ids already there;
+2. their ids are reserved first, so no other load can take them; the rows are
+   then published to the observations table, skipping ids already there;
 3. optionally the yearly summary's running sums are advanced from the
    previous batch's sums and written for this batch, then the summary
    table is replaced.
@@ -28,13 +28,12 @@ from agroclim import schemas
 from agroclim.functions.calendar import year_of
 from agroclim.operators import clean
 from agroclim.operators.arrivals import apply_arrivals
-from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
+from agroclim.operators.ids import stored_largest_id, with_dense_ids
 from agroclim.plans.pipeline import STATIONS, append_rows, prune_to_batch_partitions
 from agroclim.plans.sql_views import PARSED_STATION_LINES_SQL, with_views
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
-from agroclim.sources.tables import spread_small_scan
-from agroclim.streaming.common import BatchFolders, line_stream, run_to_end
+from agroclim.streaming.common import BatchFolders, line_stream, not_published, run_to_end
 
 OBSERVATIONS = "station_obs"
 LIVE_SUMMARY = "year_summaries_live"
@@ -88,22 +87,22 @@ class StationIngest:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not self.out.complete(ADDED, batch_id):
-            parsed = clean.parse_station_lines(spread_small_scan(batch), keep=("arrived_at", "file_path", "line_no"))
+            parsed = clean.parse_station_lines(batch, keep=("arrived_at", "file_path", "line_no"))
             parsed = parsed.persist(StorageLevel.MEMORY_AND_DISK)
             held = prune_to_batch_partitions(self.store.read(OBSERVATIONS), STATIONS, parsed)
             outcome = apply_arrivals(held, parsed, keep=True)
             after = stored_largest_id(self.store, OBSERVATIONS)
             numbered = with_dense_ids(outcome.added, after).select(*schemas.STORED_OBSERVATION_COLUMNS)
+            self.store.note_id_mark(OBSERVATIONS, after + numbered.count())
             self.out.write(QUARANTINED, batch_id, outcome.quarantined)
             self.out.write(ADDED, batch_id, numbered)
             outcome.release()
             parsed.unpersist()
         added = self.out.read(ADDED, batch_id)
         held = self.store.read(OBSERVATIONS)
-        fresh = added.join(held.select("id"), "id", "left_anti")
+        fresh = not_published(added, held)
         if not fresh.isEmpty():
             append_rows(self.store, STATIONS, held, fresh)
-            self.store.note_id_mark(OBSERVATIONS, largest_id(added))
         if self.maintain_summary:
             self._advance_summary(batch_id, added)
 

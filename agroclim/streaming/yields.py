@@ -12,12 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agroclim import schemas
 from agroclim.operators import clean, diff
-from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
+from agroclim.operators.ids import stored_largest_id, with_dense_ids
 from agroclim.plans.ingest import NEW_YIELDS_SQL
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
-from agroclim.sources.tables import spread_small_scan
-from agroclim.streaming.common import BatchFolders, line_stream, run_to_end
+from agroclim.streaming.common import BatchFolders, line_stream, not_published, run_to_end
 
 YIELDS = "crop_yields"
 ADDED = "yield_stream_added"
@@ -35,15 +34,16 @@ class YieldIngest:
         checkpoint_root(self.spark)
         if not self.out.complete(ADDED, batch_id):
             held = self.store.read(YIELDS)
-            rows = clean.parse_yield_lines(spread_small_scan(batch))
+            rows = clean.parse_yield_lines(batch)
             new = diff.rows_not_stored(rows, held, schemas.YIELD_COLUMNS)
             after = stored_largest_id(self.store, YIELDS)
-            self.out.write(ADDED, batch_id, with_dense_ids(new, after).select(*schemas.STORED_YIELD_COLUMNS))
+            numbered = with_dense_ids(new, after).select(*schemas.STORED_YIELD_COLUMNS)
+            self.store.note_id_mark(YIELDS, after + numbered.count())  # no other load can take these ids
+            self.out.write(ADDED, batch_id, numbered)
         added = self.out.read(ADDED, batch_id)
-        fresh = added.join(self.store.read(YIELDS).select("id"), "id", "left_anti")
+        fresh = not_published(added, self.store.read(YIELDS))
         if not fresh.isEmpty():
             self.store.append(YIELDS, fresh)
-            self.store.note_id_mark(YIELDS, largest_id(added))
 
     def added_rows(self) -> DataFrame:
         """Every row the stream has added so far, with its id."""

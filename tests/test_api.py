@@ -4,7 +4,6 @@ import datetime as dt
 import json
 
 import pytest
-from pyspark.sql import functions as F
 
 from agroclim import schemas
 from agroclim.operators import paging
@@ -119,4 +118,10 @@ def test_request_answers_agree_with_direct_counts(spark, odd_dir):
             assert a.status == "bad_page" and a.page_rows is None
         else:
             assert a.page_rows == max(0, min(40, expected - (p - 1) * 40))
-    assert F is not None
+
+
+def test_page_far_past_the_end_is_empty(spark, small_dir):
+    from agroclim.plans import api
+
+    assert api.observations_page(spark, small_dir, page=60_000_000).count() == 0
+    assert api.summary_page(spark, small_dir, page=2_000_000_000).count() == 0

@@ -218,7 +218,7 @@ def test_generic_update_and_delete_see_old_values(spark, scratch):
     assert [r[0] for r in observations(store)] == [2]
 
 
-def test_id_marks_are_hints_only(spark, scratch):
+def test_marked_ids_are_never_handed_out_again(spark, scratch):
     store = new_store(spark, scratch, obs_rows=[(1, "A1", D(2000, 1, 1), 1, 1, 1), (9, "A1", D(2000, 1, 2), 1, 1, 1)])
     from agroclim.operators.ids import stored_largest_id
 
@@ -226,11 +226,11 @@ def test_id_marks_are_hints_only(spark, scratch):
     assert stored_largest_id(store, "station_obs") == 9
     store.note_id_mark("station_obs", 5)  # stale, below the real largest id
     assert stored_largest_id(store, "station_obs") == 9
-    store.note_id_mark("station_obs", 50)  # above every stored id, as after a delete
-    assert stored_largest_id(store, "station_obs") == 9
+    store.note_id_mark("station_obs", 50)  # reserved by a batch that is not published yet
+    assert stored_largest_id(store, "station_obs") == 50
     loads.load_observations(store, lines_df(spark, [("wx_data/B2.txt", "20000101\t1\t2\t3")]))
-    assert store.id_mark("station_obs") == 50
-    assert [r[0] for r in observations(store)] == [1, 9, 10]
+    assert store.id_mark("station_obs") == 51
+    assert [r[0] for r in observations(store)] == [1, 9, 51]
 
 
 def test_load_after_partitioning_keeps_the_year_layout(spark, scratch):
@@ -278,3 +278,38 @@ def test_full_refresh_twice(spark, scratch):
     ]
     refused = loads.run_full_refresh(store, lines_df(spark, [("wx_data/A1.txt", "20000101\t1\t1\t1")]), crops)
     assert [r[1] for r in refused] == ["refused", "skipped", "skipped"]
+
+
+def test_every_maintenance_job_keeps_the_year_layout(spark, scratch):
+    later = [("wx_data/C3.txt", "20030101\t1\t2\t3"), ("wx_data/C3.txt", "20000101\t1\t2\t3")]
+    jobs = [loads.blank_inverted, loads.delete_empty, lambda s: loads.upsert_observations(s, lines_df(spark, FIRST[2:]))]
+    for number, job in enumerate(jobs):
+        store = new_store(spark, f"{scratch}/{number}", obs_rows=[(1, "A1", D(1999, 5, 5), 1, 2, 1), (2, "A1", D(2001, 5, 5), 3, 2, 1)])
+        loads.partition_by_year(store)
+        job(store)
+        held = {r[1:3] for r in observations(store)}
+        assert store.partition_columns("station_obs") == ["year"]
+        assert loads.load_observations(store, lines_df(spark, later)).loaded == 2
+        assert {r[1:3] for r in observations(store)} == held | {("C3", D(2003, 1, 1)), ("C3", D(2000, 1, 1))}
+        assert loads.load_observations(store, lines_df(spark, later)).loaded == 0
+
+
+def test_a_year_stored_twice_is_one_year(spark, scratch):
+    store = new_store(spark, scratch, obs_rows=[(1, "A1", None, 100, 50, 10), (2, "A1", D(2000, 5, 5), 100, 50, 10)])
+    schema = "id bigint, year int, avg_max_temp double, avg_min_temp double, total_precipitation double"
+    store.replace("year_summaries", spark.createDataFrame([(4, None, 1.0, 1.0, 1.0), (3, None, 2.0, 2.0, 2.0)], schema))
+    refreshed = loads.refresh_summary(store)
+    assert (refreshed.adds, refreshed.updates) == (1, 1)
+    rows = sorted((r["id"], r["year"], r["avg_max_temp"]) for r in store.read("year_summaries").collect())
+    assert rows == [(3, None, 10.0), (5, 2000, 10.0)]
+    assert [(r["adds"], r["updates"]) for r in store.read(loads.REFRESHES).collect()] == [(1, 1)]
+
+
+def test_earlier_bad_lines_stay_in_quarantine(spark, scratch):
+    store = new_store(spark, scratch)
+    for _ in range(2):
+        loads.load_observations(store, lines_df(spark, [("wx_data/A1.txt", "20000101\t30\r\t2\t3")]))
+    loads.load_observations(store, lines_df(spark, [("wx_data/B2.txt", "nonsense")]))
+    rows = store.read("station_line_quarantine").collect()
+    assert sorted((r["file_path"], r["reason"]) for r in rows) == [("wx_data/A1.txt", "bad_value"), ("wx_data/B2.txt", "bad_date")]
+    assert observations(store)[0][3] is None

@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from agroclim import schemas
 from agroclim.operators import clean
@@ -96,4 +95,3 @@ def test_no_python_in_cleaning_plan(spark):
     df = clean.parse_station_lines(lines_df(spark, [("wx_data/A1.txt", "20000101\t1\t2\t3")]))
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
-    assert F is not None

@@ -40,7 +40,7 @@ def test_no_python_and_no_unbounded_join(spark, small_dir, name, job):
         assert op not in plan, f"{name} plans {op}"
 
 
-@pytest.mark.parametrize("job", [weather.hottest_days_per_year, weather.wettest_stations_per_year, api.popular_stations])
+@pytest.mark.parametrize("job", [weather.wettest_stations_per_year, api.popular_stations])
 def test_rankings_limit_each_group_before_the_shuffle(spark, small_dir, job):
     assert "WindowGroupLimit" in executed_plan(job(spark, small_dir))
 
@@ -63,3 +63,11 @@ def test_load_prunes_the_stored_side_with_a_broadcast(spark, small_dir):
     touched.count()
     plan = executed_plan(touched)
     assert "BroadcastHashJoin" in plan and "LeftSemi" in plan
+
+
+def test_hottest_days_rank_temperatures_not_readings(spark, small_dir):
+    """Only counts per year and temperature are shuffled; the readings meet the ranks where they are scanned."""
+    plan = executed_plan(weather.hottest_days_per_year(spark, small_dir))
+    shuffled = [part.lstrip("+- \n:") for part in plan.split("Exchange hashpartitioning")[1:]]
+    assert shuffled and all("partial_count" in part or "partial_sum" in part or "HashAggregate" in part for part in shuffled)
+    assert "BroadcastHashJoin" in plan

@@ -5,7 +5,6 @@ import os
 
 from pyspark.sql import functions as F
 
-from agroclim import schemas
 from agroclim.operators import clean
 from agroclim.sources import files, jdbc
 from agroclim.sources.store import TableStore
@@ -82,7 +81,6 @@ def test_jdbc_round_trip_with_parallel_read(spark):
     back = jdbc.read_jdbc_table(spark, url, "obs", partition_column="id", lower_bound=1, upper_bound=40, num_partitions=4)
     assert back.rdd.getNumPartitions() == 4
     assert sorted(tuple(r) for r in back.collect()) == sorted(rows)
-    assert schemas is not None
 
 
 def test_command_line_runs_a_job(spark, small_dir, tmp_path):
@@ -94,26 +92,25 @@ def test_command_line_runs_a_job(spark, small_dir, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(out).collect()] == [(38, 1)]
 
 
-def test_spread_only_small_scans(spark):
-    from agroclim.sources.tables import spread_small_scan
-
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(100).coalesce(1)
-    assert spread_small_scan(one).rdd.getNumPartitions() == cores
-    many = spark.range(0, 100, 1, cores * 2)
-    assert spread_small_scan(many) is many
-
-
-def test_broadcast_only_when_counted_small(spark):
+def test_broadcast_only_when_measured_small(spark):
     from agroclim.operators.sizing import broadcast_if_small
 
     keys = spark.range(10).withColumnRenamed("id", "k")
     big = spark.range(1000).withColumnRenamed("id", "k")
-    hinted = big.join(broadcast_if_small(keys, row_limit=100), "k", "left_semi")
+    hinted = big.join(broadcast_if_small(keys, byte_limit=1000), "k", "left_semi")
     assert "BroadcastHashJoin" in hinted._jdf.queryExecution().executedPlan().toString()
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        plain = big.join(broadcast_if_small(keys, row_limit=5), "k", "left_semi")
+        plain = big.join(broadcast_if_small(keys, byte_limit=100), "k", "left_semi")
         assert "BroadcastHashJoin" not in plain._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_file_names_are_read_as_delivered(spark, tmp_path):
+    from agroclim.operators import clean
+    from agroclim.sources import files
+
+    (tmp_path / "C3 (1)+é%.txt").write_text("20000101\t1\t2\t3\n")
+    rows = clean.parse_station_lines(files.read_lines_from_files(spark, str(tmp_path))).collect()
+    assert [r["station_code"] for r in rows] == ["C3 (1)+é%"]

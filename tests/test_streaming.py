@@ -149,3 +149,30 @@ def test_half_written_attempt_is_ignored(spark, small_dir, tmp_path):
     ingest(lines, 0)
     assert ingest.out.complete(station_stream.ADDED, 0)
     assert ingest.added_rows().where("id = 999").count() == 0
+
+
+def test_ids_of_an_unpublished_batch_are_not_taken(spark, tmp_path, monkeypatch):
+    """A batch stops before publishing, another load runs, and the batch is retried."""
+    from agroclim import schemas
+    from agroclim.plans import loads
+
+    lines = spark.createDataFrame(
+        [("wx_data/A1.txt", 1, "20000101\t1\t2\t3", None), ("wx_data/A1.txt", 2, "20000102\t1\t2\t3", None)], schemas.LINE
+    ).selectExpr("file_path", "line_no", "line", "timestamp'2021-01-01' AS arrived_at")
+    other = lines.selectExpr("'wx_data/B2.txt' AS file_path", "line_no", "line", "arrived_at")
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.replace("station_obs", spark.createDataFrame([], schemas.STORED_OBSERVATION))
+    ingest = station_stream.StationIngest(store, str(tmp_path / "out"), maintain_summary=False)
+
+    def stop(*_):
+        raise RuntimeError("stopped before publishing")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(station_stream, "append_rows", stop)
+        with pytest.raises(RuntimeError):
+            ingest(lines, 0)
+    assert loads.load_observations(store, other).loaded == 2
+    ingest(lines, 0)
+    rows = store.read("station_obs").collect()
+    assert sorted(r["station_code"] for r in rows) == ["A1", "A1", "B2", "B2"]
+    assert len({r["id"] for r in rows}) == 4
