@@ -32,13 +32,15 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Words compiled into the lexicon; others are merged when they occur.
 LEXICON_WORDS = 50_000
 # Entries that a task remembers or counts before it starts afresh.
-CACHE_ENTRIES = 120_000
+CACHE_ENTRIES = 200_000
 # Bytes of text or ids handed back to Spark at a time.
 BATCH_BYTES = 4 << 20
 # Longest piece of a text that is looked at at once, in characters.
 SLICE_CHARS = 1 << 19
 # Characters outside the scripts in which Python and the library surely normalise alike.
 _UNCOMMON = re.compile(r"[^\u0000-\u0557\u2010-\u2069\u20a0-\u20bf\u3000-\u9fff]")
+# How the tokenizer splits lower-case ASCII.
+_ASCII_WORDS = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+").findall
 
 
 class Lexicon:
@@ -51,7 +53,8 @@ class Lexicon:
         edges, words = int(data[0]), int(data[1])
         cuts = np.cumsum([2, edges, edges, edges, words + 1])
         self.keys, self.targets, self.outputs, self.starts = (data[a:b] for a, b in zip(cuts, cuts[1:]))
-        self.ids = data[cuts[-1] :]
+        # Ids as they are handed out: packed, cut at four times these starts.
+        self.packed, self.starts = data[cuts[-1] :].astype("<u4").tobytes(), (4 * self.starts).tolist()
 
     @staticmethod
     def compile(entries: dict[str, list[int]]) -> np.ndarray:
@@ -110,7 +113,8 @@ class Lexicon:
             state[open_words] = self.targets[edge]
             at[open_words] += 1
             open_words = open_words[byte != 0]
-        return [None if r < 0 else self.ids[self.starts[r] : self.starts[r + 1]].astype("<u4").tobytes() for r in row]
+        packed, starts = self.packed, self.starts
+        return [None if r < 0 else packed[starts[r] : starts[r + 1]] for r in row.tolist()]
 
 
 def _renumbered(state: int, root: int) -> int:
@@ -160,6 +164,9 @@ class WordEncoder:
         return found
 
     def words(self, chunk: str) -> list[str]:
+        """The chunk's words in the vocabulary's byte characters, which printable ASCII is already in."""
+        if chunk.isascii() and chunk.isprintable():
+            return _ASCII_WORDS(chunk)
         return [word for word, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(chunk)]
 
     def learn(self, chunks: set[str]) -> None:
@@ -170,7 +177,7 @@ class WordEncoder:
         merge = self.tokenizer.model.tokenize
         for word, packed in ids.items():
             if packed is None:
-                ids[word] = np.array([t.id for t in merge(word)], "<u4").tobytes()
+                ids[word] = b"".join([t.id.to_bytes(4, "little") for t in merge(word)])
         self.known.update((chunk, b"".join([ids[word] for word in found])) for chunk, found in split.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
