@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclim import schemas
@@ -57,3 +57,32 @@ def correction_preview(parsed: DataFrame, stored: DataFrame) -> DataFrame:
         "line_no",
         "arrived_at",
     ).where(F.col("status").isNotNull())
+
+
+def reading_versions(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """Every version of each station-day's reading, with the time from which and until which it held.
+
+    A history starts with the stored row, whose ``valid_from`` is NULL, and
+    goes on with one reading per arrival time, the one with the greatest file
+    path and line.  Only a reading that differs from the one before opens a
+    version, so repeated deliveries add nothing.  Repeats are reduced before
+    the shuffle; a window sees one station-day.
+    """
+    reading = F.struct(*MEASURES)
+    delivered = parsed.where(F.col("date").isNotNull()).groupBy(*OBSERVATION_KEY, "arrived_at").agg(
+        F.max_by(reading, F.struct("file_path", "line_no")).alias("reading")
+    )
+    first = stored.where(F.col("date").isNotNull()).groupBy(*OBSERVATION_KEY).agg(F.max_by(reading, "id").alias("reading"))
+    in_time = Window.partitionBy(*OBSERVATION_KEY).orderBy(F.col("arrived_at").asc_nulls_first())
+    opened = (
+        delivered.unionByName(first, allowMissingColumns=True)
+        .withColumn("_before", F.lag("reading").over(in_time))
+        .where(~F.col("reading").eqNullSafe(F.col("_before")))
+    )
+    return opened.select(
+        *OBSERVATION_KEY,
+        F.row_number().over(in_time).alias("version"),
+        F.col("arrived_at").alias("valid_from"),
+        F.lead("arrived_at").over(in_time).alias("valid_to"),
+        "reading.*",
+    )

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from agroclim.functions.calendar import year_of
+from agroclim.functions.calendar import month_of, year_of
 
 
 def hottest_days_per_year(obs: DataFrame, top: int = 10) -> DataFrame:
@@ -156,3 +156,85 @@ def duplicate_line_report(parsed: DataFrame) -> DataFrame:
         (F.col("lines") - F.col("distinct_rows")).alias("repeated"),
         "conflicting_days",
     )
+
+
+def filled_daily_series(obs: DataFrame, max_gap: int = 7) -> DataFrame:
+    """Per station, every day from its first to its last, with short temperature gaps filled.
+
+    Of several readings for a day the one with the greatest id counts.  A run
+    of at most ``max_gap`` days without a temperature gets the values on the
+    straight line between the reported days on both sides; longer runs and
+    runs at either end stay NULL.  Precipitation is never filled.  NULL is a
+    station of its own.  Windows see one row per station and calendar day.
+    """
+    measures = ["max_temp", "min_temp", "precipitation"]
+    latest = _daily(obs, F.max_by(F.struct(*measures), "id").alias("_m"))
+    forward = Window.partitionBy("station_code").orderBy("date")
+    backward = Window.partitionBy("station_code").orderBy(F.desc("date"))
+    last_missing = F.coalesce(F.date_sub(F.lead("date").over(forward), 1), F.col("date"))
+    days = latest.withColumn("_last", last_missing).select(
+        "station_code", "_m", F.col("date").alias("_stored"), F.explode(F.sequence("date", "_last")).alias("date")
+    )
+    days = days.select("station_code", "date", *[F.when(F.col("date") == F.col("_stored"), F.col("_m")[m]).alias(m) for m in measures])
+
+    def reported(measure: str, side):
+        """The nearest day with a value, this one included, as (date, value)."""
+        return F.last(F.when(F.col(measure).isNotNull(), F.struct("date", measure)), ignorenulls=True).over(
+            side.rowsBetween(Window.unboundedPreceding, 0)
+        )
+
+    temperatures = measures[:2]
+    around = days.select(
+        "*", *[reported(m, forward).alias(f"_{m}_before") for m in temperatures]
+    ).select("*", *[reported(m, backward).alias(f"_{m}_after") for m in temperatures])
+
+    def filled(measure: str):
+        before, after = F.col(f"_{measure}_before"), F.col(f"_{measure}_after")
+        span = F.datediff(after["date"], before["date"])
+        line = before[measure] + (after[measure] - before[measure]) * F.datediff("date", before["date"]) / span
+        return F.when(F.col(measure).isNotNull(), F.col(measure).cast("double")).when(span <= max_gap + 1, line)
+
+    was_filled = F.lit(False)
+    for m in temperatures:
+        was_filled = was_filled | (F.col(m).isNull() & filled(m).isNotNull())
+    return around.select(
+        "station_code", "date", *[filled(m).alias(m) for m in temperatures], "precipitation", was_filled.alias("filled")
+    )
+
+
+DAYS_PER_DECADE = 3652.5
+
+
+def temperature_trends(obs: DataFrame) -> DataFrame:
+    """Per station, the slope of the daily maximum over time once each calendar month's own mean is taken out.
+
+    Within a month, deviations from its mean are what a covariance is made of,
+    so the slope follows from one mergeable aggregation per station and month.
+    It is NULL for a station whose readings all have one date.
+    """
+    used = obs.where(F.col("date").isNotNull() & F.col("max_temp").isNotNull()).select(
+        "station_code", "date", month_of("date").alias("month"),
+        F.datediff("date", F.lit("2000-01-01").cast("date")).cast("double").alias("day"),
+        F.col("max_temp").cast("double").alias("temperature"),
+    )
+    monthly = used.groupBy("station_code", "month").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"),
+        F.avg("day").alias("mean_day"),
+        F.regr_sxx("temperature", "day").alias("day_squares"),
+        F.regr_sxy("temperature", "day").alias("products"),
+    )
+    n, mean_day = F.col("n"), F.col("mean_day")
+    stations = monthly.groupBy("station_code").agg(
+        F.sum("n").alias("readings"),
+        F.min("first_date").alias("first_date"),
+        F.max("last_date").alias("last_date"),
+        F.sum("products").alias("products"),
+        (F.sum(F.col("day_squares") + n * mean_day * mean_day) - F.sum(n * mean_day) * F.sum(n * mean_day) / F.sum("n")).alias("squares"),
+    )
+    slope = F.col("products") / F.col("squares") / 10 * DAYS_PER_DECADE
+    return stations.select(
+        "station_code", "readings", "first_date", "last_date",
+        F.when(F.col("first_date") < F.col("last_date"), slope).alias("trend_per_decade"),
+    )

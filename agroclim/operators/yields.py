@@ -153,3 +153,65 @@ def yield_weather_regression(training: DataFrame, singular_tolerance: float = 1e
         "coef_precipitation",
         F.when(F.col("coef_max_temp").isNotNull() & (F.col("syy") != 0), 1 - sse / F.col("syy")).alias("r2"),
     )
+
+
+def forecast_yields(current: DataFrame, min_figures: int = 5) -> DataFrame:
+    """Per series of at least ``min_figures`` yearly figures, its trend's value one year after the last.
+
+    The trend is a least-squares line.  ``trend_error`` is the mean absolute
+    error of such forecasts for past years, each made from earlier figures
+    only; ``naive_error`` is that of repeating the figure before.
+    """
+    series = Window.partitionBy(*SERIES)
+    earlier = series.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    # Counting years from the series' first one keeps the sums small and exact.
+    rows = _complete(current).select(
+        *SERIES, "year", (F.col("year") - F.min("year").over(series)).cast("double").alias("x"), F.col("k_metric_tons").cast("double").alias("y")
+    )
+    tested = rows.select(
+        "*",
+        F.count("y").over(earlier).alias("known"),
+        (F.regr_intercept("y", "x").over(earlier) + F.regr_slope("y", "x").over(earlier) * F.col("x")).alias("predicted"),
+        F.lag("y").over(series.orderBy("year")).alias("before"),
+    )
+    is_test = F.col("known") >= min_figures
+    return (
+        tested.groupBy(*SERIES)
+        .agg(
+            F.count("y").alias("figures"),
+            (F.max("year") + 1).alias("forecast_year"),
+            (F.regr_intercept("y", "x") + F.regr_slope("y", "x") * (F.max("x") + 1)).alias("forecast"),
+            F.count_if(is_test).alias("tests"),
+            F.avg(F.when(is_test, F.abs(F.col("predicted") - F.col("y")))).alias("trend_error"),
+            F.avg(F.when(is_test, F.abs(F.col("before") - F.col("y")))).alias("naive_error"),
+        )
+        .where(F.col("figures") >= min_figures)
+    )
+
+
+def _clean_name(name: str):
+    """A country or crop without one trailing '.txt' and outer spaces; NULL if nothing is left."""
+    return F.nullif(F.trim(F.regexp_replace(name, r"(?i)\.txt\z", "")), F.lit(""))
+
+
+def unify_yield_series(parsed: DataFrame, stored: DataFrame) -> DataFrame:
+    """The latest figure per cleaned country, cleaned lower-case crop and year.
+
+    ``parsed`` holds parsed yield rows with arrived_at, file_path and line_no.
+    Delivered figures are later than stored ones; among themselves they go by
+    arrival, file path and line, stored ones by id.  ``spellings`` lists the
+    crop's texts before cleaning.
+    """
+    delivery = ["arrived_at", "file_path", "line_no"]
+    figures = parsed.select(*FIGURE_KEY, "k_metric_tons", F.lit(True).alias("delivered"), *delivery).unionByName(
+        stored.select(*FIGURE_KEY, "k_metric_tons", F.lit(False).alias("delivered"), "id"), allowMissingColumns=True
+    )
+    return (
+        _complete(figures)
+        .groupBy(_clean_name("country").alias("country"), F.lower(_clean_name("crop")).alias("crop"), "year")
+        .agg(
+            F.max_by("k_metric_tons", F.struct("delivered", *delivery, "id")).alias("k_metric_tons"),
+            F.count_distinct("k_metric_tons").alias("figures"),
+            F.array_sort(F.collect_set(figures["crop"])).alias("spellings"),
+        )
+    )

@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from agroclim import schemas
 from agroclim.functions.calendar import year_of
 from agroclim.operators import clean, diff, summaries, yields
-from agroclim.operators.corrections import correction_preview, latest_deliveries
+from agroclim.operators.corrections import correction_preview, latest_deliveries, reading_versions
 from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
 from agroclim.plans.pipeline import STATIONS, LoadReport, load_dataset, with_partition_columns
 from agroclim.plans.pipeline import YIELDS as YIELDS_DATASET
@@ -44,6 +44,7 @@ SUMMARY = "year_summaries"
 REFRESHES = "year_summary_refreshes"
 CONFLICTS = STATIONS.conflicts_table
 QUARANTINE = STATIONS.bad_lines_table
+HISTORY = "observation_history"
 
 _SEEDED = (OBSERVATIONS, YIELDS, SUMMARY)
 
@@ -326,6 +327,32 @@ STATION_CORRECTION_PREVIEW_SQL = with_views(
 )
 
 
+def observation_history(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
+    """Every version of each station-day's reading with the time it held, written as a table and read back."""
+    parsed = clean.parse_station_lines(
+        read_table(spark, folder, "station_lines"), keep=("arrived_at", "file_path", "line_no")
+    )
+    store = TableStore(spark, store_root or scratch_folder(spark, "store"))
+    store.replace(HISTORY, reading_versions(parsed, read_table(spark, folder, "station_obs")))
+    return store.read(HISTORY)
+
+
+OBSERVATION_HISTORY_SQL = with_views(
+    """SELECT station_code, date, CAST(row_number() OVER w AS INTEGER) AS version, arrived_at AS valid_from,
+              lead(arrived_at) OVER w AS valid_to, max_temp, min_temp, precipitation
+       FROM changed WHERE is_new WINDOW w AS (PARTITION BY station_code, date ORDER BY arrived_at NULLS FIRST)""",
+    parsed=PARSED_STATION_LINES_SQL,
+    known="""SELECT * FROM (SELECT station_code, date, arrived_at, max_temp, min_temp, precipitation FROM parsed WHERE date IS NOT NULL
+                 QUALIFY row_number() OVER (PARTITION BY station_code, date, arrived_at ORDER BY file_path DESC, line_no DESC) = 1)
+             UNION ALL
+             SELECT * FROM (SELECT station_code, date, NULL, max_temp, min_temp, precipitation FROM station_obs WHERE date IS NOT NULL
+                 QUALIFY row_number() OVER (PARTITION BY station_code, date ORDER BY id DESC) = 1)""",
+    changed="""SELECT *, row_number() OVER w = 1 OR lag(max_temp) OVER w IS DISTINCT FROM max_temp
+                     OR lag(min_temp) OVER w IS DISTINCT FROM min_temp OR lag(precipitation) OVER w IS DISTINCT FROM precipitation AS is_new
+               FROM known WINDOW w AS (PARTITION BY station_code, date ORDER BY arrived_at NULLS FIRST)""",
+)
+
+
 def delete_rows(store: TableStore, table: str, predicate) -> None:
     """Bulk delete: replace ``table`` by its rows for which ``predicate`` is not true (NULL keeps the row)."""
     rows = store.read(table)

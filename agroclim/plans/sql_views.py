@@ -37,7 +37,7 @@ FROM typed
 # Cleaned yield rows of '*.txt' files.
 PARSED_YIELD_LINES_SQL = r"""
 WITH raw AS (
-  SELECT file_path, regexp_extract(file_path, '[^/]*$') AS file_name, string_split(line, chr(9)) AS f
+  SELECT file_path, line_no, arrived_at, regexp_extract(file_path, '[^/]*$') AS file_name, string_split(line, chr(9)) AS f
   FROM yield_lines
   WHERE ends_with(regexp_extract(file_path, '[^/]*$'), '.txt') AND line <> ''
 )
@@ -47,7 +47,7 @@ SELECT CASE WHEN regexp_full_match(trim(f[1]), '[+-]?[0-9]+(\.[0-9]+)?')
             THEN TRY_CAST(regexp_extract(trim(f[2]), '^([+-]?[0-9]+)', 1) AS INTEGER) END AS k_metric_tons,
        split_part(file_name, '_', 1) AS country,
        CASE WHEN strpos(file_name, '_') > 0 THEN split_part(file_name, '_', 2) END AS crop,
-       file_path
+       file_path, line_no, arrived_at
 FROM raw
 """
 

@@ -339,3 +339,51 @@ SELECT station_code, CAST(year(date) AS INTEGER) AS year, avg(max_temp) / 10 AS
        count(*) AS readings
 FROM station_obs WHERE date IS NOT NULL AND month(date) BETWEEN 4 AND 9 GROUP BY 1, 2
 """
+
+
+def fill_missing_days(spark: SparkSession, folder: str, max_gap: int = 7) -> DataFrame:
+    """Each station's record as an unbroken daily series, temperature gaps of up to ``max_gap`` days filled."""
+    return timeseries.filled_daily_series(_obs(spark, folder), max_gap)
+
+
+_REPORTED_DAYS_SQL = """
+  SELECT station_code, date, {m} AS v, lead(date) OVER w AS next_date, lead({m}) OVER w AS next_v
+  FROM latest WHERE {m} IS NOT NULL WINDOW w AS (PARTITION BY station_code ORDER BY date)
+"""
+_FILLED_DAYS_SQL = """
+  SELECT station_code, date + CAST(i AS INTEGER) AS date, v + (next_v - v) * i / (next_date - date) AS v
+  FROM (SELECT *, unnest(range(1, next_date - date)) AS i FROM {reported} WHERE next_date - date BETWEEN 2 AND 8)
+"""
+FILL_MISSING_DAYS_SQL = f"""
+WITH latest AS (
+  SELECT * FROM station_obs WHERE date IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY station_code, date ORDER BY id DESC) = 1
+),
+days AS (SELECT station_code, CAST(unnest(generate_series(min(date), max(date), INTERVAL 1 DAY)) AS DATE) AS date
+         FROM latest GROUP BY station_code),
+x AS ({_REPORTED_DAYS_SQL.format(m="max_temp")}),
+n AS ({_REPORTED_DAYS_SQL.format(m="min_temp")}),
+fx AS ({_FILLED_DAYS_SQL.format(reported="x")}),
+fn AS ({_FILLED_DAYS_SQL.format(reported="n")})
+SELECT d.station_code, d.date, CAST(coalesce(l.max_temp, fx.v) AS DOUBLE) AS max_temp,
+       CAST(coalesce(l.min_temp, fn.v) AS DOUBLE) AS min_temp, l.precipitation,
+       fx.date IS NOT NULL OR fn.date IS NOT NULL AS filled
+FROM days d
+LEFT JOIN latest l ON l.station_code IS NOT DISTINCT FROM d.station_code AND l.date = d.date
+LEFT JOIN fx ON fx.station_code IS NOT DISTINCT FROM d.station_code AND fx.date = d.date
+LEFT JOIN fn ON fn.station_code IS NOT DISTINCT FROM d.station_code AND fn.date = d.date
+"""
+
+
+def station_temperature_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """Per station, how fast the daily maximum changed per decade, with the seasons taken out."""
+    return timeseries.temperature_trends(_obs(spark, folder))
+
+
+STATION_TEMPERATURE_TRENDS_SQL = """
+WITH u AS (SELECT station_code, date, max_temp / 10 AS t FROM station_obs WHERE date IS NOT NULL AND max_temp IS NOT NULL),
+a AS (SELECT station_code, date, t - avg(t) OVER (PARTITION BY station_code, month(date)) AS anomaly FROM u)
+SELECT station_code, count(*) AS readings, min(date) AS first_date, max(date) AS last_date,
+       CASE WHEN min(date) < max(date) THEN regr_slope(anomaly, date - DATE '2000-01-01') * 3652.5 END AS trend_per_decade
+FROM a GROUP BY station_code
+"""

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from agroclim.operators import summaries, yields
-from agroclim.plans.sql_views import CURRENT_YIELDS_SQL, YEARLY_SUMMARY_OF_STORED_SQL, with_views
+from agroclim.operators import clean, summaries, yields
+from agroclim.plans.sql_views import CURRENT_YIELDS_SQL, PARSED_YIELD_LINES_SQL, YEARLY_SUMMARY_OF_STORED_SQL, with_views
 from agroclim.sources.tables import read_table
 
 
@@ -71,3 +71,46 @@ def yield_weather_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Per crop, least squares of yearly yield on mean maximum temperature and total precipitation."""
     return yields.yield_weather_regression(weather_vs_yield_by_year(spark, folder))
 
+
+def forecast_yields(spark: SparkSession, folder: str, min_figures: int = 5) -> DataFrame:
+    """Next year's yield of every country and crop from its trend, with the error of such forecasts in the past."""
+    return yields.forecast_yields(_current(spark, folder), min_figures)
+
+
+FORECAST_YIELDS_SQL = with_views(
+    """SELECT country, crop, count(*) AS figures, CAST(max(year) + 1 AS INTEGER) AS forecast_year,
+              regr_intercept(y, x) + regr_slope(y, x) * (max(x) + 1) AS forecast, count(*) FILTER (WHERE known >= 5) AS tests,
+              avg(abs(predicted - y)) FILTER (WHERE known >= 5) AS trend_error,
+              avg(abs(before - y)) FILTER (WHERE known >= 5) AS naive_error
+       FROM tested GROUP BY country, crop HAVING count(*) >= 5""",
+    cur=CURRENT_YIELDS_SQL,
+    figure="""SELECT country, crop, year, year - 2000 AS x, CAST(k_metric_tons AS DOUBLE) AS y
+              FROM cur WHERE year IS NOT NULL AND k_metric_tons IS NOT NULL""",
+    tested="""SELECT f.*, (SELECT count(*) FROM figure e WHERE e.country IS NOT DISTINCT FROM f.country
+                             AND e.crop IS NOT DISTINCT FROM f.crop AND e.year < f.year) AS known,
+                     (SELECT regr_intercept(e.y, e.x) + regr_slope(e.y, e.x) * f.x FROM figure e
+                      WHERE e.country IS NOT DISTINCT FROM f.country AND e.crop IS NOT DISTINCT FROM f.crop AND e.year < f.year) AS predicted,
+                     lag(y) OVER (PARTITION BY country, crop ORDER BY year) AS before
+              FROM figure f""",
+)
+
+
+def unify_yield_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Yield series merged over the spellings of their names, with each year's latest figure."""
+    parsed = clean.parse_yield_lines(read_table(spark, folder, "yield_lines"), keep=("arrived_at", "file_path", "line_no"))
+    return yields.unify_yield_series(parsed, read_table(spark, folder, "crop_yields"))
+
+
+UNIFY_YIELD_SERIES_SQL = with_views(
+    """SELECT clean_country AS country, clean_crop AS crop, year, first(k_metric_tons ORDER BY age) AS k_metric_tons,
+              count(DISTINCT k_metric_tons) AS figures,
+              coalesce(list_sort(list(DISTINCT crop) FILTER (WHERE crop IS NOT NULL)), []) AS spellings
+       FROM (SELECT *, row_number() OVER (ORDER BY delivered DESC, arrived_at DESC, file_path DESC, line_no DESC, id DESC) AS age,
+                    nullif(trim(regexp_replace(country, '(?i)[.]txt$', '')), '') AS clean_country,
+                    lower(nullif(trim(regexp_replace(crop, '(?i)[.]txt$', '')), '')) AS clean_crop
+             FROM figure WHERE year IS NOT NULL AND k_metric_tons IS NOT NULL)
+       GROUP BY clean_country, clean_crop, year""",
+    parsed=PARSED_YIELD_LINES_SQL,
+    figure="""SELECT country, crop, year, k_metric_tons, true AS delivered, arrived_at, file_path, line_no, NULL AS id FROM parsed
+              UNION ALL SELECT country, crop, year, k_metric_tons, false, NULL, NULL, NULL, id FROM crop_yields""",
+)
