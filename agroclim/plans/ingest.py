@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from agroclim import schemas
 from agroclim.operators import clean, diff
+from agroclim.operators.copies import copied_stations
 from agroclim.operators.ids import largest_id, with_dense_ids
 from agroclim.operators.timeseries import duplicate_line_report as _duplicate_line_report
 from agroclim.operators.timeseries import file_arrival_lag as _file_arrival_lag
@@ -307,3 +308,21 @@ STATION_CONFLICT_DETAILS_SQL = with_views(
                    SELECT DISTINCT date, max_temp, min_temp, precipitation, station_code FROM station_obs
                  ) c WHERE date IS NOT NULL GROUP BY station_code, date HAVING count(*) >= 2""",
 )
+
+
+def copied_station_records(spark: SparkSession, folder: str, min_days: int = 30, min_share: float = 0.5) -> DataFrame:
+    """Pairs of station codes whose files hold the same readings on at least half of their common days."""
+    return copied_stations(_station_rows(spark, folder), min_days, min_share)
+
+
+COPIED_STATION_RECORDS_SQL = with_views(
+    """SELECT *, same_days / common_days AS share
+       FROM (SELECT a.station_code AS station_a, b.station_code AS station_b, count(DISTINCT a.date) AS common_days,
+                    count(DISTINCT CASE WHEN a.max_temp = b.max_temp AND a.min_temp = b.min_temp
+                                         AND a.precipitation = b.precipitation THEN a.date END) AS same_days
+             FROM r a JOIN r b ON a.date = b.date AND a.station_code < b.station_code GROUP BY ALL)
+       WHERE same_days >= 30 AND same_days / common_days >= 0.5""",
+    parsed=PARSED_STATION_LINES_SQL,
+    r="""SELECT DISTINCT date, max_temp, min_temp, precipitation, station_code FROM parsed
+         WHERE date IS NOT NULL AND max_temp IS NOT NULL AND min_temp IS NOT NULL AND precipitation IS NOT NULL""",
+)

@@ -9,7 +9,7 @@ import os
 
 import duckdb
 
-TABLES = ("station_lines", "station_obs", "yield_lines", "crop_yields", "year_summaries", "api_requests")
+TABLES = ("station_lines", "station_obs", "yield_lines", "crop_yields", "year_summaries", "api_requests", "events")
 
 
 def duckdb_rows(folder: str, sql: str) -> tuple[list[str], list[tuple]]:
@@ -33,6 +33,8 @@ def _norm(v):
         return ("d", v.isoformat())
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
     if isinstance(v, bool):
         return v
     if isinstance(v, float):

@@ -78,3 +78,34 @@ def test_hottest_days_keep_ties(spark):
     df = spark.createDataFrame(rows, schemas.STORED_OBSERVATION)
     got = timeseries.hottest_days_per_year(df, top=10).collect()
     assert len(got) == 12 and {r.rank for r in got} == {1}
+
+
+def test_filled_series_matches_brute_force(spark):
+    rows, df = made_up_obs(spark, seed=11)
+    got = {(r.station_code, r.date): r for r in timeseries.filled_daily_series(df, max_gap=2).collect()}
+    for station in {r[1] for r in rows}:
+        latest = {r[2]: r for r in sorted(r for r in rows if r[1] == station and r[2])}
+        warm = {day: r[3] for day, r in latest.items() if r[3] is not None}
+        day = min(latest)
+        while day <= max(latest):
+            before = max((d for d in warm if d <= day), default=None)
+            after = min((d for d in warm if d >= day), default=None)
+            expected = None
+            if day in warm:
+                expected = warm[day]
+            elif before and after and (after - before).days <= 3:
+                expected = warm[before] + (warm[after] - warm[before]) * (day - before).days / (after - before).days
+            found = got.pop((station, day)).max_temp
+            assert found == expected or abs(found - expected) < 1e-9
+            day += dt.timedelta(days=1)
+    assert not got
+
+
+def test_trend_ignores_seasons(spark):
+    # Warm summers, cold winters, and a degree more every decade.
+    days = [D(1990, 1, 1) + dt.timedelta(days=i) for i in range(0, 7305, 5)]
+    rows = [(i, "A1", day, (200 if 4 <= day.month <= 9 else 20) + i // 73, 0, 0) for i, day in enumerate(days)]
+    rows.append((9999, "B2", D(2000, 1, 1), 10, 0, 0))
+    got = {r.station_code: r for r in timeseries.temperature_trends(spark.createDataFrame(rows, schemas.STORED_OBSERVATION)).collect()}
+    assert 0.9 < got["A1"].trend_per_decade < 1.1 and got["A1"].readings == len(days)
+    assert got["B2"].trend_per_decade is None
