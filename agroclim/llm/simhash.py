@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroclim.llm.components import connected_components
@@ -104,23 +104,28 @@ def tile_links(left: np.ndarray, right: np.ndarray, max_distance: int) -> np.nda
 def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
     """Links a, b (ids) that connect all rows whose fingerprints differ in at most ``max_distance`` bits.
 
-    ``prints`` holds distinct fingerprints with one id each.  How many there are
-    of each population count -- 65 numbers -- tells how many tiles each count needs.
+    ``prints`` holds distinct fingerprints with one id each.  Tiles are numbered
+    by population count, so the tiles one has to be compared with are a range.
+    How many fingerprints there are of each count -- 65 numbers -- tells where
+    each count's tiles start.
     """
     spark = prints.sparkSession
     rows = prints.withColumn("ones", F.bit_count("fingerprint"))
     counts = {r["ones"]: r["count"] for r in rows.groupBy("ones").count().collect()}
-    tiles = {ones: -(-n // TILE_ROWS) for ones, n in counts.items()}
-    blocks = F.create_map(*[F.lit(int(x)) for pair in (tiles or {0: 1}).items() for x in pair])
-    rows = rows.withColumn("block", F.expr("pmod(xxhash64(fingerprint), 1048576)") % blocks[F.col("ones")])
+    starts = [0]
+    for ones in range(65):
+        starts.append(starts[-1] - (-counts.get(ones, 0) // TILE_ROWS))
+
+    def start_of(ones: Column) -> Column:
+        """The first tile of population count ``ones``, which may lie outside 0 to 64."""
+        return F.get(F.lit(starts), F.least(F.greatest(ones, F.lit(0)), F.lit(65)))
+
+    first, after = start_of(F.col("ones")), start_of(F.col("ones") + 1)
+    tiled = rows.withColumn("tile", first + F.pmod(F.xxhash64("fingerprint"), after - first))
 
     def pack(key: tuple, tile: pd.DataFrame) -> pd.DataFrame:
-        """The tile once for each tile it has to be compared with, itself included."""
-        own = (int(key[0]), int(key[1]))
-        near = [(o, b) for o in tiles if abs(o - own[0]) <= max_distance for b in range(tiles[o])]
         values, ids = tile["fingerprint"].to_numpy(np.int64).tobytes(), tile["id"].to_numpy(np.int64).tobytes()
-        pairs = ["{}.{}-{}.{}".format(*min(own, x), *max(own, x)) for x in near]
-        return pd.DataFrame({"pair": pairs, "fingerprints": values, "ids": ids})
+        return pd.DataFrame({"ones": [key[0]], "tile": [key[1]], "fingerprints": [values], "ids": [ids]})
 
     def compare(pair: pd.DataFrame) -> pd.DataFrame:
         values = [np.frombuffer(v, np.uint64) for v in pair["fingerprints"]]
@@ -130,10 +135,15 @@ def near_links(prints: DataFrame, max_distance: int) -> DataFrame:
         links = links[ids[links[:, 0]] != ids[links[:, 1]]]
         return pd.DataFrame({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
-    packed = rows.groupBy("ones", "block").applyInPandas(pack, "pair string, fingerprints binary, ids binary")
+    packed = tiled.groupBy("ones", "tile").applyInPandas(pack, "ones int, tile long, fingerprints binary, ids binary")
+    near = F.sequence(start_of(F.col("ones") - max_distance), start_of(F.col("ones") + max_distance + 1) - 1)
+    # Each tile goes once to every pair it is part of, one copy at a time.
+    pairs = packed.select("*", F.explode(near).alias("other")).select(
+        F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "fingerprints", "ids"
+    )
     # Comparing is heavy on few bytes, so the pairs are dealt out by number, not by size.
     tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
-    return packed.repartition(tasks, "pair").groupBy("pair").applyInPandas(compare, "a long, b long")
+    return pairs.repartition(tasks, "low", "high").groupBy("low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(
