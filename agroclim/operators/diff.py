@@ -54,16 +54,16 @@ def stored_rows_touching(stored: DataFrame, incoming_distinct: DataFrame, key: l
     return stored.join(keys, cond, "left_semi")
 
 
-def observation_key_versions(compared: DataFrame) -> DataFrame:
-    """Per station-day with a non-NULL date: distinct versions, new versions and whether it is stored.
+def key_versions(compared: DataFrame, key: list[str]) -> DataFrame:
+    """Per key with no NULL part: distinct rows, new rows, and whether it is stored.
 
-    ``compared`` is the output of :func:`compare_with_store` over the five
-    observation columns.  Columns: station_code, date, n_versions, n_new, in_store.
+    ``compared`` is the output of :func:`compare_with_store`.  Columns: the key,
+    n_versions, n_new, in_store.
     """
     new = F.col("in_batch") & ~F.col("in_store")
     return (
-        compared.where(F.col("date").isNotNull())
-        .groupBy(*OBSERVATION_KEY)
+        compared.na.drop(subset=key)
+        .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("n_versions"),
             F.count_if(new).alias("n_new"),
@@ -97,27 +97,12 @@ def station_key_conflicts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """
     compared = compare_with_store(incoming, stored, schemas.OBSERVATION_COLUMNS)
     return (
-        observation_key_versions(compared)
+        key_versions(compared, OBSERVATION_KEY)
         .where(F.col("n_versions") >= 2)
         .select(*OBSERVATION_KEY, "n_versions", "in_store")
     )
 
 
-def duplicate_key_groups(df: DataFrame, key: list[str]) -> DataFrame:
-    """Keys (no part NULL) that more than one distinct row of ``df`` shares."""
-    not_null = None
-    for k in key:
-        c = F.col(k).isNotNull()
-        not_null = c if not_null is None else not_null & c
-    return (
-        df.distinct()
-        .where(not_null)
-        .groupBy(*key)
-        .agg(F.count(F.lit(1)).alias("n_versions"))
-        .where(F.col("n_versions") >= 2)
-    )
-
-
 def station_conflict_details(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Every candidate reading of each conflicting station-day, with where it comes from.
 

@@ -4,8 +4,8 @@ Each job works on a :class:`~agroclim.sources.store.TableStore` holding the
 tables ``station_obs``, ``crop_yields`` and ``year_summaries`` (plus review
 tables it writes: ``station_load_conflicts`` and ``station_line_quarantine``).
 The ``(spark, folder)`` entry points seed a store from a folder of tables
-(copying ``<folder>/<table>.parquet`` once) and run the job there, so the
-input folder is never written.
+(``<folder>/<table>.parquet`` is read in place as the first snapshot) and run
+the job there, so the input folder is never written.
 
 Loads are idempotent by construction: new rows are found by comparing the
 batch with what is stored, so a rerun -- or a restart after a stop, even one
@@ -36,7 +36,7 @@ from agroclim.plans.sql_views import (
 )
 from agroclim.session import checkpoint_root, scratch_folder
 from agroclim.sources.store import TableStore
-from agroclim.sources.tables import read_table
+from agroclim.sources.tables import read_table, table_path
 
 OBSERVATIONS = "station_obs"
 YIELDS = "crop_yields"
@@ -53,11 +53,11 @@ def open_store(spark: SparkSession, folder: str, store_root: str | None = None,
                tables: tuple[str, ...] = _SEEDED) -> TableStore:
     """A store at ``store_root`` (a fresh folder under the checkpoint root when omitted).
 
-    Of ``tables``, those the store does not hold yet are copied from ``folder``.
+    Of ``tables``, those the store does not hold yet start from the files in ``folder``.
     """
     store = TableStore(spark, store_root or scratch_folder(spark, "store"))
     for name in tables:
-        store.ensure(name, read_table(spark, folder, name))
+        store.start_from(name, table_path(folder, name))
     return store
 
 

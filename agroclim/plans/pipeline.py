@@ -126,24 +126,6 @@ def set_aside(store: TableStore, table: str, bad_lines: DataFrame) -> None:
     store.append(table, bad_lines)
 
 
-def key_versions(compared: DataFrame, key: list[str]) -> DataFrame:
-    """Per key with no NULL part: distinct rows, new rows, and whether it is stored."""
-    not_null = None
-    for k in key:
-        c = F.col(k).isNotNull()
-        not_null = c if not_null is None else not_null & c
-    new = F.col("in_batch") & ~F.col("in_store")
-    return (
-        compared.where(not_null)
-        .groupBy(*key)
-        .agg(
-            F.count(F.lit(1)).alias("n_versions"),
-            F.count_if(new).alias("n_new"),
-            F.bool_or("in_store").alias("in_store"),
-        )
-    )
-
-
 def load_dataset(store: TableStore, dataset: Dataset, lines: DataFrame) -> LoadReport:
     """Load one delivery of ``dataset`` into its stored table (see the module notes)."""
     spark = store.spark
@@ -169,7 +151,7 @@ def load_dataset(store: TableStore, dataset: Dataset, lines: DataFrame) -> LoadR
     compared = diff.compare_with_store(batch, touched, columns)
     compared = compared.persist(StorageLevel.MEMORY_AND_DISK)
     if dataset.key:
-        conflict_keys = key_versions(compared, list(dataset.key)).where(
+        conflict_keys = diff.key_versions(compared, list(dataset.key)).where(
             (F.col("n_new") >= 1) & (F.col("n_versions") >= 2)
         ).select(*dataset.key, "n_versions", "in_store")
         if dataset.conflicts_table:

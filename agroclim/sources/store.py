@@ -20,6 +20,10 @@ consistent for the switch to be seen at once.
 A partitioned table stays partitioned: replacements and appends follow the
 folders of the current snapshot unless told otherwise.
 
+A table can start from Parquet files that lie elsewhere: its first snapshot
+then only names them, and appended rows are kept beside that note.  Those files
+are read in place, never copied or changed.
+
 A table may also carry id marks: empty files ``<table>/_id_marks/<n>``
 recording that ids up to ``n`` were handed out.  They are never handed out
 again, so a batch can reserve its ids before it is published.
@@ -30,6 +34,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 _PREFIX = "snapshot-"
+_ORIGIN = "_origin"  # names the files that a snapshot starts from
 
 
 class TableStore:
@@ -78,14 +83,46 @@ class TableStore:
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(path)
+        origin = self._origin(path)
+        if origin is None:
+            return reader.parquet(path)
+        rows = reader.parquet(origin)
+        added = any(not s.getPath().getName().startswith("_") for s in self._fs.listStatus(self._Path(path)))
+        return rows.unionByName(reader.parquet(path)) if added else rows
+
+    def _origin(self, snapshot: str) -> str | None:
+        """The files that ``snapshot`` starts from, if it names any."""
+        note = self._Path(snapshot, _ORIGIN)
+        if not self._fs.exists(note):
+            return None
+        stream = self._fs.open(note)
+        try:
+            return self.spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def start_from(self, name: str, path: str) -> None:
+        """Let the Parquet file or folder at ``path`` be the table's first snapshot, if it has none yet."""
+        if self.exists(name):
+            return
+        origin = self._Path(path)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        origin = origin.getFileSystem(conf).makeQualified(origin)
+        folder = self._snapshot_path(name, 1)
+        stream = self._fs.create(self._Path(folder, _ORIGIN))
+        stream.write(bytearray(origin.toString().encode()))
+        stream.close()
+        self._fs.create(self._Path(folder, "_SUCCESS")).close()
 
     def partition_columns(self, name: str) -> list[str]:
         """Columns that the current snapshot's folders are named for, outermost first."""
         columns: list[str] = []
         path = self.current_path(name)
+        path = path and (self._origin(path) or path)
         while path:
-            inner = [s.getPath() for s in self._fs.listStatus(self._Path(path)) if s.isDirectory() and "=" in s.getPath().getName()]
+            folder = self._Path(path)
+            files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+            inner = [s.getPath() for s in files.listStatus(folder) if s.isDirectory() and "=" in s.getPath().getName()]
             columns += [p.getName().partition("=")[0] for p in inner[:1]]
             path = inner[0].toString() if inner else None
         return columns

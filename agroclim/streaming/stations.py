@@ -9,9 +9,10 @@ against the observations already held.  Exactly-once across restarts:
    so a retry never re-judges rows it had already added;
 2. their ids are reserved first, so no other load can take them; the rows are
    then published to the observations table, skipping ids already there;
-3. optionally the yearly summary's running sums are advanced from the
-   previous batch's sums and written for this batch, then the summary
-   table is replaced.
+3. optionally the yearly summary's running sums are advanced by all rows
+   stored since the previous batch, whoever loaded them, and written for this
+   batch; if the table was replaced meanwhile, they are summed afresh.  Then the
+   summary table is replaced.
 
 Spark's checkpoint records which files each batch read, so a restarted
 query neither skips nor repeats a file.
@@ -83,7 +84,7 @@ class StationIngest:
     def prepare(self) -> None:
         checkpoint_root(self.spark)
         if self.maintain_summary and not self.out.complete(SUMS, "initial"):
-            self.out.write(SUMS, "initial", yearly_sums(self.store.read(OBSERVATIONS)))
+            self._write_sums("initial", None)
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not self.out.complete(ADDED, batch_id):
@@ -104,15 +105,29 @@ class StationIngest:
         if not fresh.isEmpty():
             append_rows(self.store, STATIONS, held, fresh)
         if self.maintain_summary:
-            self._advance_summary(batch_id, added)
+            self._advance_summary(batch_id)
 
-    def _advance_summary(self, batch_id: int, added: DataFrame) -> None:
+    def _write_sums(self, batch_id: int | str, previous: DataFrame | None) -> None:
+        """Write the sums over all stored rows, reading only those added since ``previous`` where possible.
+
+        Beside the sums stand the snapshot and the largest id they cover.
+        """
+        snapshot = self.store.current_path(OBSERVATIONS)
+        largest = stored_largest_id(self.store, OBSERVATIONS)
+        held = self.store.read(OBSERVATIONS)
+        covered = previous.select("snapshot", "largest").first() if previous is not None else None
+        if covered is not None and covered["snapshot"] == snapshot:
+            sums = merge_sums(previous.select("year", *_SUM_COLUMNS), yearly_sums(held.where(F.col("id") > covered["largest"])))
+        else:
+            sums = yearly_sums(held)
+        self.out.write(SUMS, batch_id, sums.select("*", F.lit(snapshot).alias("snapshot"), F.lit(largest).cast("long").alias("largest")))
+
+    def _advance_summary(self, batch_id: int) -> None:
         if not self.out.complete(SUMS, batch_id):
             # The latest running sums before this batch (the initial sums before the first batch).
             earlier = [b for b in self.out.complete_batches(SUMS) if b < batch_id]
             previous = earlier[-1] if earlier else "initial"
-            sums = merge_sums(self.out.read(SUMS, previous), yearly_sums(added))
-            self.out.write(SUMS, batch_id, sums)
+            self._write_sums(batch_id, self.out.read(SUMS, previous))
         self.store.replace(LIVE_SUMMARY, summary_from_sums(self.out.read(SUMS, batch_id)))
 
     def added_rows(self) -> DataFrame:

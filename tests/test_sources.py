@@ -3,6 +3,7 @@
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from agroclim.operators import clean
@@ -54,7 +55,7 @@ def test_yield_files_and_lines_from_files(spark, tmp_path):
     got = sorted(tuple(r) for r in clean.clean_yield_fields(files.read_yield_files(spark, yld)).collect())
     assert got == [(1985, 125194, "US", "corn"), (1986, 130000, "US", "corn"), (2000, 1, "CA.txt", None)]
     lines = files.read_lines_from_files(spark, yld)
-    assert sorted(r.line for r in lines.collect()) == ["1985\t125194", "1986\t 130000", "2000\t1"]
+    assert sorted((r.line_no, r.line) for r in lines.collect()) == [(1, "1985\t125194"), (1, "2000\t1"), (2, "1986\t 130000")]
 
 
 def test_store_replace_is_one_step(spark, tmp_path):
@@ -73,6 +74,24 @@ def test_store_replace_is_one_step(spark, tmp_path):
     assert store.read("t").count() == 4
 
 
+@pytest.mark.parametrize("partition_by", [[], ["year"]])
+def test_store_starts_from_existing_files(spark, tmp_path, partition_by):
+    origin = str(tmp_path / "old table.parquet")
+    spark.sql("SELECT id, CAST(2000 + id AS INT) AS year FROM range(3)").write.partitionBy(*partition_by).parquet(origin)
+    before = sorted(os.listdir(origin))
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.start_from("t", origin)
+    assert store.partition_columns("t") == partition_by
+    assert store.read("t").count() == 3
+    store.append("t", spark.sql("SELECT 7L AS id, 2001 AS year"))
+    store.start_from("t", origin)
+    assert sorted((r["id"], r["year"]) for r in store.read("t").collect()) == [(0, 2000), (1, 2001), (2, 2002), (7, 2001)]
+    store.replace("t", store.read("t").where("year = 2001"))
+    assert sorted(r["id"] for r in store.read("t").collect()) == [1, 7]
+    assert store.partition_columns("t") == partition_by
+    assert sorted(os.listdir(origin)) == before
+
+
 def test_jdbc_round_trip_with_parallel_read(spark):
     url = "jdbc:derby:memory:agroclim_test;create=true"
     rows = [(i, f"S{i % 3}", D(2000, 1, 1 + i % 28), i * 10) for i in range(1, 41)]

@@ -4,6 +4,7 @@ import os
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from agroclim.plans.loads import open_store
 from agroclim.streaming import requests as request_stream
@@ -176,3 +177,31 @@ def test_ids_of_an_unpublished_batch_are_not_taken(spark, tmp_path, monkeypatch)
     rows = store.read("station_obs").collect()
     assert sorted(r["station_code"] for r in rows) == ["A1", "A1", "B2", "B2"]
     assert len({r["id"] for r in rows}) == 4
+
+
+def test_live_summary_includes_other_writes(spark, tmp_path):
+    """Between two batches another job loads rows and one replaces the table; the summary follows both."""
+    from agroclim import schemas
+    from agroclim.plans import loads
+
+    def lines(station: str, *days: str):
+        rows = [(f"wx_data/{station}.txt", n, day) for n, day in enumerate(days, 1)]
+        return spark.createDataFrame(rows, "file_path string, line_no int, line string").selectExpr(
+            "*", "timestamp'2021-01-01' AS arrived_at"
+        )
+
+    def summary():
+        return {r["year"]: (r["avg_max_temp"], r["total_precipitation"]) for r in ingest.summary().collect()}
+
+    store = TableStore(spark, str(tmp_path / "store"))
+    store.replace("station_obs", spark.createDataFrame([], schemas.STORED_OBSERVATION))
+    ingest = station_stream.StationIngest(store, str(tmp_path / "out"))
+    ingest.prepare()
+    ingest(lines("A1", "20000101\t100\t20\t300"), 0)
+    assert summary() == {2000: (10.0, 3.0)}
+    assert loads.load_observations(store, lines("B2", "20000101\t300\t20\t100", "20010101\t50\t20\t-9999")).loaded == 2
+    ingest(lines("C3", "20000101\t200\t20\t200"), 1)
+    assert summary() == {2000: (20.0, 6.0), 2001: (5.0, None)}
+    loads.delete_rows(store, "station_obs", F.col("station_code") == "B2")
+    ingest(lines("D4", "20000101\t600\t20\t0"), 2)
+    assert summary() == {2000: (30.0, 5.0)}
