@@ -55,15 +55,14 @@ def stored_rows_touching(stored: DataFrame, incoming_distinct: DataFrame, key: l
 
 
 def key_versions(compared: DataFrame, key: list[str]) -> DataFrame:
-    """Per key with no NULL part: distinct rows, new rows, and whether it is stored.
+    """Per key (NULL equal to NULL): distinct rows, new rows, and whether it is stored.
 
     ``compared`` is the output of :func:`compare_with_store`.  Columns: the key,
     n_versions, n_new, in_store.
     """
     new = F.col("in_batch") & ~F.col("in_store")
     return (
-        compared.na.drop(subset=key)
-        .groupBy(*key)
+        compared.groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("n_versions"),
             F.count_if(new).alias("n_new"),
@@ -97,7 +96,7 @@ def station_key_conflicts(incoming: DataFrame, stored: DataFrame) -> DataFrame:
     """
     compared = compare_with_store(incoming, stored, schemas.OBSERVATION_COLUMNS)
     return (
-        key_versions(compared, OBSERVATION_KEY)
+        key_versions(compared.where(F.col("date").isNotNull()), OBSERVATION_KEY)
         .where(F.col("n_versions") >= 2)
         .select(*OBSERVATION_KEY, "n_versions", "in_store")
     )

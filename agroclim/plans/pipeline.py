@@ -151,7 +151,7 @@ def load_dataset(store: TableStore, dataset: Dataset, lines: DataFrame) -> LoadR
     compared = diff.compare_with_store(batch, touched, columns)
     compared = compared.persist(StorageLevel.MEMORY_AND_DISK)
     if dataset.key:
-        conflict_keys = diff.key_versions(compared, list(dataset.key)).where(
+        conflict_keys = diff.key_versions(compared.na.drop(subset=list(dataset.key)), list(dataset.key)).where(
             (F.col("n_new") >= 1) & (F.col("n_versions") >= 2)
         ).select(*dataset.key, "n_versions", "in_store")
         if dataset.conflicts_table:
