@@ -52,9 +52,10 @@ class Tree:
             self.spans += [(start, middle), (middle, end)]
         self.low, self.high = np.array(low), np.array(high)
         self.ids, self.vectors = ids[order], vectors[order]
+        self.shared_ids = len(np.unique(ids)) < len(ids)
 
     def search(self, own: int, query: np.ndarray, bounds: np.ndarray, k: int, floor: int) -> tuple[np.ndarray, np.ndarray]:
-        """ids and scores of the best ``k`` rows other than ``own`` that score at least ``floor``."""
+        """The best ``k`` ids other than ``own``, each with its highest score, of those that score at least ``floor``."""
         ids, scores = np.empty(0, np.int64), np.empty(0, np.int64)
         heap = [(-bounds[0], 0)]
         while heap and -heap[0][0] >= floor:
@@ -68,10 +69,13 @@ class Tree:
             near = (found >= floor) & (self.ids[start:end] != own)
             ids = np.concatenate((ids, self.ids[start:end][near]))
             scores = np.concatenate((scores, found[near]))
-            if len(ids) >= k:
-                best = np.lexsort((ids, -scores))[:k]
-                ids, scores = ids[best], scores[best]
-                floor = max(floor, int(scores[-1]))
+            if len(ids) >= k or self.shared_ids:
+                best = np.lexsort((ids, -scores))
+                if self.shared_ids:
+                    best = best[np.sort(np.unique(ids[best], return_index=True)[1])]
+                ids, scores = ids[best[:k]], scores[best[:k]]
+                if len(ids) == k:
+                    floor = max(floor, int(scores[-1]))
         return ids, scores
 
 
@@ -118,20 +122,22 @@ def search_blocks(queries: DataFrame, shards: DataFrame, k: int) -> DataFrame:
 
 
 def best_of(found: DataFrame, k: int) -> DataFrame:
-    """``found`` with ``rank``, cut to each query's ``k`` highest scores; ties go to the smaller id."""
+    """query_id, vec_id, score and ``rank`` of each query's ``k`` best ids; ties go to the smaller id."""
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
-    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
+    return best.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
 
 
 def exact_top_k(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS) -> DataFrame:
     """query_id, rank, vec_id and score of the ``k`` best rows for every row where ``is_query`` holds.
 
     ``vectors`` holds id (long) and vector (array of long).  The score is the
-    inner product; shorter vectors count as ending in zeros.  Every row but
-    those with the query's own id is a candidate; a query gets fewer than ``k``
-    rows only if there are fewer.  Rows with a NULL id or vector take no part.
+    inner product; shorter vectors count as ending in zeros.  Every id but the
+    query's own is a candidate; a query gets fewer than ``k`` rows only if there
+    are fewer.  Repeated rows count once, and between ids with several vectors
+    the highest score counts.  Rows with a NULL id or vector take no part.
     """
-    vectors = vectors.where("id IS NOT NULL AND vector IS NOT NULL")
+    vectors = stored(vectors.where("id IS NOT NULL AND vector IS NOT NULL").select("id", "vector").distinct(), "vectors")
     count, dims = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
     shards = max(1, -(-count // SHARD_ROWS))
     filled = F.concat("vector", F.array_repeat(F.lit(0).cast("long"), F.lit(max(1, dims or 0)) - F.size("vector")))
@@ -146,8 +152,7 @@ def exact_top_k(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS) -> DataF
     blocks = max(1, -(-queries.count() // QUERY_BLOCK_ROWS))
     dealt = informed.select("id", "vector", "floor", F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
     everywhere = packed(dealt, ["block"]).withColumn("shard", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(shards - 1).cast("long"))))
-    found = search_blocks(everywhere, trees, k).distinct()
-    return best_of(found, k).select("query_id", "rank", "vec_id", "score")
+    return best_of(search_blocks(everywhere, trees, k), k).select("query_id", "rank", "vec_id", "score")
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
