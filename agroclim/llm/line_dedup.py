@@ -1,8 +1,11 @@
-"""Removing boilerplate lines by how many of their site's pages carry them.
+"""Removing boilerplate lines and repeated passages.
 
 A navigation bar or a licence notice is a line that a large part of one site's
 pages share, however rare it is elsewhere.  For each site, the pages that carry
 a line are divided by the site's pages; lines above a ratio are dropped.
+
+A line of many words is no coincidence however few pages share it.  Such a
+passage stays on one page, whatever the sites, and is dropped from all others.
 """
 
 from __future__ import annotations
@@ -11,13 +14,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroclim.llm.tables import stored
-from agroclim.llm.text import let
+from agroclim.llm.text import let, words
 from agroclim.sources.tables import read_table
 
 # A line is boilerplate if more than this share of its site's pages carry it ...
 MAX_PAGE_RATIO = 0.05
 # ... and at least so many pages do, which spares the lines of very small sites.
 MIN_PAGES = 5
+# A line of more words than this is a passage, which only one page keeps.
+LINE_WORDS = 50
 
 
 def line_key(line: Column) -> Column:
@@ -25,22 +30,31 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(" \t\r\x0b\x0c")))
 
 
-def boilerplate_lines(
-    docs: DataFrame, site: str = "source", text_column: str = "text", max_ratio: float = MAX_PAGE_RATIO, min_pages: int = MIN_PAGES
-) -> DataFrame:
-    """site and ``lines``, the keys of its boilerplate lines; sites without any are left out.
+def page_lines(docs: DataFrame, site: str, text_column: str) -> DataFrame:
+    """site, page (hash of the text), and the distinct keys of its lines and of its passages.
 
     Pages of a site with equal texts count once, so a page copied many times
-    does not become boilerplate.  A site has at most (lines per page / ratio)
-    such lines, so its row stays short.
+    does not become boilerplate.
     """
     filled = F.filter(F.split(F.col(text_column), "\n"), lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))
-    pages = docs.where(F.col(text_column).isNotNull()).groupBy(
+
+    def keys(lines: Column) -> Column:
+        # So many words take at least twice as many characters, which is quicker to tell.
+        passages = F.filter(lines, lambda x: (F.length(x) > 2 * LINE_WORDS) & (F.size(words(x)) > LINE_WORDS))
+        return F.struct(*[F.array_distinct(F.transform(found, line_key)).alias(name) for found, name in ((lines, "lines"), (passages, "passages"))])
+
+    return docs.where(F.col(text_column).isNotNull()).groupBy(
         F.col(site).alias("site"), F.xxhash64(text_column).alias("page")
-    ).agg(F.any_value(F.array_distinct(F.transform(filled, line_key))).alias("keys"))
-    pages = stored(pages, "page-lines")
+    ).agg(F.any_value(let(filled, keys)).alias("keys")).select("site", "page", "keys.*")
+
+
+def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_PAGE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+    """site and ``lines``, the keys of its boilerplate lines; sites without any are left out.
+
+    A site has at most (lines per page / ratio) such lines, so its row stays short.
+    """
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
-    carried = pages.select("site", F.explode("keys").alias("key")).groupBy("site", "key").agg(F.count("*").alias("carriers"))
+    carried = pages.select("site", F.explode("lines").alias("key")).groupBy("site", "key").agg(F.count("*").alias("carriers"))
     common = carried.where(F.col("carriers") >= min_pages).alias("c").join(
         totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site"))
     )
@@ -48,31 +62,50 @@ def boilerplate_lines(
     return common.groupBy("c.site").agg(F.collect_set("key").alias("lines"))
 
 
+def repeated_passages(pages: DataFrame) -> DataFrame:
+    """page and ``passages``, the keys of those that another page keeps; pages without any are left out.
+
+    Of the pages with a passage, the one with the smallest hash keeps it, so one
+    of several similar pages keeps all that they share.
+    """
+    carried = pages.select("page", F.explode("passages").alias("key"))
+    shared = carried.groupBy("key").agg(F.min("page").alias("keeper"), F.max("page").alias("last")).where("keeper <> last")
+    repeats = carried.join(stored(shared, "shared-passages"), "key").where("page <> keeper")
+    return repeats.groupBy("page").agg(F.collect_set("key").alias("passages"))
+
+
 def drop_boilerplate(docs: DataFrame, site: str = "source", text_column: str = "text", **limits) -> DataFrame:
-    """``docs`` with boilerplate lines removed from the text, and ``dropped_lines``, their number.
+    """``docs`` without boilerplate lines and repeated passages, and ``dropped_lines``, their number.
 
     Other lines, blank ones included, stay as they are and in order.  A NULL
-    text stays NULL; a text of nothing but boilerplate becomes empty.  Rows
+    text stays NULL; a text of nothing but such lines becomes empty.  Rows with
+    equal texts keep the same passages.  Rows
     without a site form a site of their own.  A column ``dropped_lines`` that
     ``docs`` already has is replaced.
     """
-    common = stored(boilerplate_lines(docs, site, text_column, **limits), "boilerplate")
+    pages = stored(page_lines(docs, site, text_column), "page-lines")
+    common = stored(boilerplate_lines(pages, **limits), "boilerplate")
+    repeats = stored(repeated_passages(pages), "repeated-passages")
     all_lines = F.split("content", "\n")
 
+    def listed(key: Column) -> Column:
+        return F.coalesce(F.array_contains("lines", key), F.lit(False)) | F.coalesce(F.array_contains("passages", key), F.lit(False))
+
     def cleaned(lines: Column) -> Column:
-        kept = F.filter(lines, lambda x: ~F.array_contains("lines", line_key(x)))
+        kept = F.filter(lines, lambda x: ~let(line_key(x), listed))
         return let(kept, lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(lines) - F.size(k)).alias("dropped")))
 
     unchanged = F.struct(F.col("content").alias("text"), F.lit(0).alias("dropped"))
-    result = F.when(F.col("lines").isNull() | F.col("content").isNull(), unchanged).otherwise(let(all_lines, cleaned))
+    result = F.when(F.col("content").isNull() | F.coalesce("lines", "passages").isNull(), unchanged).otherwise(let(all_lines, cleaned))
     rows = docs.select(F.struct("*").alias("row"), F.col(site).alias("from"), F.col(text_column).alias("content"))
     # A generator is never merged into what reads it, so each text is cleaned once.
-    done = rows.join(common, F.col("from").eqNullSafe(F.col("site")), "left").select("row", F.explode(F.array(result)).alias("clean"))
+    known = rows.join(common, F.col("from").eqNullSafe(F.col("site")), "left").join(repeats, F.xxhash64("content") == F.col("page"), "left")
+    done = known.select("row", F.explode(F.array(result)).alias("clean"))
     kept = [c for c in docs.columns if c != "dropped_lines"]
     columns = [F.col("clean.text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in kept]
     return done.select(*columns, F.col("clean.dropped").alias("dropped_lines"))
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without the lines that are boilerplate in its source: doc_id, source, text, dropped_lines."""
+    """Every document without its source's boilerplate lines and repeated passages: doc_id, source, text, dropped_lines."""
     return drop_boilerplate(read_table(spark, folder, "documents").select("doc_id", "source", "text"))

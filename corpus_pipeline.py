@@ -1,7 +1,7 @@
 """From raw documents to packed training tokens, in five stages.
 
 1. quality: documents that the certified quality rules reject go;
-2. lines: boilerplate lines go, document by document;
+2. lines: boilerplate lines and repeated passages go, document by document;
 3. near_duplicates: one document of each SimHash group stays, the one with the smallest id;
 4. mix: sources are brought to their target weights, repeating or leaving out documents;
 5. tokens: texts become packed token ids, which ``decode_ids`` turns back into text.
@@ -29,7 +29,7 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without the lines that are boilerplate in their source."""
+    """Documents without their source's boilerplate lines and without passages that another document keeps."""
     return drop_boilerplate(docs).select(*docs.columns)
 
 
