@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroclim.llm.components import connected_components
+from agroclim.llm.tables import stored
 from agroclim.session import checkpoint_root
 from agroclim.sources.tables import read_table
 
@@ -178,6 +179,33 @@ def near_duplicates(
     )
 
 
+def one_of_each(
+    docs: DataFrame,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    shingle_words: int = SHINGLE_WORDS,
+    max_distance: int = MAX_DISTANCE,
+) -> DataFrame:
+    """Exactly one row of ``docs`` per near-duplicate group: the one with the smallest id.
+
+    Groups are those of the texts alone.  Ids may be missing or shared: a row
+    without an id stays only if its whole group has none, and of several rows
+    with the smallest id one stays.
+    """
+    numbered = docs.select(F.struct("*").alias("row"), F.monotonically_increasing_id().alias("key"))
+    rows = stored(numbered, "numbered-rows")  # written, so that the keys stay the same
+    prints = stored(fingerprints(rows.select("key", F.col("row")[text_column].alias("text")), "key", "text", shingle_words), "fingerprints")
+    ids = rows.select(F.col("key").alias("id"), F.col("row")[id_column].alias("given"))
+    choice = F.struct(F.col("given").isNull().alias("missing"), "given", "id")
+    distinct = stored(prints.join(ids, "id").groupBy("fingerprint").agg(F.min(choice).alias("first")), "distinct-fingerprints")
+    links = near_links(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), max_distance)
+    components = connected_components(links).select(F.col("node").alias("fingerprint"), "component")
+    groups = distinct.join(components, "fingerprint", "left").groupBy(F.coalesce("component", "fingerprint"))
+    kept = groups.agg(F.min("first").alias("first")).select(F.col("first.id").alias("id"))
+    copies = stored(prints.join(kept, "id", "left_anti").select(F.col("id").alias("key")), "copies")
+    return rows.join(copies, "key", "left_anti").select("row.*")
+
+
 def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Near-duplicate group of every document: doc_id, fingerprint, component_id."""
     return near_duplicates(read_table(spark, folder, "documents"))

@@ -18,7 +18,7 @@ from agroclim.llm.bpe_lexicon import encode_texts
 from agroclim.llm.line_dedup import drop_boilerplate
 from agroclim.llm.mixing import repeat_documents
 from agroclim.llm.quality import keep_good_documents
-from agroclim.llm.simhash import near_duplicates
+from agroclim.llm.simhash import one_of_each
 from agroclim.llm.tables import stored
 from agroclim.sources.tables import read_table
 
@@ -34,9 +34,8 @@ def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each near-duplicate group; documents without an id have no group and stay."""
-    copies = near_duplicates(docs).where("doc_id <> component_id").select("doc_id")
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    """Exactly one document of each near-duplicate group, also where ids are missing or shared."""
+    return one_of_each(docs)
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
