@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from agroclim.functions import parsing
 from agroclim.plans.pipeline import Dataset, LoadReport, load_dataset
-from agroclim.sources.files import read_lines_from_files
+from agroclim.sources.files import scan_lines
 from agroclim.sources.store import TableStore
 
 REPORTS = "load_reports"
@@ -75,7 +75,7 @@ def load_described(store: TableStore, description: Description) -> LoadReport:
     ``load_reports``: dataset, offered and loaded rows, and the time.
     """
     spark = store.spark
-    lines = read_lines_from_files(spark, description.folder)
+    lines = scan_lines(spark, description.folder)
     columns = description.columns
     table_schema = T.StructType([T.StructField("id", T.LongType()), *description.clean(lines).schema])
     store.ensure(description.table, spark.createDataFrame([], table_schema))

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from agroclim.plans import custom
 from agroclim.plans.custom import REPORTS, Description, Field, load_described
 from agroclim.sources.store import TableStore
 
@@ -20,3 +21,18 @@ def test_description_loads_once(spark, tmp_path):
         (1, dt.date(2001, 2, 3), 2.5, "soil"), (2, None, None, "soil"), (None, dt.date(2001, 2, 4), 100.0, "soil"), (3, None, None, "soil"),
     }
     assert sorted(r.loaded for r in store.read(REPORTS).collect()) == [0, 4]
+
+
+def test_large_file_is_shared_by_tasks(spark, tmp_path, monkeypatch):
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in/soil.txt").write_text("".join(f"{i}\n" for i in range(20_000)))
+    scans, load = [], custom.load_dataset
+    monkeypatch.setattr(custom, "load_dataset", lambda store, dataset, lines: scans.append(lines) or load(store, dataset, lines))
+    size = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "20000")
+    try:
+        soil = Description("soil", str(tmp_path / "in"), (Field("probe", "bigint"),), "kind", "soil_readings")
+        assert load_described(TableStore(spark, str(tmp_path / "store")), soil).loaded == 20_000
+        assert scans[0].rdd.getNumPartitions() > 4
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
