@@ -26,8 +26,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
+from agroclim.llm.bpe_lexicon import parts_of
 from agroclim.llm.tables import stored
 from agroclim.sources.tables import read_table
 
@@ -45,7 +45,7 @@ PRIOR_WEIGHT = 20
 # Units whose neighbours lie in one row.
 UNITS_PER_BLOCK = 64
 # Entries that a task counts before it hands them on.
-COUNTED = 1 << 20
+COUNTED = 1 << 19
 # One document in so many is held out, to measure the model on unseen text.
 HOLDOUT_STEP, HOLDOUT_REST = 7, 2
 
@@ -305,33 +305,33 @@ def score_texts(docs: DataFrame, model: ClassModel, text_column: str = "text") -
         frequencies = np.concatenate((np.log10(lexicon.counts + 1), np.zeros(FORMS)))
         start = classes[numbered([END], numbers)]
         for batch in batches:
-            found = []
-            for text in batch["text"]:
-                tokens = tokens_of(text.as_py())
-                ids = numbered(tokens, numbers)
-                path = np.concatenate((start, classes[ids]))
-                rare = Counter(tokens[i] for i in np.flatnonzero(ids >= known))
-                found.append({
-                    "n_tokens": len(ids),
-                    "n_known": len(ids) - rare.total(),
-                    "base_score": float(frequencies[ids].sum()),
-                    "score": float(transitions[path[:-1], path[1:]].sum() + emissions[ids].sum()),
-                    "rare": [{"word": word, "n": n} for word, n in rare.items()],
-                })
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["key"], pa.array(found, scored_type)], ["row", "key", "scored"])
-
-    scored_type = pa.struct([
-        ("n_tokens", pa.int64()), ("n_known", pa.int64()), ("base_score", pa.float64()), ("score", pa.float64()),
-        ("rare", pa.list_(pa.struct([("word", pa.binary()), ("n", pa.int64())]))),
-    ])
+            for part in parts_of(batch, "text"):
+                results, words, counts, ends = [], [], [], [0]
+                for text in part["text"]:
+                    tokens = tokens_of(text.as_py())
+                    ids = numbered(tokens, numbers)
+                    path = np.concatenate((start, classes[ids]))
+                    rare = Counter(tokens[i] for i in np.flatnonzero(ids >= known))
+                    likely = transitions[path[:-1], path[1:]].sum() + emissions[ids].sum()
+                    results.append((len(ids), len(ids) - rare.total(), frequencies[ids].sum(), likely))
+                    words += rare.keys()
+                    counts += rare.values()
+                    ends.append(len(words))
+                rare_words = pa.StructArray.from_arrays([pa.array(words, pa.binary()), pa.array(counts, pa.int64())], ["word", "n"])
+                columns = [pa.array(c, t) for c, t in zip(zip(*results), (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+                yield pa.RecordBatch.from_arrays(
+                    [part["row"], part["key"], *columns, pa.ListArray.from_arrays(ends, rare_words)], schema.names
+                )
+
     kept = [c for c in docs.columns if c != text_column]
     rows = docs.select(F.struct(*kept).alias("row"), F.monotonically_increasing_id().alias("key"), F.col(text_column).cast("binary").alias("text"))
-    scored = "scored struct<n_tokens: long, n_known: long, base_score: double, score: double, rare: array<struct<word: binary, n: long>>>"
-    schema = rows.select("row", "key").schema.add("scored", StructType.fromDDL(scored)["scored"].dataType)
+    number, zero = F.lit(0).cast("long"), F.lit(0.0)
+    rare = F.array(F.struct(F.lit(b"").alias("word"), number.alias("n")))
+    schema = rows.select("row", "key", number.alias("n_tokens"), number.alias("n_known"), zero.alias("base_score"), zero.alias("score"), rare.alias("rare")).schema
     local = stored(rows.mapInArrow(score, schema), "text-scores")
 
     # Words that tasks don't know by heart get their counts from the vocabulary.
-    asked = local.select("key", F.inline("scored.rare"))
+    asked = local.select("key", F.inline("rare"))
     met = asked.join(model.vocabulary.withColumnRenamed("n", "count"), "word").groupBy("key").agg(
         F.sum("n").alias("met"), F.sum(F.col("n") * F.log10(F.col("count") + 1)).alias("more")
     )
@@ -339,10 +339,10 @@ def score_texts(docs: DataFrame, model: ClassModel, text_column: str = "text") -
     least = F.log10(F.lit(float(model.tokens + model.types + 1)))
     return local.join(met, "key", "left").select(
         "row",
-        "scored.n_tokens",
-        (F.col("scored.n_known") + F.coalesce("met", F.lit(0))).alias("n_known"),
-        (F.col("scored.base_score") + more - F.col("scored.n_tokens") * least).alias("base_score"),
-        (F.col("scored.score") + more).alias("score"),
+        "n_tokens",
+        (F.col("n_known") + F.coalesce("met", F.lit(0))).alias("n_known"),
+        (F.col("base_score") + more - F.col("n_tokens") * least).alias("base_score"),
+        (F.col("score") + more).alias("score"),
     )
 
 
