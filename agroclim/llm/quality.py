@@ -40,36 +40,24 @@ STATISTICS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_wor
 def repeated_words(found: Column) -> Column:
     """Number of words within windows of three words that occur at least twice, first ones included.
 
-    Each window becomes one number: its hash above, its position in the low
-    bits.  Sorting brings equal windows together, so the cost is that of a sort
-    even for very long texts.  Position bits are as few as the text needs,
-    which leaves 48 hash bits for a text of 65,000 words.
+    Windows are compared by 64-bit hashes.  Sorting brings equal ones together,
+    so the cost is that of a sort even for very long texts.
     """
-    position_bits = F.pow(F.lit(2.0), F.ceil(F.log2(F.size(found) + F.lit(1)))).cast("long") - 1
-
-    def numbered(mask: Column) -> Column:
-        windows = F.transform(
-            F.sequence(F.lit(0), F.size(found) - WINDOW_WORDS),
-            lambda i: F.xxhash64(*[F.get(found, i + k) for k in range(WINDOW_WORDS)])
-            .bitwiseAND(F.bitwise_not(mask))
-            .bitwiseOR(i.cast("long")),
-        )
+    windows = F.transform(
+        F.sequence(F.lit(0), F.size(found) - WINDOW_WORDS),
+        lambda i: F.struct(F.xxhash64(*[F.get(found, i + k) for k in range(WINDOW_WORDS)]).alias("hash"), i.alias("at")),
+    )
 
-        def same(x: Column, y: Column) -> Column:
-            return F.coalesce(x.bitwiseXOR(y).bitwiseAND(F.bitwise_not(mask)) == 0, F.lit(False))
+    def repeated(s: Column) -> Column:
+        def same(x: Column, i: Column) -> Column:
+            return F.coalesce(x["hash"] == F.get(s, i)["hash"], F.lit(False))
 
-        return let(
-            F.sort_array(windows),
-            lambda s: F.transform(
-                F.filter(s, lambda x, i: same(x, F.get(s, i - 1)) | same(x, F.get(s, i + 1))),
-                lambda x: x.bitwiseAND(mask),
-            ),
-        )
+        return F.transform(F.filter(s, lambda x, i: same(x, i - 1) | same(x, i + 1)), lambda x: x["at"])
 
     covered = let(
-        F.sort_array(let(position_bits, numbered)),
+        F.sort_array(let(F.sort_array(windows), repeated)),
         lambda p: F.aggregate(
-            F.transform(p, lambda x, i: F.least(F.lit(WINDOW_WORDS).cast("long"), F.get(p, i + 1) - x)),
+            F.transform(p, lambda x, i: F.least(F.lit(WINDOW_WORDS), F.get(p, i + 1) - x)),
             F.lit(0).cast("long"),
             lambda total, x: total + x,
         ),
@@ -218,7 +206,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that the rules accept, columns unchanged; cases as in :func:`judge_quality`."""
-    cutoffs = fit_cutoffs(measured(docs, stratum, id_column), labels, stratum, id_column)
+    # Only labelled documents are measured twice.
+    labelled = docs.join(labels.select(id_column), id_column, "left_semi")
+    cutoffs = fit_cutoffs(measured(labelled, stratum, id_column), labels, stratum, id_column)
     rows = docs.select(F.struct("*").alias("row"), F.col(stratum), statistics_of(F.col("text")).alias("quality"))
     return rows.where(accepted(cutoffs, stratum)).select("row.*")
 
