@@ -9,7 +9,7 @@ trigrams is searched in every document.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from re import _parser as regex_parser
 
@@ -45,6 +45,8 @@ MORE_RULES = (
 )
 # Alternatives a pattern's fixed parts may have; beyond that a part is skipped.
 MAX_ALTERNATIVES = 24
+# Matches whose spans are listed at a time.
+MATCH_BLOCK = 256
 
 
 def fixed_texts(pattern) -> tuple[set[str] | None, list[set[str]]]:
@@ -143,8 +145,27 @@ def spans_of(rule: Rule, rank: int, text: Column) -> Column:
             spans = F.when(piece["value"] >= rule.shortest, F.array_append(state["spans"], span)).otherwise(state["spans"])
             return F.struct(end.alias("at"), spans.alias("spans"))
 
-        start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
-        return F.when(F.size(matches) == 0, none).otherwise(F.aggregate(pieces, start, step)["spans"])
+        # Appending copies the list, so matches are taken in blocks, each counted from its own start.
+        def block(all_pieces: Column) -> Callable[[Column], Column]:
+            start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+            return lambda k: F.aggregate(F.slice(all_pieces, k * MATCH_BLOCK + 1, F.lit(MATCH_BLOCK)), start, step)
+
+        def joined(blocks: Column) -> Column:
+            def onward(state: Column, found: Column) -> Column:
+                return F.struct((state["at"] + found["at"]).alias("at"), F.array_append(state["starts"], state["at"]).alias("starts"))
+
+            def shifted(found: Column, by: Column) -> Column:
+                return F.transform(
+                    found["spans"],
+                    lambda s: F.struct((s["start"] + by).alias("start"), s["rank"].alias("rank"), (s["end"] + by).alias("end"), s["kind"].alias("kind")),
+                )
+
+            origin = F.struct(F.lit(0).alias("at"), F.array().cast("array<int>").alias("starts"))
+            return F.flatten(F.zip_with(blocks, F.aggregate(blocks, origin, onward)["starts"], shifted))
+
+        numbers = F.sequence(F.lit(0), F.floor((F.size(matches) - 1) / MATCH_BLOCK).cast("int"))
+        spans = let(let(pieces, lambda p: F.transform(numbers, block(p))), joined)
+        return F.when(F.size(matches) == 0, none).otherwise(spans)
 
     return let(F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0)), located)
 
