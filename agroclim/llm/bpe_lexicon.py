@@ -16,6 +16,7 @@ import re
 import unicodedata
 from collections import Counter
 from collections.abc import Iterator
+from sys import getsizeof
 
 import numpy as np
 import pyarrow as pa
@@ -31,8 +32,8 @@ from agroclim.sources.tables import read_table
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words compiled into the lexicon; others are merged when they occur.
 LEXICON_WORDS = 50_000
-# Entries that a task remembers or counts before it starts afresh.
-CACHE_ENTRIES = 200_000
+# Memory for pieces that a task remembers or counts before it starts afresh, and what an entry takes besides its text.
+CACHE_BYTES, ENTRY_BYTES = 80 << 20, 200
 # Bytes of text or ids handed back to Spark at a time.
 BATCH_BYTES = 4 << 20
 # Longest piece of a text that is looked at at once, in characters.
@@ -134,7 +135,7 @@ class WordEncoder:
         # Special tokens are found before anything else; a leading space tells them from ordinary chunks.
         self.special = {" " + text: np.array(i, "<u4").tobytes() for text, i in added.items()}
         self.special_pattern = re.compile("(" + "|".join(map(re.escape, added)) + ")") if added else None
-        self.known = dict(self.special)
+        self.known, self.known_bytes = dict(self.special), 0
 
     def slices(self, text: str) -> Iterator[str]:
         """``text`` in pieces of bounded length, cut before spaces, where no word is split."""
@@ -178,7 +179,9 @@ class WordEncoder:
         for word, packed in ids.items():
             if packed is None:
                 ids[word] = b"".join([t.id.to_bytes(4, "little") for t in merge(word)])
-        self.known.update((chunk, b"".join([ids[word] for word in found])) for chunk, found in split.items())
+        learnt = {chunk: b"".join([ids[word] for word in found]) for chunk, found in split.items()}
+        self.known.update(learnt)
+        self.known_bytes += sum(ENTRY_BYTES + getsizeof(chunk) + len(packed) for chunk, packed in learnt.items())
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Each text's token ids, packed as little-endian unsigned 32-bit numbers."""
@@ -187,8 +190,8 @@ class WordEncoder:
         length = 0
 
         def flush() -> None:
-            if len(self.known) > CACHE_ENTRIES:
-                self.known = dict(self.special)
+            if self.known_bytes > CACHE_BYTES:
+                self.known, self.known_bytes = dict(self.special), 0
             self.learn(set().union(*[chunks for _, chunks in waiting]).difference(self.known))
             for i, chunks in waiting:
                 results[i].append(b"".join(map(self.known.__getitem__, chunks)))
@@ -215,6 +218,7 @@ def frequent_words(docs: DataFrame, tokenizer_file: str, text_column: str, limit
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_file)
         seen: Counter[str] = Counter()
+        text_bytes = 0  # of all text counted since the last flush; its pieces take no more
 
         def flush() -> pa.RecordBatch:
             words: Counter[str] = Counter()
@@ -229,8 +233,10 @@ def frequent_words(docs: DataFrame, tokenizer_file: str, text_column: str, limit
             for text in batch["text"]:
                 for piece in encoder.slices(text.as_py() or ""):
                     seen.update(encoder.chunks(piece))
-                if len(seen) > CACHE_ENTRIES:
-                    yield flush()
+                    text_bytes += getsizeof(piece)
+                    if len(seen) * ENTRY_BYTES + text_bytes > CACHE_BYTES:
+                        yield flush()
+                        text_bytes = 0
         yield flush()
 
     counted = docs.select(F.col(text_column).alias("text")).mapInArrow(count, "word string, n long")
