@@ -1,15 +1,18 @@
-"""Removing boilerplate lines and repeated passages.
+"""Removing boilerplate lines, and repeats of long passages.
 
 A navigation bar or a licence notice is a line that a large part of one site's
 pages share, however rare it is elsewhere.  For each site, the pages that carry
 a line are divided by the site's pages; lines above a ratio are dropped.
 
-A line of many words is no coincidence however few pages share it.  Such a
-passage stays on one page, whatever the sites, and is dropped from all others.
+Near copies of a page share nearly all their lines, too, but these are content.
+A page that would lose most of its text is therefore such a copy and stays whole;
+to remove it is the task of near-duplicate removal.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,12 +20,14 @@ from agroclim.llm.tables import stored
 from agroclim.llm.text import let, words
 from agroclim.sources.tables import read_table
 
-# A line is boilerplate if more than this share of its site's pages carry it ...
+# A line is boilerplate if more than this share of its site's pages carry it.
 MAX_PAGE_RATIO = 0.05
-# ... and at least so many pages do, which spares the lines of very small sites.
-MIN_PAGES = 5
-# A line of more words than this is a passage, which only one page keeps.
-LINE_WORDS = 50
+# Every site counts as having so many more pages without the line, as shares of a few pages tell little.
+PRIOR_PAGES = 100
+# A page that would keep less than this share of its text stays whole.
+MIN_TEXT_LEFT = 0.2
+# A line of more words than this is a passage.
+PASSAGE_WORDS = 50
 
 
 def line_key(line: Column) -> Column:
@@ -30,82 +35,92 @@ def line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line, F.lit(" \t\r\x0b\x0c")))
 
 
-def page_lines(docs: DataFrame, site: str, text_column: str) -> DataFrame:
-    """site, page (hash of the text), and the distinct keys of its lines and of its passages.
-
-    Pages of a site with equal texts count once, so a page copied many times
-    does not become boilerplate.
-    """
-    filled = F.filter(F.split(F.col(text_column), "\n"), lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))
-
-    def keys(lines: Column) -> Column:
-        # So many words take at least twice as many characters, which is quicker to tell.
-        passages = F.filter(lines, lambda x: (F.length(x) > 2 * LINE_WORDS) & (F.size(words(x)) > LINE_WORDS))
-        return F.struct(*[F.array_distinct(F.transform(found, line_key)).alias(name) for found, name in ((lines, "lines"), (passages, "passages"))])
-
-    return docs.where(F.col(text_column).isNotNull()).groupBy(
-        F.col(site).alias("site"), F.xxhash64(text_column).alias("page")
-    ).agg(F.any_value(let(filled, keys)).alias("keys")).select("site", "page", "keys.*")
+def line_keys(text: Column, wanted: Callable[[Column], Column]) -> Column:
+    """Distinct keys of the lines of ``text`` that are ``wanted``."""
+    return F.array_distinct(F.transform(F.filter(F.split(text, "\n"), wanted), line_key))
 
 
-def boilerplate_lines(pages: DataFrame, max_ratio: float = MAX_PAGE_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
+def boilerplate_lines(
+    docs: DataFrame, site: str = "source", text_column: str = "text", max_ratio: float = MAX_PAGE_RATIO, prior_pages: int = PRIOR_PAGES
+) -> DataFrame:
     """site and ``lines``, the keys of its boilerplate lines; sites without any are left out.
 
-    A site has at most (lines per page / ratio) such lines, so its row stays short.
+    Pages of a site with equal texts count once.  A site has at most (lines per
+    page / ratio) such lines, so its row stays short.
     """
+    keys = line_keys(F.col(text_column), lambda x: F.rlike(x, F.lit(r"[^\x20\x09-\x0D]")))
+    texts = docs.where(F.col(text_column).isNotNull()).groupBy(F.col(site).alias("site"), F.xxhash64(text_column)).agg(F.any_value(keys).alias("lines"))
+    pages = stored(texts.select("site", "lines"), "page-lines")
     totals = pages.groupBy("site").agg(F.count("*").alias("pages"))
     carried = pages.select("site", F.explode("lines").alias("key")).groupBy("site", "key").agg(F.count("*").alias("carriers"))
-    common = carried.where(F.col("carriers") >= min_pages).alias("c").join(
-        totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site"))
-    )
-    common = common.where(F.col("carriers") > max_ratio * F.col("pages"))
+    common = carried.where(F.col("carriers") > max_ratio * prior_pages).alias("c").join(totals.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))
+    common = common.where(F.col("carriers") > max_ratio * (F.col("pages") + prior_pages))
     return common.groupBy("c.site").agg(F.collect_set("key").alias("lines"))
 
 
-def repeated_passages(pages: DataFrame) -> DataFrame:
-    """page and ``passages``, the keys of those that another page keeps; pages without any are left out.
+def cleaned(rows: DataFrame, text_column: str, min_left: float = 0) -> DataFrame:
+    """``row`` and ``clean``: the text without the lines whose keys are in ``lines``, and how many were dropped.
 
-    Of the pages with a passage, the one with the smallest hash keeps it, so one
-    of several similar pages keeps all that they share.
+    A text that would keep less than the share ``min_left`` stays whole.
     """
-    carried = pages.select("page", F.explode("passages").alias("key"))
-    shared = carried.groupBy("key").agg(F.min("page").alias("keeper"), F.max("page").alias("last")).where("keeper <> last")
-    repeats = carried.join(stored(shared, "shared-passages"), "key").where("page <> keeper")
-    return repeats.groupBy("page").agg(F.collect_set("key").alias("passages"))
+
+    def other_lines(lines: Column) -> Column:
+        kept = F.filter(lines, lambda x: ~F.array_contains("lines", line_key(x)))
+        return let(kept, lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(lines) - F.size(k)).alias("dropped")))
+
+    text = F.col("row")[text_column]
+    unchanged = F.struct(text.alias("text"), F.lit(0).alias("dropped"))
+
+    def checked(clean: Column) -> Column:
+        return F.when(F.length(clean["text"]) >= min_left * F.length(text), clean).otherwise(unchanged)
+
+    result = F.when(text.isNull() | F.col("lines").isNull(), unchanged).otherwise(let(let(F.split(text, "\n"), other_lines), checked))
+    # A generator is never merged into what reads it, so each text is cleaned once.
+    return rows.select("row", F.explode(F.array(result)).alias("clean"))
+
+
+def columns_of(docs: DataFrame, text_column: str) -> list[Column]:
+    """The columns of ``row``, with the clean text."""
+    return [F.col("clean.text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in docs.columns]
 
 
 def drop_boilerplate(docs: DataFrame, site: str = "source", text_column: str = "text", **limits) -> DataFrame:
-    """``docs`` without boilerplate lines and repeated passages, and ``dropped_lines``, their number.
+    """``docs`` without their sites' boilerplate lines, and ``dropped_lines``, their number.
 
     Other lines, blank ones included, stay as they are and in order.  A NULL
-    text stays NULL; a text of nothing but such lines becomes empty.  Rows with
-    equal texts keep the same passages.  Rows
+    text stays NULL; a text of hardly anything but such lines stays whole.  Rows
     without a site form a site of their own.  A column ``dropped_lines`` that
     ``docs`` already has is replaced.
     """
-    pages = stored(page_lines(docs, site, text_column), "page-lines")
-    common = stored(boilerplate_lines(pages, **limits), "boilerplate")
-    repeats = stored(repeated_passages(pages), "repeated-passages")
-    all_lines = F.split("content", "\n")
+    common = stored(boilerplate_lines(docs, site, text_column, **limits), "boilerplate")
+    rows = docs.select(F.struct("*").alias("row"), F.col(site).alias("from"))
+    known = rows.join(common, F.col("from").eqNullSafe(F.col("site")), "left")
+    kept = columns_of(docs.drop("dropped_lines"), text_column)
+    return cleaned(known, text_column, MIN_TEXT_LEFT).select(*kept, F.col("clean.dropped").alias("dropped_lines"))
 
-    def listed(key: Column) -> Column:
-        return F.coalesce(F.array_contains("lines", key), F.lit(False)) | F.coalesce(F.array_contains("passages", key), F.lit(False))
 
-    def cleaned(lines: Column) -> Column:
-        kept = F.filter(lines, lambda x: ~let(line_key(x), listed))
-        return let(kept, lambda k: F.struct(F.array_join(k, "\n").alias("text"), (F.size(lines) - F.size(k)).alias("dropped")))
+def keep_passages_once(docs: DataFrame, text_column: str = "text", passage_words: int = PASSAGE_WORDS) -> DataFrame:
+    """``docs`` with every line of more than ``passage_words`` words on one page only.
 
-    unchanged = F.struct(F.col("content").alias("text"), F.lit(0).alias("dropped"))
-    result = F.when(F.col("content").isNull() | F.coalesce("lines", "passages").isNull(), unchanged).otherwise(let(all_lines, cleaned))
-    rows = docs.select(F.struct("*").alias("row"), F.col(site).alias("from"), F.col(text_column).alias("content"))
-    # A generator is never merged into what reads it, so each text is cleaned once.
-    known = rows.join(common, F.col("from").eqNullSafe(F.col("site")), "left").join(repeats, F.xxhash64("content") == F.col("page"), "left")
-    done = known.select("row", F.explode(F.array(result)).alias("clean"))
-    kept = [c for c in docs.columns if c != "dropped_lines"]
-    columns = [F.col("clean.text").alias(c) if c == text_column else F.col("row")[c].alias(c) for c in kept]
-    return done.select(*columns, F.col("clean.dropped").alias("dropped_lines"))
+    Of the texts that hold a passage, the one with the smallest hash keeps it;
+    rows with equal texts all keep the same.  Remove near copies first: a copy
+    that goes later would take the passages it kept with it.
+    """
+
+    def is_passage(line: Column) -> Column:
+        # So many words take at least twice as many characters, which is quicker to tell.
+        return (F.length(line) > 2 * passage_words) & (F.size(words(line)) > passage_words)
+
+    page = F.xxhash64(text_column).alias("page")
+    carried = docs.select(page, F.explode(line_keys(F.col(text_column), is_passage)).alias("key")).distinct()
+    carried = stored(carried, "passages")
+    shared = carried.groupBy("key").agg(F.min("page").alias("keeper"), F.max("page").alias("last")).where("keeper <> last")
+    repeats = carried.join(shared, "key").where("page <> keeper").groupBy("page").agg(F.collect_set("key").alias("lines"))
+    rows = docs.select(F.struct("*").alias("row"), F.xxhash64(text_column).alias("of"))
+    known = rows.join(stored(repeats, "repeated-passages"), F.col("of") == F.col("page"), "left")
+    return cleaned(known, text_column).select(*columns_of(docs, text_column))
 
 
 def document_line_dedup(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document without its source's boilerplate lines and repeated passages: doc_id, source, text, dropped_lines."""
+    """Every document without its source's boilerplate lines: doc_id, source, text, dropped_lines."""
     return drop_boilerplate(read_table(spark, folder, "documents").select("doc_id", "source", "text"))
