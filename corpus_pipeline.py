@@ -1,8 +1,9 @@
 """From raw documents to packed training tokens, in five stages.
 
 1. quality: documents that the certified quality rules reject go;
-2. lines: boilerplate lines and repeated passages go, document by document;
-3. near_duplicates: one document of each SimHash group stays, the one with the smallest id;
+2. lines: boilerplate lines of each source go;
+3. near_duplicates: one document of each SimHash group stays, the one with the smallest id; of a passage
+   that several of these share, one copy stays;
 4. mix: sources are brought to their target weights, repeating or leaving out documents;
 5. tokens: texts become packed token ids, which ``decode_ids`` turns back into text.
 
@@ -15,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from agroclim.llm.bpe_lexicon import encode_texts
-from agroclim.llm.line_dedup import drop_boilerplate
+from agroclim.llm.line_dedup import drop_boilerplate, keep_passages_once
 from agroclim.llm.mixing import repeat_documents
 from agroclim.llm.quality import keep_good_documents
 from agroclim.llm.simhash import one_of_each
@@ -29,13 +30,13 @@ def quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
 
 
 def lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without their source's boilerplate lines and without passages that another document keeps."""
+    """Documents without their source's boilerplate lines."""
     return drop_boilerplate(docs).select(*docs.columns)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Exactly one document of each near-duplicate group, also where ids are missing or shared."""
-    return one_of_each(docs)
+    """Exactly one document of each near-duplicate group, also where ids are missing or shared, and each passage once."""
+    return keep_passages_once(stored(one_of_each(docs), "distinct-documents"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
