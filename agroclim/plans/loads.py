@@ -17,7 +17,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,7 +26,15 @@ from agroclim.functions.calendar import year_of
 from agroclim.operators import clean, diff, summaries, yields
 from agroclim.operators.corrections import correction_preview, latest_deliveries, reading_versions
 from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
-from agroclim.plans.pipeline import STATIONS, LoadReport, load_dataset, with_partition_columns
+from agroclim.operators.sizing import broadcast_if_small
+from agroclim.plans.pipeline import (
+    STATIONS,
+    LoadReport,
+    in_partitions,
+    load_dataset,
+    prune_to_batch_partitions,
+    with_partition_columns,
+)
 from agroclim.plans.pipeline import YIELDS as YIELDS_DATASET
 from agroclim.plans.sql_views import (
     PARSED_STATION_LINES_SQL,
@@ -261,39 +269,56 @@ def upsert_observations(store: TableStore, lines: DataFrame) -> None:
     greatest file path, then the greatest line number
     (:func:`~agroclim.operators.corrections.latest_deliveries`).  It replaces the
     stored row of that key (keeping its id), even with NULL measures.
-    NULL-date rows are added unless already stored.  The result replaces the
-    table in one step; a rerun changes nothing.
+    NULL-date rows are added unless already stored.  Only what differs from the
+    stored rows is written (:func:`apply_changes`); a rerun changes nothing.
     """
-    spark = store.spark
-    checkpoint_root(spark)
-    stored = store.read(OBSERVATIONS)
-    # Parsed once, read by the winners, the kept ids and the NULL-date branch.
+    checkpoint_root(store.spark)
+    stored, columns = store.read(OBSERVATIONS), schemas.STORED_OBSERVATION_COLUMNS
+    # Parsed once, read by the winners and the NULL-date branch.
     parsed = clean.parse_station_lines(lines, keep=("arrived_at", "file_path", "line_no")).persist(
         StorageLevel.MEMORY_AND_DISK
     )
-    winners = latest_deliveries(parsed).select(*diff.OBSERVATION_KEY, *schemas.MEASURES)
-    kept_ids = (
-        stored.where(F.col("date").isNotNull())
-        .join(winners.select(*diff.OBSERVATION_KEY), diff.OBSERVATION_KEY, "left_semi")
-        .groupBy(*diff.OBSERVATION_KEY)
-        .agg(F.min("id").alias("id"))
-    )
-    replaced = winners.join(kept_ids, diff.OBSERVATION_KEY, "left")
-    untouched = stored.join(winners.select(*diff.OBSERVATION_KEY), diff.OBSERVATION_KEY, "left_anti")
-    null_day = diff.rows_not_stored(
-        parsed.where(F.col("date").isNull()), stored.where(F.col("date").isNull()), schemas.OBSERVATION_COLUMNS
-    ).withColumn("id", F.lit(None).cast("long"))
-    candidates = replaced.unionByName(null_day).checkpoint(eager=True)
-    numbered = with_dense_ids(candidates.where(F.col("id").isNull()).drop("id"), stored_largest_id(store, OBSERVATIONS))
-    table = (
-        untouched.select(*schemas.STORED_OBSERVATION_COLUMNS)
-        .unionByName(candidates.where(F.col("id").isNotNull()).select(*schemas.STORED_OBSERVATION_COLUMNS))
-        .unionByName(numbered.select(*schemas.STORED_OBSERVATION_COLUMNS))
+    winners = latest_deliveries(parsed).select(*diff.OBSERVATION_KEY, F.struct(*schemas.MEASURES).alias("won"))
+    held = prune_to_batch_partitions(stored, STATIONS, parsed)
+    # Of several rows stored for a station-day, the one with the smallest id takes the reading and the others go.
+    first = F.col("id") == F.min("id").over(Window.partitionBy(*diff.OBSERVATION_KEY))
+    matched = held.where(F.col("date").isNotNull()).join(winners, diff.OBSERVATION_KEY).withColumn("first", first)
+    corrected = F.when(F.col("first"), F.struct("id", *diff.OBSERVATION_KEY, "won.*"))
+    updates = matched.select(F.struct(*columns).alias("before"), corrected.alias("after"))
+    updates = updates.where(~F.col("before").eqNullSafe(F.col("after"))).checkpoint(eager=True)
+    fresh = winners.join(held, diff.OBSERVATION_KEY, "left_anti").select(*diff.OBSERVATION_KEY, "won.*")
+    undated = diff.rows_not_stored(
+        parsed.where(F.col("date").isNull()), held.where(F.col("date").isNull()), schemas.OBSERVATION_COLUMNS
     )
-    store.replace(OBSERVATIONS, with_partition_columns(STATIONS, stored, table))
+    numbered = with_dense_ids(fresh.unionByName(undated), stored_largest_id(store, OBSERVATIONS))
+    added = numbered.select(F.lit(None).cast(updates.schema["before"].dataType).alias("before"), F.struct(*columns).alias("after"))
+    apply_changes(store, OBSERVATIONS, updates.unionByName(added))
     parsed.unpersist()
 
 
+def apply_changes(store: TableStore, table: str, changes: DataFrame) -> None:
+    """Carry out ``changes`` and keep them with the new snapshot; without any, nothing is written.
+
+    ``before`` and ``after`` are the row as it was and as it will be, NULL for
+    an added or a deleted row.  Rows are found by id.  In observations
+    partitioned by year, only the changed years are read and written.
+    """
+    changes = changes.checkpoint(eager=True)
+    if changes.isEmpty():
+        return
+    stored = store.read(table)
+    gone = changes.where("before IS NOT NULL").select("before.id")
+    added = changes.where("after IS NOT NULL").select("after.*")
+    if store.partition_columns(table) == ["year"] and "date" in stored.columns:
+        sides = changes.select(F.explode(F.array("before", "after")).alias("row")).where("row IS NOT NULL")
+        years = [r[0] for r in sides.select(year_of("row.date")).distinct().collect()]
+        others = stored.where(in_partitions("year", years)).join(broadcast_if_small(gone), "id", "left_anti")
+        store.replace_partitions(table, others.unionByName(added.withColumn("year", year_of("date"))), years, changes)
+    else:
+        others = stored.join(broadcast_if_small(gone), "id", "left_anti")
+        store.replace(table, others.unionByName(with_partition_columns(STATIONS, stored, added)), changes=changes)
+
+
 def upsert_station_files(spark: SparkSession, folder: str, store_root: str | None = None) -> DataFrame:
     """Apply the station files as corrections and return the observations table after the merge."""
     store = open_store(spark, folder, store_root, (OBSERVATIONS,))
@@ -354,9 +379,10 @@ OBSERVATION_HISTORY_SQL = with_views(
 
 
 def delete_rows(store: TableStore, table: str, predicate) -> None:
-    """Bulk delete: replace ``table`` by its rows for which ``predicate`` is not true (NULL keeps the row)."""
-    rows = store.read(table)
-    store.replace(table, rows.where(~F.coalesce(predicate, F.lit(False))))
+    """Bulk delete: drop the rows of ``table`` for which ``predicate`` is true (NULL keeps the row)."""
+    hit = _rows_of(store, table).where(predicate)
+    before = F.struct("*")
+    apply_changes(store, table, hit.select(before.alias("before"), F.when(F.lit(False), before).alias("after")))
 
 
 def update_rows(store: TableStore, table: str, predicate, assignments: dict) -> None:
@@ -364,9 +390,15 @@ def update_rows(store: TableStore, table: str, predicate, assignments: dict) ->
 
     Every assignment sees the row's old values, as in SQL ``UPDATE ... SET``.
     """
-    rows = store.read(table)
-    hit = F.coalesce(predicate, F.lit(False))
-    store.replace(table, rows.withColumns({c: F.when(hit, value).otherwise(F.col(c)) for c, value in assignments.items()}))
+    rows = _rows_of(store, table)
+    after = F.struct(*[assignments.get(c, F.col(c)).cast(rows.schema[c].dataType).alias(c) for c in rows.columns])
+    changes = rows.where(predicate).select(F.struct("*").alias("before"), after.alias("after"))
+    apply_changes(store, table, changes.where(~F.col("before").eqNullSafe(F.col("after"))))
+
+
+def _rows_of(store: TableStore, table: str) -> DataFrame:
+    """The rows of ``table`` without the columns that its folders are named for, which follow from the others."""
+    return store.read(table).drop(*store.partition_columns(table))
 
 
 def delete_empty(store: TableStore) -> None:

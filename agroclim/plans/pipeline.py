@@ -100,6 +100,11 @@ def append_rows(store: TableStore, dataset: Dataset, stored: DataFrame, rows: Da
     store.append(dataset.table, with_partition_columns(dataset, stored, rows))
 
 
+def in_partitions(name: str, values: list) -> Column:
+    """Filter for the partitions ``values`` (None for the NULL one) of column ``name``."""
+    return F.col(name).isin([v for v in values if v is not None]) | (F.col(name).isNull() if None in values else F.lit(False))
+
+
 def prune_to_batch_partitions(stored: DataFrame, dataset: Dataset, batch: DataFrame) -> DataFrame:
     """Keep only the stored partitions that the batch's rows fall into.
 
@@ -112,10 +117,7 @@ def prune_to_batch_partitions(stored: DataFrame, dataset: Dataset, batch: DataFr
         if name not in stored.columns:
             continue
         values = [row[0] for row in batch.select(make().alias(name)).distinct().collect()]
-        cond = F.col(name).isin([v for v in values if v is not None])
-        if None in values:
-            cond = cond | F.col(name).isNull()
-        stored = stored.where(cond)
+        stored = stored.where(in_partitions(name, values))
     return stored
 
 

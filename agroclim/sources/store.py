@@ -24,6 +24,12 @@ A table can start from Parquet files that lie elsewhere: its first snapshot
 then only names them, and appended rows are kept beside that note.  Those files
 are read in place, never copied or changed.
 
+A replacement may leave out partitions that stay as they are.  Its snapshot then
+notes the folders of these partitions in earlier snapshots, where readers find
+them; only what changed is written.  A snapshot can also carry the row changes
+that led to it from the one before, for jobs that follow a table without
+reading it anew.
+
 A table may also carry id marks: empty files ``<table>/_id_marks/<n>``
 recording that ids up to ``n`` were handed out.  They are never handed out
 again, so a batch can reserve its ids before it is published.
@@ -31,10 +37,18 @@ again, so a batch can reserve its ids before it is published.
 
 from __future__ import annotations
 
+import json
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 _PREFIX = "snapshot-"
 _ORIGIN = "_origin"  # names the files that a snapshot starts from
+_KEPT = "_kept"  # names the partitions that a snapshot shares with earlier ones, and the table's schema
+_CHANGES = "_changes"  # holds the row changes that led to a snapshot
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class TableStore:
@@ -75,24 +89,51 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.current_path(name) is not None
 
-    def read(self, name: str, schema=None) -> DataFrame:
-        """The current snapshot of a table."""
-        path = self.current_path(name)
+    def read(self, name: str, schema=None, version: int | None = None) -> DataFrame:
+        """The current snapshot of a table, or the one numbered ``version``."""
+        path = self.current_path(name) if version is None else self._snapshot_path(name, version)
         if path is None:
             raise FileNotFoundError(f"table {name!r} has no snapshot under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        origin = self._origin(path)
+        kept = self._note(path, _KEPT)
+        if kept is not None:
+            return self._read_partitions(path, schema or StructType.fromJson(json.loads(kept)["schema"]))
+        origin = self._note(path, _ORIGIN)
         if origin is None:
             return reader.parquet(path)
         rows = reader.parquet(origin)
         added = any(not s.getPath().getName().startswith("_") for s in self._fs.listStatus(self._Path(path)))
         return rows.unionByName(reader.parquet(path)) if added else rows
 
-    def _origin(self, snapshot: str) -> str | None:
-        """The files that ``snapshot`` starts from, if it names any."""
-        note = self._Path(snapshot, _ORIGIN)
+    def _read_partitions(self, snapshot: str, schema: StructType) -> DataFrame:
+        """The rows of a snapshot whose partitions lie in several snapshots' folders."""
+        by_base = defaultdict(list)
+        for folder in self._partition_folders(snapshot):
+            by_base[folder.rpartition("/")[0]].append(folder)
+        if not by_base:
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read.schema(schema)
+        return reduce(DataFrame.unionByName, [reader.option("basePath", base).parquet(*folders) for base, folders in by_base.items()])
+
+    def _partition_folders(self, snapshot: str) -> list[str]:
+        """All folders ``column=value`` that make up a snapshot, its own and those it shares."""
+        kept = self._note(snapshot, _KEPT)
+        origin = self._note(snapshot, _ORIGIN)
+        return (json.loads(kept)["folders"] if kept else []) + [
+            status.getPath().toString()
+            for root in [snapshot, *([origin] if origin else [])]
+            for status in self._files(root).listStatus(self._Path(root))
+            if status.isDirectory() and "=" in status.getPath().getName()
+        ]
+
+    def _files(self, path: str):
+        return self._Path(path).getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _note(self, snapshot: str, name: str) -> str | None:
+        """The text of a snapshot's note ``name``, if it has one."""
+        note = self._Path(snapshot, name)
         if not self._fs.exists(note):
             return None
         stream = self._fs.open(note)
@@ -101,6 +142,11 @@ class TableStore:
         finally:
             stream.close()
 
+    def _write_note(self, snapshot: str, name: str, text: str) -> None:
+        stream = self._fs.create(self._Path(snapshot, name))
+        stream.write(bytearray(text.encode()))
+        stream.close()
+
     def start_from(self, name: str, path: str) -> None:
         """Let the Parquet file or folder at ``path`` be the table's first snapshot, if it has none yet."""
         if self.exists(name):
@@ -109,16 +155,17 @@ class TableStore:
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
         origin = origin.getFileSystem(conf).makeQualified(origin)
         folder = self._snapshot_path(name, 1)
-        stream = self._fs.create(self._Path(folder, _ORIGIN))
-        stream.write(bytearray(origin.toString().encode()))
-        stream.close()
+        self._write_note(folder, _ORIGIN, origin.toString())
         self._fs.create(self._Path(folder, "_SUCCESS")).close()
 
     def partition_columns(self, name: str) -> list[str]:
         """Columns that the current snapshot's folders are named for, outermost first."""
         columns: list[str] = []
         path = self.current_path(name)
-        path = path and (self._origin(path) or path)
+        kept = path and self._note(path, _KEPT)
+        if kept:
+            return [json.loads(kept)["column"]]
+        path = path and (self._note(path, _ORIGIN) or path)
         while path:
             folder = self._Path(path)
             files = folder.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
@@ -127,26 +174,53 @@ class TableStore:
             path = inner[0].toString() if inner else None
         return columns
 
-    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None) -> str:
-        """Write ``df`` as the table's next snapshot; it becomes current once complete."""
+    def replace(self, name: str, df: DataFrame, partition_by: list[str] | None = None, changes: DataFrame | None = None) -> str:
+        """Write ``df`` as the table's next snapshot; it becomes current once complete.
+
+        ``changes`` are the row changes from the present snapshot, to be kept with the new one.
+        """
         if partition_by is None:
             partition_by = self.partition_columns(name)
-        versions = self.versions(name)
-        # Skip past any incomplete snapshot folder left by a failed attempt.
+        return self._write_snapshot(self._next_path(name), df, partition_by, changes)
+
+    def replace_partitions(self, name: str, df: DataFrame, values: list, changes: DataFrame | None = None) -> str:
+        """Make ``df`` the rows of the partitions ``values``; all other partitions keep their files.
+
+        For tables partitioned by one column.  A partition without rows in ``df`` goes.
+        """
+        (column,) = self.partition_columns(name)
+        rewritten = {f"{column}={_NULL_PARTITION if v is None else v}" for v in values}
+        kept = [f for f in self._partition_folders(self.current_path(name)) if f.rpartition("/")[2] not in rewritten]
+        path, schema = self._next_path(name), self.read(name).schema
+        self._write_note(path, _KEPT, json.dumps({"column": column, "schema": schema.jsonValue(), "folders": kept}))
+        return self._write_snapshot(path, df, [column], changes)
+
+    def _next_path(self, name: str) -> str:
+        """Path of the next snapshot, past any incomplete one that a failed attempt left."""
         folder = self._Path(self.table_folder(name))
-        highest = versions[-1] if versions else 0
+        highest = 0
         if self._fs.exists(folder):
             for status in self._fs.listStatus(folder):
                 child_name = status.getPath().getName()
                 if child_name.startswith(_PREFIX):
                     highest = max(highest, int(child_name[len(_PREFIX):]))
-        path = self._snapshot_path(name, highest + 1)
-        writer = df.write.mode("errorifexists")
+        return self._snapshot_path(name, highest + 1)
+
+    def _write_snapshot(self, path: str, df: DataFrame, partition_by: list[str], changes: DataFrame | None) -> str:
+        """Notes and changes come first: the marker that Spark adds last then vouches for them, too."""
+        if changes is not None:
+            changes.write.parquet(f"{path}/{_CHANGES}")
+        writer = df.write.mode("append")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
+    def changes(self, name: str, version: int) -> DataFrame | None:
+        """The row changes that led to snapshot ``version``, if they were kept."""
+        path = f"{self._snapshot_path(name, version)}/{_CHANGES}"
+        return self.spark.read.parquet(path) if self._fs.exists(self._Path(path)) else None
+
     def append(self, name: str, df: DataFrame) -> str:
         """Add rows to the current snapshot, in its layout (creating the table when it has none)."""
         path = self.current_path(name)
