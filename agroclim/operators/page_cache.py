@@ -11,34 +11,41 @@ from agroclim.operators.requests import OBSERVATION_ENDPOINT
 from agroclim.operators.sizing import broadcast_if_small
 from agroclim.session import checkpoint_root
 
-_FILTER = ["by_station", "by_date"]
+FILTER = ["by_station", "by_date"]
 _SHOWN = ["station_code", "date", "max_temp", "min_temp", "precipitation"]
 
 
-def asked_pages(requests: DataFrame) -> DataFrame:
-    """Distinct station, date and page asked for, with the filter they mean.
+def with_meant_filter(requests: DataFrame) -> DataFrame:
+    """``requests`` with the filter that their station and date arguments mean.
 
     ``by_station`` and ``by_date`` are texts that :func:`with_filters` gives to
     the rows that pass; '' stands for no filter, and a date that names no year
     or day passes nothing.
     """
+    meant = F.when(F.length("date") == 4, year_key_of_request("date").cast("string")).when(
+        F.length("date") == 10, day_key_of_request("date").cast("string")
+    )
+    by_date = F.when(F.length("date").isin(4, 10), F.coalesce(meant, F.lit("nothing"))).otherwise(F.lit(""))
+    return requests.withColumns({"by_station": F.coalesce("station", F.lit("")), "by_date": by_date})
+
+
+def asked_pages(requests: DataFrame) -> DataFrame:
+    """Distinct station, date and page asked for, with the filter they mean."""
     date = F.when(F.length("date").isin(4, 10), F.col("date"))
     pages = requests.where(F.col("endpoint") == OBSERVATION_ENDPOINT).select(
         F.nullif("station", F.lit("")).alias("station"), date.alias("date"), F.coalesce("page", F.lit(1)).alias("page")
     )
-    meant = F.when(F.length("date") == 4, year_key_of_request("date").cast("string")).otherwise(day_key_of_request("date").cast("string"))
-    by_date = F.when(F.col("date").isNull(), F.lit("")).otherwise(F.coalesce(meant, F.lit("nothing")))
-    return pages.where("page >= 1").distinct().select("*", F.coalesce("station", F.lit("")).alias("by_station"), by_date.alias("by_date"))
+    return with_meant_filter(pages.where("page >= 1").distinct())
 
 
-def with_filters(obs: DataFrame, filters: DataFrame) -> DataFrame:
-    """Each observation once for every filter of ``filters`` that it passes: at most six."""
+def with_filters(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each row (station_code, date, ...) once for every filter of ``filters`` that it passes: at most six."""
     stations = F.array_distinct(F.array(F.lit(""), F.coalesce("station_code", F.lit(""))))
     dates = F.when(F.col("date").isNull(), F.array(F.lit(""))).otherwise(
         F.array(F.lit(""), year_of("date").cast("string"), F.col("date").cast("string"))
     )
-    passing = obs.select("id", *_SHOWN, F.explode(stations).alias("by_station")).select("*", F.explode(dates).alias("by_date"))
-    return passing.join(filters, _FILTER, "left_semi")
+    passing = rows.select("*", F.explode(stations).alias("by_station")).select("*", F.explode(dates).alias("by_date"))
+    return passing.join(filters, FILTER, "left_semi")
 
 
 def cached_pages(requests: DataFrame, obs: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -51,23 +58,23 @@ def cached_pages(requests: DataFrame, obs: DataFrame, size: int = PAGE_SIZE) ->
     """
     checkpoint_root(obs.sparkSession)
     asked = asked_pages(requests).checkpoint()
-    rows = with_filters(obs, broadcast_if_small(asked.select(*_FILTER).distinct()))
-    by_filter = Window.partitionBy(*_FILTER)
+    rows = with_filters(obs.select("id", *_SHOWN), broadcast_if_small(asked.select(*FILTER).distinct()))
+    by_filter = Window.partitionBy(*FILTER)
     newer = by_filter.orderBy(F.desc_nulls_last("date")).rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(*_FILTER, "date").agg(F.count(F.lit(1)).alias("n")).select(
-        *_FILTER, "date", "n", F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("before")
+    days = rows.groupBy(*FILTER, "date").agg(F.count(F.lit(1)).alias("n")).select(
+        *FILTER, "date", "n", F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("before")
     ).checkpoint()
-    totals = days.groupBy(*_FILTER).agg(F.sum("n").alias("total"))
+    totals = days.groupBy(*FILTER).agg(F.sum("n").alias("total"))
 
-    wanted = asked.select(*_FILTER, F.col("page").cast("long").alias("page")).distinct()
+    wanted = asked.select(*FILTER, F.col("page").cast("long").alias("page")).distinct()
     d, w = days.alias("d"), wanted.alias("w")
     same_filter = (F.col("d.by_station") == F.col("w.by_station")) & (F.col("d.by_date") == F.col("w.by_date"))
     reached = (F.col("before") < F.col("w.page") * size) & (F.col("before") + F.col("n") > (F.col("w.page") - 1) * size)
-    touched = broadcast_if_small(d.join(w, same_filter & reached, "left_semi").select(*_FILTER, "date", "before"))
+    touched = broadcast_if_small(d.join(w, same_filter & reached, "left_semi").select(*FILTER, "date", "before"))
 
     r, t = rows.alias("r"), touched.alias("t")
     same_day = (F.col("r.by_station") == F.col("t.by_station")) & (F.col("r.by_date") == F.col("t.by_date"))
-    in_day = Window.partitionBy(*_FILTER, "date").orderBy(F.asc_nulls_first("station_code"), "id")
+    in_day = Window.partitionBy(*FILTER, "date").orderBy(F.asc_nulls_first("station_code"), "id")
     placed = (
         r.join(t, same_day & F.col("r.date").eqNullSafe(F.col("t.date")))
         .select("r.*", "t.before")
@@ -76,12 +83,12 @@ def cached_pages(requests: DataFrame, obs: DataFrame, size: int = PAGE_SIZE) ->
     page = F.floor((F.col("position") - 1) / size) + 1
     filled = (
         placed.withColumn("page", page)
-        .join(wanted, [*_FILTER, "page"], "left_semi")
-        .groupBy(*_FILTER, "page")  # at most one page of rows
+        .join(wanted, [*FILTER, "page"], "left_semi")
+        .groupBy(*FILTER, "page")  # at most one page of rows
         .agg(F.array_sort(F.collect_list(F.struct("position", F.struct(*_SHOWN).alias("row")))).alias("found"))
-        .select(*_FILTER, "page", F.transform("found", lambda x: x["row"]).alias("results"))
+        .select(*FILTER, "page", F.transform("found", lambda x: x["row"]).alias("results"))
     )
-    answered = asked.join(totals, _FILTER, "left").join(filled, [*_FILTER, "page"], "left")
+    answered = asked.join(totals, FILTER, "left").join(filled, [*FILTER, "page"], "left")
     total = F.coalesce("total", F.lit(0))
     return answered.where((F.col("page") == 1) | F.col("results").isNotNull()).select(
         "station", "date", F.col("page").cast("int").alias("page"), total.alias("total"),

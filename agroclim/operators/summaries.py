@@ -9,7 +9,7 @@ follows aggregation and nothing is rounded.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclim.functions.calendar import month_of, year_of
@@ -136,8 +136,8 @@ def station_coverage(obs: DataFrame) -> DataFrame:
     )
 
 
-def implausible_readings(obs: DataFrame, hi: int = 600, lo: int = -900) -> DataFrame:
-    """Stored readings breaking physical limits, with the list of problems in a fixed order."""
+def reading_problems(hi: int = 600, lo: int = -900) -> Column:
+    """The physical limits that a reading breaks, in a fixed order; empty for a plausible one."""
     mx, mn, pr = F.col("max_temp"), F.col("min_temp"), F.col("precipitation")
     checks = [
         ("inverted", mx.isNotNull() & mn.isNotNull() & (mn > mx)),
@@ -145,14 +145,15 @@ def implausible_readings(obs: DataFrame, hi: int = 600, lo: int = -900) -> DataF
         ("too_cold", (mx < lo) | (mn < lo)),
         ("negative_precipitation", pr < 0),
     ]
-    problems = F.filter(
+    return F.filter(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(name)) for name, cond in checks]),
         lambda p: p.isNotNull(),
     )
-    return (
-        obs.select(*obs.columns, problems.alias("problems"))
-        .where(F.size("problems") > 0)
-    )
+
+
+def implausible_readings(obs: DataFrame, hi: int = 600, lo: int = -900) -> DataFrame:
+    """Stored readings breaking physical limits, with the list of problems in a fixed order."""
+    return obs.select(*obs.columns, reading_problems(hi, lo).alias("problems")).where(F.size("problems") > 0)
 
 
 def approx_station_quantiles(obs: DataFrame, accuracy: int = 10_000) -> DataFrame:
