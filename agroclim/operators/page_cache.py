@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclim.functions.calendar import day_key_of_request, year_key_of_request, year_of
-from agroclim.operators.paging import PAGE_SIZE
+from agroclim.operators.paging import PAGE_SIZE, undated_station
 from agroclim.operators.requests import OBSERVATION_ENDPOINT
 from agroclim.operators.sizing import broadcast_if_small
 from agroclim.session import checkpoint_root
@@ -52,17 +52,18 @@ def cached_pages(requests: DataFrame, obs: DataFrame, size: int = PAGE_SIZE) ->
     """One row per distinct page asked for: station, date, page, total, pages and the page's rows in order.
 
     Order is newest day first, then station and id.  Rows are counted per
-    filter and day first.  Only days that an asked page reaches into are put in
-    order row by row, one day at a time, so no task sorts all rows of a filter.
+    filter and day first, and those without a date per station.  Only days that
+    an asked page reaches into are put in order row by row, one day at a time,
+    so no task sorts all rows of a filter.
     A page past the end is left out, except page 1, which is then empty.
     """
     checkpoint_root(obs.sparkSession)
     asked = asked_pages(requests).checkpoint()
-    rows = with_filters(obs.select("id", *_SHOWN), broadcast_if_small(asked.select(*FILTER).distinct()))
+    rows = with_filters(obs.select("id", *_SHOWN), broadcast_if_small(asked.select(*FILTER).distinct())).withColumn("undated", undated_station())
     by_filter = Window.partitionBy(*FILTER)
-    newer = by_filter.orderBy(F.desc_nulls_last("date")).rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(*FILTER, "date").agg(F.count(F.lit(1)).alias("n")).select(
-        *FILTER, "date", "n", F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("before")
+    newer = by_filter.orderBy(F.desc_nulls_last("date"), F.asc_nulls_first("undated")).rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*FILTER, "date", "undated").agg(F.count(F.lit(1)).alias("n")).select(
+        *FILTER, "date", "undated", "n", F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("before")
     ).checkpoint()
     totals = days.groupBy(*FILTER).agg(F.sum("n").alias("total"))
 
@@ -70,13 +71,13 @@ def cached_pages(requests: DataFrame, obs: DataFrame, size: int = PAGE_SIZE) ->
     d, w = days.alias("d"), wanted.alias("w")
     same_filter = (F.col("d.by_station") == F.col("w.by_station")) & (F.col("d.by_date") == F.col("w.by_date"))
     reached = (F.col("before") < F.col("w.page") * size) & (F.col("before") + F.col("n") > (F.col("w.page") - 1) * size)
-    touched = broadcast_if_small(d.join(w, same_filter & reached, "left_semi").select(*FILTER, "date", "before"))
+    touched = broadcast_if_small(d.join(w, same_filter & reached, "left_semi").select(*FILTER, "date", "undated", "before"))
 
     r, t = rows.alias("r"), touched.alias("t")
     same_day = (F.col("r.by_station") == F.col("t.by_station")) & (F.col("r.by_date") == F.col("t.by_date"))
-    in_day = Window.partitionBy(*FILTER, "date").orderBy(F.asc_nulls_first("station_code"), "id")
+    in_day = Window.partitionBy(*FILTER, "date", "undated").orderBy(F.asc_nulls_first("station_code"), "id")
     placed = (
-        r.join(t, same_day & F.col("r.date").eqNullSafe(F.col("t.date")))
+        r.join(t, same_day & F.col("r.date").eqNullSafe(F.col("t.date")) & F.col("r.undated").eqNullSafe(F.col("t.undated")))
         .select("r.*", "t.before")
         .withColumn("position", F.col("before") + F.row_number().over(in_day))
     )

@@ -13,7 +13,7 @@ finite replay exact.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -63,8 +63,8 @@ class WindowMerge:
             merged = keep.select(*update.columns).unionByName(update)
         else:
             merged = update
-        seen = F.max("latest").over(Window.partitionBy())
-        watermark = seen - F.expr(f"INTERVAL {LATENESS_SECONDS} SECONDS")
+        seen = merged.agg(F.unix_micros(F.max("latest"))).first()[0]
+        watermark = F.timestamp_micros(F.lit(None if seen is None else seen - LATENESS_SECONDS * 10**6).cast("long"))
         table = merged.withColumn("closed", F.col("window_end") <= watermark)
         if not self.emitted.complete(EMITTED, batch_id):
             newly = table.where("closed")

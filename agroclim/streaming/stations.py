@@ -125,8 +125,7 @@ class StationIngest:
     def _advance_summary(self, batch_id: int) -> None:
         if not self.out.complete(SUMS, batch_id):
             # The latest running sums before this batch (the initial sums before the first batch).
-            earlier = [b for b in self.out.complete_batches(SUMS) if b < batch_id]
-            previous = earlier[-1] if earlier else "initial"
+            previous = next((b for b in range(batch_id - 1, -1, -1) if self.out.complete(SUMS, b)), "initial")
             self._write_sums(batch_id, self.out.read(SUMS, previous))
         self.store.replace(LIVE_SUMMARY, summary_from_sums(self.out.read(SUMS, batch_id)))
 
