@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -75,13 +76,17 @@ def section_tokens(
         for token, rank in ranks.items():
             token_bytes[rank] = len(token)
 
+        @cache
+        def other_library() -> Tokenizer:
+            slow = Tokenizer.from_file(f"{path}.json")
+            slow.encode_special_tokens = True
+            return slow
+
         def encode(text: str) -> np.ndarray:
             try:
                 return encoding.encode_to_numpy(text)
             except ValueError:  # white space too long for its pattern matcher; the other library takes it
-                slow = Tokenizer.from_file(f"{path}.json")
-                slow.encode_special_tokens = True
-                return np.array(slow.encode(text, add_special_tokens=False).ids, dtype=np.int64)
+                return np.array(other_library().encode(text, add_special_tokens=False).ids, dtype=np.int64)
 
         rows: list[list] = []
 
