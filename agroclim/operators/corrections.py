@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclim import schemas
+from agroclim.functions.parsing import DAY_FORMAT, MISSING_CODE
 from agroclim.operators.diff import OBSERVATION_KEY
 
 MEASURES = schemas.MEASURES
@@ -29,6 +30,21 @@ def latest_deliveries(parsed: DataFrame) -> DataFrame:
     )
 
 
+def consolidated_lines(parsed: DataFrame) -> DataFrame:
+    """file_name, line_no and line of one clean file per station, in the delivered format.
+
+    A file has a line for each day on which the station has a reading, by date:
+    the reading of the latest delivery, with -9999 where a measure is missing.
+    """
+    in_time = Window.partitionBy("station_code").orderBy("date")
+    measures = [F.coalesce(m, F.lit(MISSING_CODE)).cast("string") for m in MEASURES]
+    return latest_deliveries(parsed).select(
+        F.concat("station_code", F.lit(".txt")).alias("file_name"),
+        F.row_number().over(in_time).alias("line_no"),
+        F.concat_ws("\t", F.date_format("date", DAY_FORMAT), *measures).alias("line"),
+    )
+
+
 def correction_preview(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     """Station-days that applying the deliveries as corrections would change.
 
