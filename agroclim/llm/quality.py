@@ -15,6 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from agroclim.llm.tables import stored
 from agroclim.llm.text import let, words
 from agroclim.session import checkpoint_root
 from agroclim.sources.tables import read_table
@@ -206,11 +207,11 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, stratum: str = "lang", id_column: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` that the rules accept, columns unchanged; cases as in :func:`judge_quality`."""
-    # Only labelled documents are measured twice.
-    labelled = docs.join(labels.select(id_column), id_column, "left_semi")
-    cutoffs = fit_cutoffs(measured(labelled, stratum, id_column), labels, stratum, id_column)
-    rows = docs.select(F.struct("*").alias("row"), F.col(stratum), statistics_of(F.col("text")).alias("quality"))
-    return rows.where(accepted(cutoffs, stratum)).select("row.*")
+    # Written with their statistics, texts are measured once and never shuffled to meet their labels.
+    rows = stored(docs.select(F.struct("*").alias("row"), statistics_of(F.col("text")).alias("quality")), "measured-documents")
+    statistics = rows.select(F.col("row")[id_column].alias(id_column), F.col("row")[stratum].alias(stratum), "quality")
+    cutoffs = fit_cutoffs(statistics, labels, stratum, id_column)
+    return rows.where(accepted(cutoffs, f"row.{stratum}")).select("row.*")
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
