@@ -25,7 +25,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from agroclim.llm.tables import stored
+from agroclim.llm.tables import in_small_batches, stored
 from agroclim.session import scratch_folder
 from agroclim.sources.tables import read_table
 
@@ -33,7 +33,7 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 # Words compiled into the lexicon; others are merged when they occur.
 LEXICON_WORDS = 50_000
 # Memory for pieces that a task remembers or counts before it starts afresh, and what an entry takes besides its text.
-CACHE_BYTES, ENTRY_BYTES = 80 << 20, 200
+CACHE_BYTES, ENTRY_BYTES = 48 << 20, 200
 # Bytes of text or ids handed back to Spark at a time.
 BATCH_BYTES = 4 << 20
 # Longest piece of a text that is looked at at once, in characters.
@@ -239,7 +239,7 @@ def frequent_words(docs: DataFrame, tokenizer_file: str, text_column: str, limit
                         text_bytes = 0
         yield flush()
 
-    counted = docs.select(F.col(text_column).alias("text")).mapInArrow(count, "word string, n long")
+    counted = in_small_batches(docs.select(F.col(text_column).alias("text"))).mapInArrow(count, "word string, n long")
     totals = stored(counted.groupBy("word").agg(F.sum("n").alias("n")), "word-counts")
     band = F.floor(8 * F.log2("n")).cast("int")
     taken, lowest = 0, None
@@ -292,7 +292,7 @@ def encode_texts(
                 yield pa.RecordBatch.from_arrays([part["id"], counts, pa.array(ids, pa.binary())], ["id", "n_tokens", "ids"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    return rows.mapInArrow(encode, "id long, n_tokens long, ids binary").withColumnRenamed("id", id_column)
+    return in_small_batches(rows).mapInArrow(encode, "id long, n_tokens long, ids binary").withColumnRenamed("id", id_column)
 
 
 def parts_of(batch: pa.RecordBatch, column: str) -> Iterator[pa.RecordBatch]:

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from agroclim.llm.components import connected_components
-from agroclim.llm.tables import stored
+from agroclim.llm.tables import in_small_batches, stored
 from agroclim.session import checkpoint_root
 from agroclim.sources.tables import read_table
 
@@ -67,7 +67,7 @@ def fingerprints(docs: DataFrame, id_column: str, text_column: str, shingle_word
             yield pa.RecordBatch.from_arrays([batch["id"], pa.array(found.view(np.int64))], ["id", "fingerprint"])
 
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("binary").alias("text"))
-    return rows.mapInArrow(scan, "id long, fingerprint long")
+    return in_small_batches(rows).mapInArrow(scan, "id long, fingerprint long")
 
 
 def merge_roots(roots: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
