@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclim.functions.calendar import month_of, year_of
+from agroclim.operators.sizing import deal_by
 
 
 def hottest_days_per_year(obs: DataFrame, top: int = 10) -> DataFrame:
@@ -165,40 +166,40 @@ def filled_daily_series(obs: DataFrame, max_gap: int = 7) -> DataFrame:
     of at most ``max_gap`` days without a temperature gets the values on the
     straight line between the reported days on both sides; longer runs and
     runs at either end stay NULL.  Precipitation is never filled.  NULL is a
-    station of its own.  Windows see one row per station and calendar day.
+    station of its own.  Windows see one row per station and stored day.
     """
     measures = ["max_temp", "min_temp", "precipitation"]
-    latest = _daily(obs, F.max_by(F.struct(*measures), "id").alias("_m"))
-    forward = Window.partitionBy("station_code").orderBy("date")
-    backward = Window.partitionBy("station_code").orderBy(F.desc("date"))
-    last_missing = F.coalesce(F.date_sub(F.lead("date").over(forward), 1), F.col("date"))
-    days = latest.withColumn("_last", last_missing).select(
-        "station_code", "_m", F.col("date").alias("_stored"), F.explode(F.sequence("date", "_last")).alias("date")
-    )
-    days = days.select("station_code", "date", *[F.when(F.col("date") == F.col("_stored"), F.col("_m")[m]).alias(m) for m in measures])
-
-    def reported(measure: str, side):
-        """The nearest day with a value, this one included, as (date, value)."""
-        return F.last(F.when(F.col(measure).isNotNull(), F.struct("date", measure)), ignorenulls=True).over(
-            side.rowsBetween(Window.unboundedPreceding, 0)
-        )
-
     temperatures = measures[:2]
-    around = days.select(
-        "*", *[reported(m, forward).alias(f"_{m}_before") for m in temperatures]
-    ).select("*", *[reported(m, backward).alias(f"_{m}_after") for m in temperatures])
+    latest = _daily(obs, F.max_by(F.struct(*measures), "id").alias("_m")).select("station_code", F.col("date").alias("_stored"), "_m.*")
+    forward = Window.partitionBy("station_code").orderBy("_stored")
+    backward = Window.partitionBy("station_code").orderBy(F.desc("_stored"))
+
+    def nearest(measure: str, side, end: int):
+        """The nearest day with a value on one side, as (date, value)."""
+        reported = F.when(F.col(measure).isNotNull(), F.struct(F.col("_stored").alias("date"), measure))
+        return F.last(reported, ignorenulls=True).over(side.rowsBetween(Window.unboundedPreceding, end))
+
+    # Neighbours are looked up among stored days; missing days are only added afterwards.
+    around = deal_by(latest, obs.count(), "station_code").select(
+        "*", F.lead("_stored").over(forward).alias("_next"), *[nearest(m, forward, 0).alias(f"_{m}_before") for m in temperatures]
+    ).select("*", *[nearest(m, backward, -1).alias(f"_{m}_after") for m in temperatures])
+    last_missing = F.coalesce(F.date_sub("_next", 1), F.col("_stored"))
+    days = around.select("*", F.explode(F.sequence("_stored", last_missing)).alias("date"))
+
+    def stored(measure: str):
+        return F.when(F.col("date") == F.col("_stored"), F.col(measure))
 
     def filled(measure: str):
         before, after = F.col(f"_{measure}_before"), F.col(f"_{measure}_after")
         span = F.datediff(after["date"], before["date"])
         line = before[measure] + (after[measure] - before[measure]) * F.datediff("date", before["date"]) / span
-        return F.when(F.col(measure).isNotNull(), F.col(measure).cast("double")).when(span <= max_gap + 1, line)
+        return F.when(stored(measure).isNotNull(), stored(measure).cast("double")).when(span <= max_gap + 1, line)
 
     was_filled = F.lit(False)
     for m in temperatures:
-        was_filled = was_filled | (F.col(m).isNull() & filled(m).isNotNull())
-    return around.select(
-        "station_code", "date", *[filled(m).alias(m) for m in temperatures], "precipitation", was_filled.alias("filled")
+        was_filled = was_filled | (stored(m).isNull() & filled(m).isNotNull())
+    return days.select(
+        "station_code", "date", *[filled(m).alias(m) for m in temperatures], stored("precipitation").alias("precipitation"), was_filled.alias("filled")
     )
 
 

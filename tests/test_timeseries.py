@@ -2,9 +2,10 @@
 
 import datetime as dt
 import random
+import re
 
 from agroclim import schemas
-from agroclim.operators import timeseries
+from agroclim.operators import sizing, timeseries
 
 D = dt.date
 
@@ -109,3 +110,14 @@ def test_trend_ignores_seasons(spark):
     got = {r.station_code: r for r in timeseries.temperature_trends(spark.createDataFrame(rows, schemas.STORED_OBSERVATION)).collect()}
     assert 0.9 < got["A1"].trend_per_decade < 1.1 and got["A1"].readings == len(days)
     assert got["B2"].trend_per_decade is None
+
+
+def deals(df):
+    """How many tasks the plan of ``df`` deals rows to, where it fixes the number."""
+    return [int(n) for n in re.findall(r", (\d+)\), REPARTITION_BY_NUM", df._jdf.queryExecution().executedPlan().toString())]
+
+
+def test_filled_series_is_made_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    rows, df = made_up_obs(spark)
+    assert -(-len(rows) // 10) in deals(timeseries.filled_daily_series(df))
