@@ -133,11 +133,11 @@ def file_arrival_lag(parsed: DataFrame) -> DataFrame:
 def duplicate_line_report(parsed: DataFrame) -> DataFrame:
     """Per station in the delivered files: files, lines, distinct readings, repeats and conflicting days.
 
-    Built from partial aggregates (per distinct reading, then per day), each
-    collapsing repeats before the next shuffle.
+    Lines are dealt once, by station and day; distinct readings and days are
+    counted where they then are.
     """
     cols = ["date", "max_temp", "min_temp", "precipitation", "station_code"]
-    per_row = parsed.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    per_row = deal_by(parsed.select(*cols), parsed.count(), "station_code", "date").groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     per_day = per_row.groupBy("station_code", "date").agg(
         F.count(F.lit(1)).alias("_versions"), F.sum("_copies").alias("_lines")
     )

@@ -4,6 +4,8 @@ import datetime as dt
 import random
 import re
 
+from pyspark.sql import functions as F
+
 from agroclim import schemas
 from agroclim.operators import sizing, timeseries
 
@@ -121,3 +123,10 @@ def test_filled_series_is_made_in_tasks_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr(sizing, "TASK_ROWS", 10)
     rows, df = made_up_obs(spark)
     assert -(-len(rows) // 10) in deals(timeseries.filled_daily_series(df))
+
+
+def test_duplicate_lines_are_counted_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    rows, df = made_up_obs(spark)
+    parsed = df.select("*", F.lit("wx_data/A1.txt").alias("file_path"))
+    assert -(-len(rows) // 10) in deals(timeseries.duplicate_line_report(parsed))
