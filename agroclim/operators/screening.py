@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from agroclim.functions.calendar import month_of
-from agroclim.operators.sizing import broadcast_if_small
+from agroclim.operators.sizing import broadcast_if_small, deal_by
 
 TEMPERATURES = ["max_temp", "min_temp"]
 # An outlier is more than so many median distances away from the median, given so many readings.
@@ -44,7 +44,8 @@ def temperature_faults(obs: DataFrame) -> DataFrame:
     outlying = outlying_values(readings).withColumnsRenamed({"station_code": "station", "measure": "of", "value": "far"}).checkpoint()
     same_value = ["station_code", "measure", "value"]
     in_time = Window.partitionBy(*same_value).orderBy("date")
-    days = readings.distinct().withColumn("run", F.unix_date("date") - F.row_number().over(in_time))
+    dealt = deal_by(readings, obs.count() * len(TEMPERATURES), *same_value)
+    days = dealt.distinct().withColumn("run", F.unix_date("date") - F.row_number().over(in_time))
     days = days.withColumn("run_days", F.count("*").over(Window.partitionBy(*same_value, "run")))
     is_outlying = (
         F.col("station_code").eqNullSafe(F.col("station"))

@@ -7,7 +7,7 @@ import re
 from pyspark.sql import functions as F
 
 from agroclim import schemas
-from agroclim.operators import sizing, timeseries
+from agroclim.operators import screening, sizing, timeseries
 
 D = dt.date
 
@@ -130,3 +130,9 @@ def test_duplicate_lines_are_counted_in_tasks_of_bounded_size(spark, monkeypatch
     rows, df = made_up_obs(spark)
     parsed = df.select("*", F.lit("wx_data/A1.txt").alias("file_path"))
     assert -(-len(rows) // 10) in deals(timeseries.duplicate_line_report(parsed))
+
+
+def test_faults_are_sought_in_tasks_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(sizing, "TASK_ROWS", 10)
+    rows, df = made_up_obs(spark)
+    assert -(-2 * len(rows) // 10) in deals(screening.temperature_faults(df))
