@@ -7,9 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from agroclim import schemas
+from agroclim.functions.parsing import base_name, station_from_file_name
 from agroclim.operators import clean
 from agroclim.operators.corrections import latest_deliveries
 from agroclim.operators.diff import OBSERVATION_KEY, rows_not_stored, stored_rows_touching
+from agroclim.operators.sizing import broadcast_if_small
 from agroclim.plans.loads import OBSERVATIONS, apply_changes
 from agroclim.session import checkpoint_root
 from agroclim.sources.store import TableStore
@@ -38,14 +40,19 @@ def withdraw_files(store: TableStore, lines: DataFrame, is_withdrawn: Column, be
     checkpoint_root(store.spark)
     columns, undated = schemas.STORED_OBSERVATION_COLUMNS, F.col("date").isNull()
     marked = lines.withColumn("withdrawn", F.coalesce(is_withdrawn, F.lit(False)))
-    parsed = clean.parse_station_lines(marked, keep=("arrived_at", "file_path", "line_no", "withdrawn")).persist(StorageLevel.MEMORY_AND_DISK)
+    # A file gives readings for the station it is named for, so lines of stations without a withdrawn file are not parsed.
+    station = station_from_file_name(base_name("file_path"))
+    stations = broadcast_if_small(marked.where("withdrawn").select(station.alias("station")).distinct())
+    concerned = marked.join(stations, station == stations["station"], "left_semi")
+    parsed = clean.parse_station_lines(concerned, keep=("arrived_at", "file_path", "line_no", "withdrawn")).persist(StorageLevel.MEMORY_AND_DISK)
     faulty, others = parsed.where("withdrawn"), parsed.where("NOT withdrawn")
     stored, before = store.read(OBSERVATIONS).select(*columns), before.select(*columns)
 
     # Only days that a withdrawn file has a reading for can change.
     days = faulty.where(~undated).select(*OBSERVATION_KEY).distinct().checkpoint()
     held = stored_rows_touching(stored, days, OBSERVATION_KEY).checkpoint()
-    winners = stored_rows_touching(latest_deliveries(others), days, OBSERVATION_KEY).select(*OBSERVATION_KEY, *schemas.MEASURES, "file_path")
+    rivals = others.join(broadcast_if_small(days), OBSERVATION_KEY, "left_semi")
+    winners = latest_deliveries(rivals).select(*OBSERVATION_KEY, *schemas.MEASURES, "file_path")
     ids = held.groupBy(*OBSERVATION_KEY).agg(F.min("id").alias("id"))
     delivered = ids.join(winners, OBSERVATION_KEY).select(*columns, "file_path")
     earlier = stored_rows_touching(before, ids, OBSERVATION_KEY).join(winners, OBSERVATION_KEY, "left_anti")

@@ -90,3 +90,18 @@ def test_consolidated_files_hold_the_latest_readings(spark, tmp_path, lines):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
     nothing, _ = consolidate(lines.limit(0), "nothing")
     assert nothing.count() == 0
+
+
+def test_stations_without_a_withdrawn_file_are_not_parsed(spark, tmp_path, lines, earlier, monkeypatch):
+    parsed, parse = [], clean.parse_station_lines
+
+    def parse_station_lines(lines, keep=()):
+        parsed.append({r.file_path for r in lines.select("file_path").distinct().collect()})
+        return parse(lines, keep)
+
+    store = store_of(spark, str(tmp_path), earlier, False)
+    before = store.read(loads.OBSERVATIONS)
+    loads.upsert_observations(store, lines)
+    monkeypatch.setattr(clean, "parse_station_lines", parse_station_lines)
+    assert withdraw_files(store, lines, F.col("file_path").contains("C.v2."), before).count()
+    assert parsed == [{"wx/C.v2.txt"}]
