@@ -38,14 +38,18 @@ def asked_pages(requests: DataFrame) -> DataFrame:
     return with_meant_filter(pages.where("page >= 1").distinct())
 
 
-def with_filters(rows: DataFrame, filters: DataFrame) -> DataFrame:
-    """Each row (station_code, date, ...) once for every filter of ``filters`` that it passes: at most six."""
-    stations = F.array_distinct(F.array(F.lit(""), F.coalesce("station_code", F.lit(""))))
+def with_dates(rows: DataFrame) -> DataFrame:
+    """Each row once for every ``by_date`` that it passes: none, its year and its day."""
     dates = F.when(F.col("date").isNull(), F.array(F.lit(""))).otherwise(
         F.array(F.lit(""), year_of("date").cast("string"), F.col("date").cast("string"))
     )
-    passing = rows.select("*", F.explode(stations).alias("by_station")).select("*", F.explode(dates).alias("by_date"))
-    return passing.join(filters, FILTER, "left_semi")
+    return rows.select("*", F.explode(dates).alias("by_date"))
+
+
+def with_filters(rows: DataFrame, filters: DataFrame) -> DataFrame:
+    """Each row (station_code, date, ...) once for every filter of ``filters`` that it passes: at most six."""
+    stations = F.array_distinct(F.array(F.lit(""), F.coalesce("station_code", F.lit(""))))
+    return with_dates(rows.select("*", F.explode(stations).alias("by_station"))).join(filters, FILTER, "left_semi")
 
 
 def cached_pages(requests: DataFrame, obs: DataFrame, size: int = PAGE_SIZE) -> DataFrame:
@@ -58,12 +62,23 @@ def cached_pages(requests: DataFrame, obs: DataFrame, size: int = PAGE_SIZE) ->
     A page past the end is left out, except page 1, which is then empty.
     """
     checkpoint_root(obs.sparkSession)
-    asked = asked_pages(requests).checkpoint()
-    rows = with_filters(obs.select("id", *_SHOWN), broadcast_if_small(asked.select(*FILTER).distinct())).withColumn("undated", undated_station())
+    asked, named = asked_pages(requests).checkpoint(), F.col("by_station") != ""
+    # Filters without a station stay few, at most one for each year and day, so rows need no shuffle to meet them.
+    everywhere = _answered(asked.where(~named), obs.withColumn("by_station", F.lit("")), size)
+    return everywhere.unionByName(_answered(asked.where(named), obs.withColumn("by_station", F.col("station_code")).where(named), size))
+
+
+def _answered(asked: DataFrame, obs: DataFrame, size: int) -> DataFrame:
+    """The pages of ``asked``, where each row of ``obs`` belongs to one ``by_station``."""
+    undated = F.coalesce(F.concat(F.lit("undated "), "station_code"), F.lit("undated"))
+    parts = obs.select("id", *_SHOWN, "by_station").withColumns(
+        {"undated": undated_station(), "part": F.coalesce(F.col("date").cast("string"), undated)}
+    )
+    rows = with_dates(parts).join(broadcast_if_small(asked.select(*FILTER).distinct()), FILTER, "left_semi")
     by_filter = Window.partitionBy(*FILTER)
     newer = by_filter.orderBy(F.desc_nulls_last("date"), F.asc_nulls_first("undated")).rowsBetween(Window.unboundedPreceding, -1)
-    days = rows.groupBy(*FILTER, "date", "undated").agg(F.count(F.lit(1)).alias("n")).select(
-        *FILTER, "date", "undated", "n", F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("before")
+    days = rows.groupBy(*FILTER, "date", "undated", "part").agg(F.count(F.lit(1)).alias("n")).select(
+        *FILTER, "part", "n", F.coalesce(F.sum("n").over(newer), F.lit(0)).alias("before")
     ).checkpoint()
     totals = days.groupBy(*FILTER).agg(F.sum("n").alias("total"))
 
@@ -71,16 +86,12 @@ def cached_pages(requests: DataFrame, obs: DataFrame, size: int = PAGE_SIZE) ->
     d, w = days.alias("d"), wanted.alias("w")
     same_filter = (F.col("d.by_station") == F.col("w.by_station")) & (F.col("d.by_date") == F.col("w.by_date"))
     reached = (F.col("before") < F.col("w.page") * size) & (F.col("before") + F.col("n") > (F.col("w.page") - 1) * size)
-    touched = broadcast_if_small(d.join(w, same_filter & reached, "left_semi").select(*FILTER, "date", "undated", "before"))
-
-    r, t = rows.alias("r"), touched.alias("t")
-    same_day = (F.col("r.by_station") == F.col("t.by_station")) & (F.col("r.by_date") == F.col("t.by_date"))
-    in_day = Window.partitionBy(*FILTER, "date", "undated").orderBy(F.asc_nulls_first("station_code"), "id")
-    placed = (
-        r.join(t, same_day & F.col("r.date").eqNullSafe(F.col("t.date")) & F.col("r.undated").eqNullSafe(F.col("t.undated")))
-        .select("r.*", "t.before")
-        .withColumn("position", F.col("before") + F.row_number().over(in_day))
-    )
+    touched = broadcast_if_small(d.join(w, same_filter & reached, "left_semi").select(*FILTER, "part", "before"))
+
+    # A day's rows take up to three filters from this join, whose shuffle also serves the order within the day.
+    in_day = Window.partitionBy(*FILTER, "part").orderBy(F.asc_nulls_first("station_code"), "id")
+    found = parts.drop("undated").join(touched, ["by_station", "part"])
+    placed = found.withColumn("position", F.col("before") + F.row_number().over(in_day))
     page = F.floor((F.col("position") - 1) / size) + 1
     filled = (
         placed.withColumn("page", page)

@@ -6,7 +6,7 @@ import json
 import pytest
 
 from agroclim import schemas
-from agroclim.operators import paging
+from agroclim.operators import page_cache, paging
 from agroclim.plans import api
 from agroclim.sources.tables import read_table
 
@@ -125,3 +125,24 @@ def test_page_far_past_the_end_is_empty(spark, small_dir):
 
     assert api.observations_page(spark, small_dir, page=60_000_000).count() == 0
     assert api.summary_page(spark, small_dir, page=2_000_000_000).count() == 0
+
+
+def test_cached_pages_keep_filters_without_a_station_apart(spark, monkeypatch):
+    """Such filters stay few and small, so they are broadcast however many stations are asked for."""
+    asked = [(None, None, 1), ("", "2000", 1), (None, "2000-01-01", 1), ("A1", None, 1), ("A1", "2000", 2), ("B2", "2002-01-01", 1), ("B2", None, 1)]
+    requests = spark.createDataFrame([("/api/weather/", *r) for r in asked], "endpoint string, station string, date string, page int")
+    obs = sample_obs(spark).union(spark.createDataFrame([(7, None, None, 1, 1, 1), (8, "", None, 2, 2, 2), (9, None, D(2000, 1, 1), 3, 3, 3)], schemas.STORED_OBSERVATION))
+    measured, measure = [], page_cache.broadcast_if_small
+
+    def broadcast_if_small(df):
+        measured.append({r.by_station for r in df.select("by_station").collect()})
+        return measure(df)
+
+    monkeypatch.setattr(page_cache, "broadcast_if_small", broadcast_if_small)
+    pages = {(r.station, r.date, r.page): r for r in page_cache.cached_pages(requests, obs, size=2).collect()}
+    assert {""} in measured and not [m for m in measured if "" in m and len(m) > 1]
+    for station, date, page in asked:
+        rows = paging.observations_page(obs, station, date, page, size=2).drop("position").collect()
+        cached = pages.pop((station or None, date, page), None)
+        assert [tuple(r) for r in rows] == ([tuple(r) for r in cached.results] if cached else [])
+    assert not pages
