outdated_answers: shuffle each reading once for its versions and counts

Symptom: The query shuffled 472 MB for 0.07 GB of input; most of it were readings that were already dealt by station-day or counted before.
Evidence: The plan shuffled delivered readings by station, day and arrival, then again by station and day. A filter that the last join added to one side only made the two uses of the counts differ, so versions and counts were computed twice.
Fix: Delivered and stored readings are dealt by station-day once, where the reading per arrival is chosen and versions are found. Requests without a time are left out before both uses of the counts, which then share one computation. Only days with requests go into the last join. observation_history uses the same versions.
Effect: at 1 GB of input CPU 2081 -> 1327 s, shuffle 5.75 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.74 GB, longest task 35 -> 31 s, peak JVM execution memory of a task 805 -> 621 MB; at 6 GB of input CPU 13632 -> 10564 s, shuffle 61.47 -> 30.73 GB, spill 5.44 -> 5.40 GB, read 4.33 -> 4.38 GB, longest task 243 -> 278 s, peak JVM execution memory of a task 1243 -> 1209 MB; with hot keys, at 1 GB of input CPU 1855 -> 1648 s, shuffle 5.87 -> 3.44 GB, spill 0.00 -> 0.00 GB, read 0.73 -> 0.74 GB, longest task 28 -> 35 s, peak JVM execution memory of a task 805 -> 654 MB.

@@ -36,21 +36,28 @@ def outdated_answers(requests: DataFrame, versions: DataFrame) -> DataFrame:
     passing = with_filters(events, broadcast_if_small(asked.select(*FILTER).distinct()))
     counted = passing.groupBy(*FILTER, "at").agg(F.sum("known").alias("known"), F.sum("outdated").alias("outdated"))
 
-    line = asked.unionByName(counted, allowMissingColumns=True).na.fill(0, ["known", "outdated"]).withColumn("day", utc_day("at"))
+    # Requests without a time are left out here, not only by the join below: both uses of the line then share one computation.
+    line = asked.unionByName(counted, allowMissingColumns=True).na.fill(0, ["known", "outdated"]).withColumn("day", utc_day("at")).where(
+        "day IS NOT NULL"
+    )
     in_filter = Window.partitionBy(*FILTER)
     earlier = in_filter.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    days = line.groupBy(*FILTER, "day").agg(F.sum("known").alias("known"), F.sum("outdated").alias("outdated")).select(
+    per_day = line.groupBy(*FILTER, "day").agg(
+        F.sum("known").alias("known"), F.sum("outdated").alias("outdated"), F.count("request_id").alias("requests")
+    )
+    days = per_day.select(
         *FILTER,
         "day",
+        "requests",
         F.coalesce(F.sum("known").over(earlier), none).alias("known_before"),
         F.coalesce(F.sum("outdated").over(earlier), none).alias("outdated_before"),
         F.sum("known").over(in_filter).alias("known_today"),
-    )
+    ).where("requests > 0")
     # At the same moment, a delivery counts before a request.
     so_far = Window.partitionBy(*FILTER, "day").orderBy("at", F.col("request_id").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
     counts = line.select("*", F.sum("known").over(so_far).alias("known_then"), F.sum("outdated").over(so_far).alias("outdated_then"))
     matches = F.col("known_before") + F.col("known_then")
-    return counts.where("request_id IS NOT NULL").join(days.drop("known", "outdated"), [*FILTER, "day"]).select(
+    return counts.where("request_id IS NOT NULL").join(days.drop("requests"), [*FILTER, "day"]).select(
         "request_id",
         matches.alias("matches"),
         (F.col("outdated_before") + F.col("outdated_then")).alias("outdated"),

@@ -81,20 +81,23 @@ def reading_versions(parsed: DataFrame, stored: DataFrame) -> DataFrame:
     A history starts with the stored row, whose ``valid_from`` is NULL, and
     goes on with one reading per arrival time, the one with the greatest file
     path and line.  Only a reading that differs from the one before opens a
-    version, so repeated deliveries add nothing.  Repeats are reduced before
-    the shuffle; a window sees one station-day.
+    version, so repeated deliveries add nothing.  Delivered and stored readings
+    are dealt by station-day once, which serves the choice of the reading per
+    arrival and the windows over them.
     """
-    reading = F.struct(*MEASURES)
-    delivered = parsed.where(F.col("date").isNotNull()).groupBy(*OBSERVATION_KEY, "arrived_at").agg(
-        F.max_by(reading, F.struct("file_path", "line_no")).alias("reading")
+    dated = F.col("date").isNotNull()
+    delivered = parsed.where(dated).select(
+        "arrived_at", F.lit(False).alias("is_stored"), "file_path", *OBSERVATION_KEY, F.col("line_no").cast("long").alias("place"), *MEASURES
     )
-    first = stored.where(F.col("date").isNotNull()).groupBy(*OBSERVATION_KEY).agg(F.max_by(reading, "id").alias("reading"))
-    in_time = Window.partitionBy(*OBSERVATION_KEY).orderBy(F.col("arrived_at").asc_nulls_first())
-    opened = (
+    first = stored.where(dated).select(F.lit(True).alias("is_stored"), *OBSERVATION_KEY, F.col("id").alias("place"), *MEASURES)
+    readings = (
         delivered.unionByName(first, allowMissingColumns=True)
-        .withColumn("_before", F.lag("reading").over(in_time))
-        .where(~F.col("reading").eqNullSafe(F.col("_before")))
+        .repartition(*OBSERVATION_KEY)
+        .groupBy(*OBSERVATION_KEY, "arrived_at", "is_stored")
+        .agg(F.max_by(F.struct(*MEASURES), F.struct("file_path", "place")).alias("reading"))
     )
+    in_time = Window.partitionBy(*OBSERVATION_KEY).orderBy(F.col("arrived_at").asc_nulls_first())
+    opened = readings.withColumn("_before", F.lag("reading").over(in_time)).where(~F.col("reading").eqNullSafe(F.col("_before")))
     return opened.select(
         *OBSERVATION_KEY,
         F.row_number().over(in_time).alias("version"),

@@ -1,6 +1,7 @@
 """Physical plans: what a job must and must not do at scale."""
 
 import inspect
+import re
 
 import pytest
 
@@ -71,3 +72,12 @@ def test_hottest_days_rank_temperatures_not_readings(spark, small_dir):
     shuffled = [part.lstrip("+- \n:") for part in plan.split("Exchange hashpartitioning")[1:]]
     assert shuffled and all("partial_count" in part or "partial_sum" in part or "HashAggregate" in part for part in shuffled)
     assert "BroadcastHashJoin" in plan
+
+
+def test_outdated_answers_shuffle_readings_once(spark, small_dir):
+    """One shuffle by station-day serves the choice of readings, their versions and both uses of the counts."""
+    answers = api.outdated_answers(spark, small_dir)
+    answers.collect()
+    plan = executed_plan(answers).partition("== Initial Plan ==")[0]
+    assert len(re.findall(r"Exchange hashpartitioning\(station_code#\d+, date#\d+", plan)) == 1
+    assert len(re.findall(r"Scan parquet .*station_lines\.parquet", plan)) == 1
