@@ -60,14 +60,15 @@ def apply_arrivals(held: DataFrame, parsed: DataFrame, keep: bool = False) -> Ar
     Plan: arriving lines are first collapsed to distinct readings per arrival
     (map-side, so repeated copies cost nothing downstream).  The held rows
     sharing a station-day with them are fetched with a size-checked broadcast
-    of the batch's keys.  Both are then hash-partitioned once by station-day,
+    of the batch's keys, taken from the lines themselves: repeats don't matter
+    there, and finding distinct readings again would.  Both are then hash-partitioned once by station-day,
     and every decision -- key held, row held, readings per arrival, winning
     arrival -- is a window over that same partitioning, bounded by the
     number of versions of one station-day.
     """
     dated = parsed.where(F.col("date").isNotNull())
     readings = dated.select(*KEY, "arrived_at", *MEASURES).distinct()
-    touched = diff.stored_rows_touching(held.where(F.col("date").isNotNull()), readings, KEY)
+    touched = diff.stored_rows_touching(held.where(F.col("date").isNotNull()), dated, KEY)
 
     both = readings.select(*KEY, "arrived_at", *MEASURES, F.lit(False).alias("is_held")).unionByName(
         touched.select(*KEY, F.lit(None).cast("timestamp").alias("arrived_at"), *MEASURES, F.lit(True).alias("is_held"))

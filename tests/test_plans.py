@@ -6,7 +6,7 @@ import re
 import pytest
 
 from agroclim import schemas
-from agroclim.operators import clean, diff
+from agroclim.operators import arrivals, clean, diff
 from agroclim.plans import api, ingest, weather, yields
 from agroclim.sources.tables import read_table
 
@@ -81,3 +81,11 @@ def test_outdated_answers_shuffle_readings_once(spark, small_dir):
     plan = executed_plan(answers).partition("== Initial Plan ==")[0]
     assert len(re.findall(r"Exchange hashpartitioning\(station_code#\d+, date#\d+", plan)) == 1
     assert len(re.findall(r"Scan parquet .*station_lines\.parquet", plan)) == 1
+
+
+def test_arriving_readings_are_made_distinct_once(spark, small_dir):
+    """Held rows are looked up by the lines' own keys, not by a second set of distinct readings."""
+    lines = clean.parse_station_lines(read_table(spark, small_dir, "station_lines"), keep=("arrived_at", "file_path", "line_no"))
+    plan = executed_plan(arrivals.apply_arrivals(read_table(spark, small_dir, "station_obs"), lines).added)
+    distinct = re.findall(r"HashAggregate\(keys=\[[^\]]*arrived_at", plan)
+    assert len(distinct) == 2  # before and after one shuffle
