stream_year_summary: find the first sums and the largest id in one pass

Symptom: Before and during the first batch, the stored observations were read twice only to find their largest id, besides the pass that sums them.
Evidence: Event logs show two scans of all 2.4 million stored ids next to the scan for the sums.
Fix: The sums carry the largest id they cover, and it is noted for the table, so that batches only look at ids above it.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1965 -> 1720 s, shuffle 6.28 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 5.08 -> 5.03 GB, longest task 29 -> 31 s, peak JVM execution memory of a task 503 -> 537 MB; at 6 GB of input CPU 10230 -> 8125 s, shuffle 37.68 -> 25.54 GB, spill 6.72 -> 3.22 GB, read 30.01 -> 29.71 GB, longest task 35 -> 34 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 2098 -> 1650 s, shuffle 6.37 -> 4.33 GB, spill 0.00 -> 0.00 GB, read 5.23 -> 5.18 GB, longest task 29 -> 27 s, peak JVM execution memory of a task 503 -> 537 MB.

@@ -29,7 +29,7 @@ from agroclim import schemas
 from agroclim.functions.calendar import year_of
 from agroclim.operators import clean
 from agroclim.operators.arrivals import apply_arrivals
-from agroclim.operators.ids import stored_largest_id, with_dense_ids
+from agroclim.operators.ids import largest_id, stored_largest_id, with_dense_ids
 from agroclim.plans.pipeline import STATIONS, append_rows, prune_to_batch_partitions
 from agroclim.plans.sql_views import PARSED_STATION_LINES_SQL, with_views
 from agroclim.session import checkpoint_root
@@ -46,7 +46,7 @@ _SUM_COLUMNS = ["n_max", "sum_max", "n_min", "sum_min", "n_precipitation", "sum_
 
 
 def yearly_sums(obs: DataFrame) -> DataFrame:
-    """Per year: counts and sums of each measure -- the mergeable state of the yearly summary."""
+    """Per year: counts and sums of each measure -- the mergeable state of the yearly summary -- and the largest id among them."""
     return obs.groupBy(year_of("date").alias("year")).agg(
         F.count("max_temp").alias("n_max"),
         F.sum("max_temp").alias("sum_max"),
@@ -54,12 +54,13 @@ def yearly_sums(obs: DataFrame) -> DataFrame:
         F.sum("min_temp").alias("sum_min"),
         F.count("precipitation").alias("n_precipitation"),
         F.sum("precipitation").alias("sum_precipitation"),
+        F.max("id").alias("largest"),
     )
 
 
 def merge_sums(a: DataFrame, b: DataFrame) -> DataFrame:
     """Add two yearly-sum tables (one row per year each, NULL year included)."""
-    return a.unionByName(b).groupBy("year").agg(*[F.sum(c).alias(c) for c in _SUM_COLUMNS])
+    return a.unionByName(b).groupBy("year").agg(*[F.sum(c).alias(c) for c in _SUM_COLUMNS], F.max("largest").alias("largest"))
 
 
 def summary_from_sums(sums: DataFrame) -> DataFrame:
@@ -85,6 +86,8 @@ class StationIngest:
         checkpoint_root(self.spark)
         if self.maintain_summary and not self.out.complete(SUMS, "initial"):
             self._write_sums("initial", None)
+            # The sums have seen every id, so batches needn't search the stored ones again.
+            self.store.note_id_mark(OBSERVATIONS, largest_id(self.out.read(SUMS, "initial"), "largest"))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         if not self.out.complete(ADDED, batch_id):
@@ -110,17 +113,16 @@ class StationIngest:
     def _write_sums(self, batch_id: int | str, previous: DataFrame | None) -> None:
         """Write the sums over all stored rows, reading only those added since ``previous`` where possible.
 
-        Beside the sums stand the snapshot and the largest id they cover.
+        Beside the sums stand the snapshot and, per year, the largest id they cover, found in the same pass.
         """
         snapshot = self.store.current_path(OBSERVATIONS)
-        largest = stored_largest_id(self.store, OBSERVATIONS)
         held = self.store.read(OBSERVATIONS)
-        covered = previous.select("snapshot", "largest").first() if previous is not None else None
+        covered = previous.agg(F.first("snapshot").alias("snapshot"), F.max("largest").alias("largest")).first() if previous is not None else None
         if covered is not None and covered["snapshot"] == snapshot:
-            sums = merge_sums(previous.select("year", *_SUM_COLUMNS), yearly_sums(held.where(F.col("id") > covered["largest"])))
+            sums = merge_sums(previous.drop("snapshot"), yearly_sums(held.where(F.col("id") > covered["largest"])))
         else:
             sums = yearly_sums(held)
-        self.out.write(SUMS, batch_id, sums.select("*", F.lit(snapshot).alias("snapshot"), F.lit(largest).cast("long").alias("largest")))
+        self.out.write(SUMS, batch_id, sums.withColumn("snapshot", F.lit(snapshot)))
 
     def _advance_summary(self, batch_id: int) -> None:
         if not self.out.complete(SUMS, batch_id):

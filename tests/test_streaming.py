@@ -205,3 +205,10 @@ def test_live_summary_includes_other_writes(spark, tmp_path):
     loads.delete_rows(store, "station_obs", F.col("station_code") == "B2")
     ingest(lines("D4", "20000101\t600\t20\t0"), 2)
     assert summary() == {2000: (30.0, 5.0)}
+
+
+def test_first_sums_spare_batches_the_search_for_the_largest_id(spark, small_dir, tmp_path):
+    store = open_store(spark, small_dir, str(tmp_path / "store"))
+    largest = store.read("station_obs").agg(F.max("id")).first()[0]
+    station_stream.StationIngest(store, str(tmp_path / "out")).prepare()
+    assert store.id_mark("station_obs") == largest
